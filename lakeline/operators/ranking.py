@@ -28,7 +28,7 @@ def _sorted_positions(df: DataFrame, order: list[Column]) -> DataFrame:
     s = df.orderBy(*order).select(
         "*",
         F.shiftright(mid, _POS_BITS).alias("_part"),
-        F.bitwise_and(mid, F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
+        mid.bitwiseAND(F.lit((1 << _POS_BITS) - 1)).alias("_pos"),
     )
     return s.checkpoint(eager=True)
 
@@ -70,3 +70,20 @@ def global_lead(df: DataFrame, order: list[Column], value: str, name: str = "lea
 def rank_within(df: DataFrame, group: list[str], order: list[Column], name: str = "rank") -> DataFrame:
     """Adds ``name`` = 1.. inside each group in the given order."""
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*group).orderBy(*order)).cast("int"))
+
+
+def rank_within_large(df: DataFrame, group: list[str], order: list[Column],
+                      name: str = "rank") -> DataFrame:
+    """``rank_within`` for groups that may be too large for one task: rank
+    in one distributed total order by ``group`` then ``order``, and subtract
+    each group's first position (one row per group)."""
+    ranked = global_row_number(df, [F.col(g).asc_nulls_first() for g in group] + order, "_g")
+    firsts = ranked.groupBy(*group).agg(F.min("_g").alias("_first")) \
+        .withColumnsRenamed({g: f"_f_{g}" for g in group})
+    cond = None
+    for g in group:
+        c = ranked[g].eqNullSafe(firsts[f"_f_{g}"])
+        cond = c if cond is None else cond & c
+    out = ranked.join(firsts, cond)
+    out = out.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
+    return out.drop("_g", "_first", *[f"_f_{g}" for g in group])
