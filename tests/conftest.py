@@ -1,7 +1,7 @@
 """Shared fixtures: one local Spark session and the test-data folder.
 
 ``TEST_DATA_DIR`` names the folder that holds ``sf0.001``, ``sf0.01`` and
-``sf0.1``; tests that read those tables are skipped when it is unset.
+``sf0.1`` (and ``odd``, a small copy with nulls and repeated rows).
 """
 
 from __future__ import annotations
@@ -34,10 +34,7 @@ def spark():
 
 @pytest.fixture(scope="session")
 def data_dir():
-    root = os.environ.get("TEST_DATA_DIR")
-    if not root:
-        pytest.skip("TEST_DATA_DIR is not set")
-    return root
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture()
