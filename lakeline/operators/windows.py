@@ -35,11 +35,12 @@ def pane_counts(df: DataFrame, key: str, ts: str, slide_s: int = 1,
             .agg(agg.alias("n")))
 
 
-def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
-                chunk_panes: int = 3600) -> DataFrame:
-    """From ``(key, pane, n)`` rows, rows ``(key, end_pane, cnt)`` for every
-    window ``[end_pane - panes_per_window, end_pane)`` (in panes) whose total
-    is non-zero."""
+def pane_runs(panes: DataFrame, key: str, panes_per_window: int,
+              chunk_panes: int = 3600) -> DataFrame:
+    """From ``(key, pane, n)`` rows, rows ``(key, cnt, lo, hi)``: the window
+    ending at every pane ``e`` in ``[lo, hi)`` holds ``cnt`` (non-zero) for
+    the key, where a window ending at ``e`` covers panes
+    ``[e - panes_per_window, e)``."""
     k = int(panes_per_window)
     c = max(int(chunk_panes), k)
     p = F.col("pane")
@@ -59,11 +60,54 @@ def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
     )
     lo = F.greatest(F.col("t"), F.col("chunk") * c)
     hi = F.least(F.col("t_next"), (F.col("chunk") + 1) * c)
-    runs = runs.select(key, F.col("v").alias("cnt"), lo.alias("lo"), hi.alias("hi")) \
+    return runs.select(key, F.col("v").alias("cnt"), lo.alias("lo"), hi.alias("hi")) \
         .where((F.col("cnt") != 0) & (F.col("lo") < F.col("hi")))
+
+
+def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
+                chunk_panes: int = 3600) -> DataFrame:
+    """From ``(key, pane, n)`` rows, rows ``(key, end_pane, cnt)`` for every
+    window ``[end_pane - panes_per_window, end_pane)`` (in panes) whose total
+    is non-zero."""
+    runs = pane_runs(panes, key, panes_per_window, chunk_panes)
     return runs.select(key, F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"), "cnt")
 
 
+def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 60) -> DataFrame:
+    """Rows ``(end_pane, rank, key, cnt)``: the ``k`` keys with the highest
+    count at every window end, ties broken by key ascending.
+
+    Runs are cut at bucket edges and shuffled by bucket (a run is a few
+    numbers, far smaller than the window rows it stands for); each bucket
+    then expands its pieces and ranks them in one sort.  A bucket holds at
+    most ``bucket_panes`` window ends of every key, however much data there
+    is.
+    """
+    b = int(bucket_panes)
+    bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
+    pieces = runs.select(key, "cnt", "lo", "hi", bucket.alias("bucket")).select(
+        key, "cnt", "bucket",
+        F.greatest(F.col("lo"), F.col("bucket") * b).alias("lo"),
+        F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi"))
+    rows = pieces.repartition("bucket").select(
+        key, "cnt", "bucket", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
+    w = Window.partitionBy("bucket", "end_pane").orderBy(F.col("cnt").desc(), F.col(key).asc())
+    return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
+            .select("end_pane", F.col("rank").cast("int").alias("rank"), key, "cnt"))
+
+
+def sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int = 1, k: int = 10,
+                  chunk_s: int = 3600, bucket_s: int = 60) -> DataFrame:
+    """Top ``k`` keys per sliding window from ``pane_counts`` rows:
+    ``(window_end, rank, key, cnt)``."""
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    runs = pane_runs(panes, key, size_s // slide_s, max(chunk_s // slide_s, 1))
+    top = top_k_from_runs(runs, key, k, max(bucket_s // slide_s, 1))
+    return top.select(F.timestamp_seconds(F.col("end_pane") * slide_s).alias("window_end"), "rank",
+                      key, F.col("cnt").cast("bigint").alias("cnt"))
+
+
 def sliding_counts(df: DataFrame, key: str, ts: str, size_s: int = 300, slide_s: int = 1,
                    chunk_s: int = 3600) -> DataFrame:
     """Rows ``(window_end, key, cnt)``: rows per key in every window

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.times import epoch_seconds
 from lakeline.functions.weblog import access_log_matches, parse_access_log
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, top_k_per_window
+from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k
 from lakeline.session import run_folder
 from lakeline.sinks.files import write_parquet
 from lakeline.streaming.runner import AVAILABLE_NOW, stream_to_parquet
@@ -56,8 +56,7 @@ def url_window_counts_of(parsed: DataFrame) -> DataFrame:
 
 def top_per_window(parsed: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
     rows = parsed.where(F.col("matched") & F.col(key).isNotNull()).select(key, "ts")
-    counts = sliding_from_panes(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S)
-    return top_k_per_window(counts, key, k)
+    return sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k)
 
 
 def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
@@ -66,7 +65,7 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
     within ``epsilon`` times the window's total below the exact count."""
     rows = parsed.where(F.col("matched") & F.col(key).isNotNull()).select(key, "ts")
     panes = heavy_panes(pane_counts(rows, key, "ts", SLIDE_S), epsilon)
-    return top_k_per_window(sliding_from_panes(panes, key, WINDOW_S, SLIDE_S), key, k)
+    return sliding_top_k(panes, key, WINDOW_S, SLIDE_S, k)
 
 
 # -- jobs ------------------------------------------------------------------

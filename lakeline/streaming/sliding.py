@@ -24,7 +24,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeline.operators.windows import heavy_panes, pane_counts, slide_panes, top_k_per_window
+from lakeline.operators.windows import heavy_panes, pane_counts, pane_runs, top_k_from_runs
 from lakeline.streaming.runner import run_stream
 
 
@@ -65,11 +65,12 @@ class SlidingTopK:
                  .groupBy(self.key, "pane").agg(F.sum("n").alias("n")))
         if self.epsilon:
             panes = heavy_panes(panes, self.epsilon)
-        counts = slide_panes(panes, self.key, self.kp, self.chunk_p) \
-            .where(F.col("end_pane").between(end_lo, end_hi))
-        counts = counts.select(F.timestamp_seconds(F.col("end_pane") * self.slide_s).alias("window_end"),
-                               self.key, F.col("cnt").cast("bigint").alias("cnt"))
-        return top_k_per_window(counts, self.key, self.k)
+        runs = pane_runs(panes, self.key, self.kp, self.chunk_p).select(
+            self.key, "cnt", F.greatest("lo", F.lit(end_lo)).alias("lo"),
+            F.least("hi", F.lit(end_hi + 1)).alias("hi")).where(F.col("lo") < F.col("hi"))
+        top = top_k_from_runs(runs, self.key, self.k, max(60 // self.slide_s, 1))
+        return top.select(F.timestamp_seconds(F.col("end_pane") * self.slide_s).alias("window_end"), "rank",
+                          self.key, F.col("cnt").cast("bigint").alias("cnt"))
 
     def _emit(self, spark: SparkSession, emit: int, end_lo: int, end_hi: int) -> None:
         if end_lo <= end_hi:

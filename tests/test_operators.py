@@ -114,3 +114,18 @@ def test_flatten_cross_product(spark):
     out = flatten(df, ["id"], ("tags", "tag"), ("hash", "h")).collect()
     assert Counter(r.id for r in out) == Counter({1: 4, 2: 2, 3: 1})
     assert all(r.h is None for r in out if r.id in (2, 3))
+
+
+def test_sliding_top_k_matches_brute_force(spark):
+    from lakeline.operators.windows import sliding_top_k
+    rows = _events(4, n=600, keys="abcdefgh", span=50)
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    brute = _brute_sliding(rows, 9, 1)
+    per_end = defaultdict(list)
+    for (e, k), c in brute.items():
+        per_end[e].append((-c, k))
+    want = sorted((e, i + 1, k, -c) for e, lst in per_end.items() for i, (c, k) in enumerate(sorted(lst)[:3]))
+    for chunk_s, bucket_s in [(3600, 60), (11, 7), (9, 1), (20, 13)]:
+        got = sorted((int((r.window_end - EPOCH).total_seconds()), r["rank"], r.k, r.cnt)
+                     for r in sliding_top_k(pane_counts(df, "k", "ts"), "k", 9, 1, 3, chunk_s, bucket_s).collect())
+        assert got == want, (chunk_s, bucket_s)
