@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Combined log format, matched against the whole line.  Groups: ip (optional
@@ -33,26 +33,41 @@ def request_url(request: str | Column) -> Column:
     return F.when(F.size(parts) == 3, F.get(parts, 1)).otherwise(F.lit("[error]"))
 
 
-def parse_access_log(line: str | Column) -> list[Column]:
-    """Columns ``matched, ip, client, user, datetime, request, status, bytes,
-    referer, agent, ts, url`` for a raw log line.
+# Joins the nine captured groups so one regex pass yields all of them.
+_GROUP_SEP = "\u0001"
+_ALL_GROUPS = _GROUP_SEP.join(f"${i}" for i in range(1, 10))
+
+
+def parse_access_log(df: DataFrame, line: str = "line", keep: tuple[str, ...] = ()) -> DataFrame:
+    """Columns ``keep`` plus ``matched, ip, client, user, datetime, request,
+    status, bytes, referer, agent, ts, url`` for the raw log lines in column
+    ``line``.
 
     A line that does not match gives ``matched = false`` and nulls elsewhere.
     ``ts`` is the logged time in UTC (null if it is not a real time), ``bytes``
     is null for '-' or any non-number.
+
+    The match test and a single regex pass that rewrites a matching line into
+    its nine groups (joined by a control character) are computed once per row
+    in their own projection, which the optimizer keeps apart because its
+    results are used many times; the fields are then cut from that string.  A
+    field that itself holds the control character is extracted on its own.
     """
-    line = F.col(line) if isinstance(line, str) else line
-    matched = access_log_matches(line)
+    src = F.col(line)
+    staged = df.select(*keep, src.alias("_line"), access_log_matches(src).alias("_m"),
+                       F.split(F.regexp_replace(src, ACCESS_LOG_PATTERN, _ALL_GROUPS), _GROUP_SEP, -1)
+                       .alias("_p"))
+    whole = F.size("_p") == 9
 
     def group(i: int) -> Column:
-        return F.when(matched, F.regexp_extract(line, ACCESS_LOG_PATTERN, i))
+        return F.when(F.col("_m"), F.when(whole, F.get(F.col("_p"), i - 1))
+                      .otherwise(F.regexp_extract("_line", ACCESS_LOG_PATTERN, i)))
 
-    ip = F.nullif(group(1), F.lit(""))
     datetime = group(4)
     request = group(5)
-    return [
-        matched.alias("matched"),
-        ip.alias("ip"),
+    fields = staged.select(
+        *keep, F.col("_m").alias("matched"),
+        F.nullif(group(1), F.lit("")).alias("ip"),
         group(2).alias("client"),
         group(3).alias("user"),
         datetime.alias("datetime"),
@@ -61,6 +76,12 @@ def parse_access_log(line: str | Column) -> list[Column]:
         group(7).try_cast("bigint").alias("bytes"),
         group(8).alias("referer"),
         group(9).alias("agent"),
-        F.try_to_timestamp(datetime, F.lit(ACCESS_LOG_TIME_FORMAT)).alias("ts"),
-        F.when(matched, request_url(request)).alias("url"),
-    ]
+    )
+    return fields.select(
+        *keep, *ACCESS_LOG_COLUMNS[:10],
+        F.try_to_timestamp("datetime", F.lit(ACCESS_LOG_TIME_FORMAT)).alias("ts"),
+        F.when(F.col("matched"), request_url("request")).alias("url"),
+    )
+
+
+ACCESS_LOG_COLUMNS = ("matched",) + ACCESS_LOG_FIELDS + ("ts", "url")

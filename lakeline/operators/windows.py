@@ -27,12 +27,25 @@ def pane_counts(df: DataFrame, key: str, ts: str, slide_s: int = 1,
                 weight: Column | None = None) -> DataFrame:
     """Rows ``(key, pane, n)``: the count (or weight sum) of rows per key and
     pane, where pane ``p`` covers ``[p * slide_s, (p + 1) * slide_s)`` seconds
-    since the epoch.  Rows with a null time count nowhere."""
+    since the epoch.  Rows with a null time or key count nowhere."""
     pane = F.floor(epoch_seconds(F.col(ts)) / F.lit(slide_s)).cast("bigint")
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    return (df.where(F.col(ts).isNotNull())
-            .groupBy(F.col(key), pane.alias("pane"))
-            .agg(agg.alias("n")))
+    panes = df.groupBy(F.col(key), pane.alias("pane")).agg(agg.alias("n"))
+    return drop_null_groups(panes, [key, "pane"], "n")
+
+
+def drop_null_groups(agg: DataFrame, keys: list[str], value: str) -> DataFrame:
+    """Drop aggregated groups with a null key.
+
+    The condition also reads the aggregate value, so the optimizer keeps it
+    after the aggregation instead of pushing it down to the input, where it
+    would re-run an expensive key expression (a parse) in a filter; there is
+    one row per group here, far fewer than input rows.
+    """
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    return agg.where(F.coalesce(present & F.col(value).isNotNull(), F.lit(False)))
 
 
 def pane_runs(panes: DataFrame, key: str, panes_per_window: int,

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.times import epoch_seconds
 from lakeline.functions.weblog import access_log_matches, parse_access_log
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k
+from lakeline.operators.windows import drop_null_groups, heavy_panes, pane_counts, sliding_from_panes, \
+    sliding_top_k
 from lakeline.session import run_folder
 from lakeline.sinks.files import write_parquet
 from lakeline.streaming.runner import AVAILABLE_NOW, stream_to_parquet
@@ -28,7 +29,7 @@ APPROX_EPSILON = 0.01
 def parse_access_lines(lines: DataFrame) -> DataFrame:
     """One typed row per line: ``line_id, received_at, matched, ip, client,
     user, datetime, request, status, bytes, referer, agent, ts, url``."""
-    return lines.select("line_id", "received_at", *parse_access_log("line"))
+    return parse_access_log(lines, "line", keep=("line_id", "received_at"))
 
 
 def unmatched_lines(lines: DataFrame) -> DataFrame:
@@ -43,19 +44,21 @@ def client_ips(lines: DataFrame) -> DataFrame:
 
 def status_hour_counts(parsed: DataFrame) -> DataFrame:
     """Requests and bytes per HTTP status and UTC hour of logged time."""
-    rows = parsed.where(F.col("matched") & F.col("ts").isNotNull())
     hour = F.timestamp_seconds(F.floor(epoch_seconds(F.col("ts")) / 3600) * 3600)
-    return rows.groupBy(hour.alias("hour_start"), "status").agg(
+    counts = parsed.groupBy(hour.alias("hour_start"), "status").agg(
         F.count(F.lit(1)).alias("cnt"), F.sum("bytes").alias("bytes_total"))
+    # Unmatched lines and lines without a real time have a null hour.
+    return drop_null_groups(counts, ["hour_start"], "cnt")
 
 
 def url_window_counts_of(parsed: DataFrame) -> DataFrame:
-    rows = parsed.where("matched").select("url", "ts")
+    # Unmatched lines have a null time and url, and count nowhere.
+    rows = parsed.select("url", "ts")
     return sliding_from_panes(pane_counts(rows, "url", "ts", SLIDE_S), "url", WINDOW_S, SLIDE_S)
 
 
 def top_per_window(parsed: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
-    rows = parsed.where(F.col("matched") & F.col(key).isNotNull()).select(key, "ts")
+    rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
     return sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k)
 
 
@@ -63,7 +66,7 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
                           epsilon: float = APPROX_EPSILON) -> DataFrame:
     """Top ``k`` per window from heavy-hitter panes: each reported count lies
     within ``epsilon`` times the window's total below the exact count."""
-    rows = parsed.where(F.col("matched") & F.col(key).isNotNull()).select(key, "ts")
+    rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
     panes = heavy_panes(pane_counts(rows, key, "ts", SLIDE_S), epsilon)
     return sliding_top_k(panes, key, WINDOW_S, SLIDE_S, k)
 
@@ -88,9 +91,7 @@ def sliding_top_stream(lines_stream: DataFrame, key: str, state_dir: str, checkp
                        every: str | None = None, lateness_s: int = 0) -> SlidingTopK:
     """Incremental top-10 per 300 s / 1 s window of ``key`` (``url`` or
     ``ip``) by logged time; each window's ranking is emitted when it closes."""
-    parsed = parse_access_lines(lines_stream)
-    rows = parsed.where(F.col("matched") & F.col(key).isNotNull() & F.col("ts").isNotNull()) \
-        .select(key, "ts")
+    rows = parse_access_lines(lines_stream).select(key, "ts")  # null keys and times count nowhere
     op = SlidingTopK(key, "ts", state_dir, WINDOW_S, SLIDE_S, TOP_K, lateness_s)
     op.run(rows, checkpoint, every)
     return op

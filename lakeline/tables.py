@@ -15,8 +15,18 @@ def table_path(tables_dir: str, name: str) -> str:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table."""
-    return spark.read.parquet(table_path(tables_dir, name))
+    """Batch read of one input table, spread over the cluster's cores when
+    the files give fewer splits than cores (see ``spread``)."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)))
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over ``defaultParallelism`` partitions when the
+    input arrives in fewer (a few large row groups or unsplittable files), so
+    CPU-heavy parsing uses every core.  Inputs that already have enough
+    splits, as any large table does, are left as they are."""
+    target = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
 def stream_table(

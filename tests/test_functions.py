@@ -16,7 +16,7 @@ BASE = '192.0.2.1 - ada [01/Jan/2024:00:00:05 +0000] "GET /a HTTP/1.1" 200 512 "
 
 def _parse(spark, lines):
     df = spark.createDataFrame([(x,) for x in lines], "line string")
-    return [r.asDict() for r in df.select(*parse_access_log("line")).collect()]
+    return [r.asDict() for r in parse_access_log(df, "line").collect()]
 
 
 def test_access_log_variants(spark):
