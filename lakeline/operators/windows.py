@@ -27,25 +27,14 @@ def pane_counts(df: DataFrame, key: str, ts: str, slide_s: int = 1,
                 weight: Column | None = None) -> DataFrame:
     """Rows ``(key, pane, n)``: the count (or weight sum) of rows per key and
     pane, where pane ``p`` covers ``[p * slide_s, (p + 1) * slide_s)`` seconds
-    since the epoch.  Rows with a null time or key count nowhere."""
+    since the epoch.  Groups with a null time or key are kept here and count
+    nowhere in the window steps."""
     pane = F.floor(epoch_seconds(F.col(ts)) / F.lit(slide_s)).cast("bigint")
     agg = F.count(F.lit(1)) if weight is None else F.sum(weight)
-    panes = df.groupBy(F.col(key), pane.alias("pane")).agg(agg.alias("n"))
-    return drop_null_groups(panes, [key, "pane"], "n")
-
-
-def drop_null_groups(agg: DataFrame, keys: list[str], value: str) -> DataFrame:
-    """Drop aggregated groups with a null key.
-
-    The condition also reads the aggregate value, so the optimizer keeps it
-    after the aggregation instead of pushing it down to the input, where it
-    would re-run an expensive key expression (a parse) in a filter; there is
-    one row per group here, far fewer than input rows.
-    """
-    present = F.lit(True)
-    for k in keys:
-        present = present & F.col(k).isNotNull()
-    return agg.where(F.coalesce(present & F.col(value).isNotNull(), F.lit(False)))
+    # Rows with a null key or time stay as (at most one per key and pane)
+    # aggregated rows; the window steps skip them.  Filtering here instead
+    # would be pushed down to the input and re-run the key expression.
+    return df.groupBy(F.col(key), pane.alias("pane")).agg(agg.alias("n"))
 
 
 def pane_runs(panes: DataFrame, key: str, panes_per_window: int,
@@ -73,7 +62,10 @@ def pane_runs(panes: DataFrame, key: str, panes_per_window: int,
     )
     lo = F.greatest(F.col("t"), F.col("chunk") * c)
     hi = F.least(F.col("t_next"), (F.col("chunk") + 1) * c)
-    return runs.select(key, F.col("v").alias("cnt"), lo.alias("lo"), hi.alias("hi")) \
+    # A null key counts nowhere (a null pane already has no chunk).  The test
+    # reads the running sum, so it stays after the window step.
+    cnt = F.when(F.col(key).isNull(), F.lit(0)).otherwise(F.col("v"))
+    return runs.select(key, cnt.alias("cnt"), lo.alias("lo"), hi.alias("hi")) \
         .where((F.col("cnt") != 0) & (F.col("lo") < F.col("hi")))
 
 
@@ -142,7 +134,7 @@ def sliding_from_panes(panes: DataFrame, key: str, size_s: int = 300, slide_s: i
         F.col(key), F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def heavy_panes(panes: DataFrame, epsilon: float) -> DataFrame:
+def heavy_panes(panes: DataFrame, epsilon: float, key: str | None = None) -> DataFrame:
     """Keep a pane's count for a key only when it exceeds ``epsilon`` times
     the pane's total over all keys.
 
@@ -150,8 +142,10 @@ def heavy_panes(panes: DataFrame, epsilon: float) -> DataFrame:
     ``epsilon`` times the window's total, so every count built from the kept
     panes lies in ``[exact - epsilon * N, exact]``.  At most ``1 / epsilon``
     keys survive per pane, which bounds the data the windows expand.
+    Rows with a null ``key`` (when named) are not part of the totals.
     """
-    total = F.sum("n").over(Window.partitionBy("pane"))
+    counted = F.col("n") if key is None else F.when(F.col(key).isNotNull(), F.col("n"))
+    total = F.sum(counted).over(Window.partitionBy("pane"))
     return panes.withColumn("_total", total).where(F.col("n") > F.lit(epsilon) * F.col("_total")) \
         .drop("_total")
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.functions.jsonl import is_json_object, parse_object
+from lakeline.functions.jsonl import is_json_object
 from lakeline.functions.text import is_blank
 from lakeline.operators.nested import flatten
 from lakeline.operators.relational import project_nested
@@ -27,9 +27,9 @@ JSON_SOURCES = {"players": "player_lines", "residents": "resident_lines", "produ
 
 
 def objects(lines: DataFrame, schema: str) -> DataFrame:
-    """The fields of every line that is one JSON object."""
-    parsed = lines.select(parse_object("line", schema).alias("o")).where(F.col("o").isNotNull())
-    return parsed.select("o.*")
+    """The fields of every line that is one JSON object (keys of the wrong
+    type give null for that field only)."""
+    return lines.where(is_json_object("line")).select(F.from_json("line", schema).alias("o")).select("o.*")
 
 
 def players_not_captain(lines: DataFrame) -> DataFrame:

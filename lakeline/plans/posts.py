@@ -54,7 +54,7 @@ def trending_of(posts: DataFrame, k: int = TOP_K) -> DataFrame:
 def approx_trending_of(posts: DataFrame, k: int = TOP_K, epsilon: float = APPROX_EPSILON) -> DataFrame:
     """Top ``k`` hashtags per window from heavy-hitter panes; each count is
     within ``epsilon`` times the window's total uses below the exact one."""
-    panes = heavy_panes(pane_counts(hashtag_uses(posts), "hashtag", "created_at", SLIDE_S), epsilon)
+    panes = heavy_panes(pane_counts(hashtag_uses(posts), "hashtag", "created_at", SLIDE_S), epsilon, "hashtag")
     return sliding_top_k(panes, "hashtag", WINDOW_S, SLIDE_S, k)
 
 

@@ -13,8 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.times import epoch_seconds
 from lakeline.functions.weblog import access_log_matches, parse_access_log
-from lakeline.operators.windows import drop_null_groups, heavy_panes, pane_counts, sliding_from_panes, \
-    sliding_top_k
+from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k
 from lakeline.session import run_folder
 from lakeline.sinks.files import write_parquet
 from lakeline.streaming.runner import AVAILABLE_NOW, stream_to_parquet
@@ -46,9 +45,12 @@ def status_hour_counts(parsed: DataFrame) -> DataFrame:
     """Requests and bytes per HTTP status and UTC hour of logged time."""
     hour = F.timestamp_seconds(F.floor(epoch_seconds(F.col("ts")) / 3600) * 3600)
     counts = parsed.groupBy(hour.alias("hour_start"), "status").agg(
-        F.count(F.lit(1)).alias("cnt"), F.sum("bytes").alias("bytes_total"))
-    # Unmatched lines and lines without a real time have a null hour.
-    return drop_null_groups(counts, ["hour_start"], "cnt")
+        F.count(F.lit(1)).alias("cnt"), F.sum("bytes").alias("bytes_total"),
+        F.count("ts").alias("_timed"))
+    # Unmatched lines and lines without a real time form the null-hour group,
+    # whose rows have no time.  Testing an aggregate keeps the filter after
+    # the aggregation rather than re-running the parse in a pushed filter.
+    return counts.where(F.col("_timed") > 0).drop("_timed")
 
 
 def url_window_counts_of(parsed: DataFrame) -> DataFrame:
@@ -67,7 +69,7 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
     """Top ``k`` per window from heavy-hitter panes: each reported count lies
     within ``epsilon`` times the window's total below the exact count."""
     rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
-    panes = heavy_panes(pane_counts(rows, key, "ts", SLIDE_S), epsilon)
+    panes = heavy_panes(pane_counts(rows, key, "ts", SLIDE_S), epsilon, key)
     return sliding_top_k(panes, key, WINDOW_S, SLIDE_S, k)
 
 

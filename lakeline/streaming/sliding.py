@@ -64,7 +64,7 @@ class SlidingTopK:
                  .where(F.col("pane").between(end_lo - self.kp, end_hi - 1))
                  .groupBy(self.key, "pane").agg(F.sum("n").alias("n")))
         if self.epsilon:
-            panes = heavy_panes(panes, self.epsilon)
+            panes = heavy_panes(panes, self.epsilon, self.key)
         runs = pane_runs(panes, self.key, self.kp, self.chunk_p).select(
             self.key, "cnt", F.greatest("lo", F.lit(end_lo)).alias("lo"),
             F.least("hi", F.lit(end_hi + 1)).alias("hi")).where(F.col("lo") < F.col("hi"))
