@@ -83,19 +83,30 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
     count at every window end, ties broken by key ascending.
 
     Runs are cut at bucket edges and shuffled by bucket (a run is a few
-    numbers, far smaller than the window rows it stands for); each bucket
-    then expands its pieces and ranks them in one sort.  A bucket holds at
-    most ``bucket_panes`` window ends of every key, however much data there
-    is.
+    numbers, far smaller than the window rows it stands for).  Inside a
+    bucket, keys whose pieces cover the whole bucket never drop below their
+    smallest count there; if ``k`` such keys reach at least ``L``, no piece
+    with a count below ``L`` can rank within ``k`` at any end of the bucket,
+    so those pieces are dropped before the rest are expanded to one row per
+    window end and ranked.  A bucket holds at most ``bucket_panes`` window
+    ends of every key, however much data there is.
     """
     b = int(bucket_panes)
     bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
     pieces = runs.select(key, "cnt", "lo", "hi", bucket.alias("bucket")).select(
         key, "cnt", "bucket",
         F.greatest(F.col("lo"), F.col("bucket") * b).alias("lo"),
-        F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi"))
-    rows = pieces.repartition("bucket").select(
-        key, "cnt", "bucket", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
+        F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi")).repartition("bucket")
+    # Per bucket, the k-th highest floor among keys that span the bucket.
+    spans = (pieces.groupBy("bucket", key)
+             .agg(F.sum(F.col("hi") - F.col("lo")).alias("_len"), F.min("cnt").alias("_floor"))
+             .where(F.col("_len") == b))
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("_floor").desc()))
+    floors = spans.select("bucket", "_floor", nth.alias("_n")).where(F.col("_n") == k) \
+        .select("bucket", F.col("_floor").alias("_min_cnt"))
+    kept = pieces.join(floors, "bucket", "left") \
+        .where(F.col("_min_cnt").isNull() | (F.col("cnt") >= F.col("_min_cnt")))
+    rows = kept.select(key, "cnt", "bucket", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
     w = Window.partitionBy("bucket", "end_pane").orderBy(F.col("cnt").desc(), F.col(key).asc())
     return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
             .select("end_pane", F.col("rank").cast("int").alias("rank"), key, "cnt"))

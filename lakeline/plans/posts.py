@@ -119,9 +119,12 @@ def trending_stream(posts_stream: DataFrame, state_dir: str, checkpoint: str,
                     every: str | None = None, lateness_s: int = 0) -> SlidingTopK:
     """Incremental top-10 hashtags per 300 s / 1 s window of posting time;
     each window's ranking is emitted when it closes."""
-    uses = hashtag_uses(posts_stream).select("hashtag", "created_at")
-    op = SlidingTopK("hashtag", "created_at", state_dir, WINDOW_S, SLIDE_S, TOP_K, lateness_s)
-    op.run(uses, checkpoint, every)
+    def prepare(posts: DataFrame) -> DataFrame:
+        return hashtag_uses(posts).select("hashtag", "created_at")
+
+    op = SlidingTopK("hashtag", "created_at", state_dir, WINDOW_S, SLIDE_S, TOP_K, lateness_s,
+                     prepare=prepare)
+    op.run(posts_stream.select("post_id", "created_at", "text"), checkpoint, every)
     return op
 
 

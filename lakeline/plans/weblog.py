@@ -93,9 +93,11 @@ def sliding_top_stream(lines_stream: DataFrame, key: str, state_dir: str, checkp
                        every: str | None = None, lateness_s: int = 0) -> SlidingTopK:
     """Incremental top-10 per 300 s / 1 s window of ``key`` (``url`` or
     ``ip``) by logged time; each window's ranking is emitted when it closes."""
-    rows = parse_access_lines(lines_stream).select(key, "ts")  # null keys and times count nowhere
-    op = SlidingTopK(key, "ts", state_dir, WINDOW_S, SLIDE_S, TOP_K, lateness_s)
-    op.run(rows, checkpoint, every)
+    def prepare(lines: DataFrame) -> DataFrame:
+        return parse_access_lines(lines).select(key, "ts")  # null keys and times count nowhere
+
+    op = SlidingTopK(key, "ts", state_dir, WINDOW_S, SLIDE_S, TOP_K, lateness_s, prepare=prepare)
+    op.run(lines_stream, checkpoint, every)
     return op
 
 

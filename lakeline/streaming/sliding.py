@@ -24,8 +24,11 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from collections.abc import Callable
+
 from lakeline.operators.windows import heavy_panes, pane_counts, pane_runs, top_k_from_runs
 from lakeline.streaming.runner import run_stream
+from lakeline.tables import spread
 
 
 class SlidingTopK:
@@ -34,10 +37,13 @@ class SlidingTopK:
 
     def __init__(self, key: str, ts: str, state_dir: str, size_s: int = 300, slide_s: int = 1,
                  k: int = 10, lateness_s: int = 0, epsilon: float | None = None,
-                 chunk_s: int = 3600):
+                 chunk_s: int = 3600, prepare: Callable[[DataFrame], DataFrame] | None = None):
         if size_s % slide_s:
             raise ValueError("window size must be a multiple of the slide")
         self.key, self.ts, self.k, self.slide_s, self.epsilon = key, ts, k, slide_s, epsilon
+        # Turns a micro-batch of raw rows into rows with ``key`` and ``ts``;
+        # it runs after the batch is spread over the cluster's cores.
+        self.prepare = prepare or (lambda df: df)
         self.kp = size_s // slide_s
         self.late_p = -(-lateness_s // slide_s)
         self.chunk_p = max(chunk_s // slide_s, self.kp)
@@ -82,7 +88,8 @@ class SlidingTopK:
         spark = batch.sparkSession
         emit = 2 * batch_id
         pane_path = f"{self.panes}/emit={emit}"
-        pane_counts(batch, self.key, self.ts, self.slide_s).write.mode("overwrite").parquet(pane_path)
+        rows = self.prepare(spread(batch))
+        pane_counts(rows, self.key, self.ts, self.slide_s).write.mode("overwrite").parquet(pane_path)
         lo_p, hi_p = spark.read.parquet(pane_path).agg(F.min("pane"), F.max("pane")).first()
         before = self._seen_before(spark, emit)
         seen = before if lo_p is None else (hi_p if before is None else max(before, hi_p))
@@ -105,8 +112,9 @@ class SlidingTopK:
         self._emit(spark, emit, seen - self.late_p + 1, seen + self.kp)
 
     def run(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> None:
-        """Run over a stream that has columns ``key`` and ``ts``; a bounded
-        run (the default) finishes by ranking the open windows."""
+        """Run over a stream whose micro-batches ``prepare`` turns into rows
+        with ``key`` and ``ts``; a bounded run (the default) finishes by
+        ranking the open windows."""
         run_stream(stream.writeStream.foreachBatch(self.process), checkpoint, every, wait=True)
         if every is None:
             self.finish(stream.sparkSession)
