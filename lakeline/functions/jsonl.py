@@ -59,3 +59,11 @@ def object_variant(c: str | Column) -> Column:
     """The text parsed as a variant when it is exactly one JSON object, else null."""
     c = F.col(c) if isinstance(c, str) else c
     return F.when(is_json_object(c), F.try_parse_json(strip_json_ws(c)))
+
+
+def json_fields(c: str | Column, paths: dict[str, str]) -> list[Column]:
+    """Scalar fields of a JSON object text, one column per ``name: path``
+    (paths like ``$.key2.level2key1``); nulls for text that is not one JSON
+    object, for missing keys, and for object or array values."""
+    v = object_variant(c)
+    return [scalar_text(v, path).alias(name) for name, path in paths.items()]

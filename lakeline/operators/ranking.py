@@ -87,3 +87,17 @@ def rank_within_large(df: DataFrame, group: list[str], order: list[Column],
     out = ranked.join(firsts, cond)
     out = out.withColumn(name, (F.col("_g") - F.col("_first") + 1).cast("int"))
     return out.drop("_g", "_first", *[f"_f_{g}" for g in group])
+
+
+def prefix_max_before(df: DataFrame, order: list[Column], value: str, name: str) -> DataFrame:
+    """Adds ``name``: the largest ``value`` over all rows strictly before each
+    row in the total order ``order`` (null for the first rows), computed per
+    sorted partition plus a carry from the partitions before it."""
+    s = _sorted_positions(df, order)
+    w = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    local = s.withColumn("_local", F.max(value).over(w))
+    part_max = s.groupBy("_part").agg(F.max(value).alias("_pmax"))
+    wp = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    carry = part_max.select("_part", F.max("_pmax").over(wp).alias("_carry"))  # one row per partition
+    out = local.join(F.broadcast(carry), "_part", "left")
+    return out.withColumn(name, F.greatest("_local", "_carry")).drop("_part", "_pos", "_local", "_carry")

@@ -67,6 +67,11 @@ def message_values(df: DataFrame) -> DataFrame:
     return df.select(F.col("value").cast("string").alias("value"))
 
 
+def tokenize(df: DataFrame, col: str, name: str = "token") -> DataFrame:
+    """One row per token of ``col``, split on single spaces only."""
+    return df.select(F.explode(F.split(F.col(col), " ", -1)).alias(name))
+
+
 def post_text(posts: DataFrame) -> DataFrame:
     return posts.select("text")
 
@@ -117,6 +122,12 @@ def partition_sum(df: DataFrame, col: str, keys: list[str], name: str = "sum") -
     return df.join(t, cond, "left").drop(*[f"_k_{k}" for k in keys])
 
 
+def sort_stream_aggregate(df: DataFrame, *keys: str) -> DataFrame:
+    """Order a streaming aggregate by ``keys``; Spark allows this only in
+    complete output mode, where the whole result is emitted each batch."""
+    return df.orderBy(*keys)
+
+
 def sort_by_count(df: DataFrame, key: str, count_col: str = "cnt") -> DataFrame:
     """Largest count first, ties by key ascending."""
     return df.orderBy(F.col(count_col).desc(), F.col(key).asc())

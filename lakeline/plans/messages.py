@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.functions.jsonl import is_json_object, object_variant, scalar_text
+from lakeline.functions.jsonl import is_json_object, json_fields
 from lakeline.functions.text import null_if_prefix
 from lakeline.session import run_folder
 from lakeline.sinks.files import read_delimited_output, write_parquet
@@ -50,10 +50,8 @@ def payload_fields(records: DataFrame) -> DataFrame:
     """``partition, offset, key1, level2key1`` of payload records; nulls for
     values that are missing, not one JSON object, or lack the keys."""
     texts = decoded_values(subscribe(records, [PAYLOADS_TOPIC]), "partition", "offset")
-    v = object_variant("value")
     return texts.select("partition", "offset",
-                        scalar_text(v, "$.key1").alias("key1"),
-                        scalar_text(v, "$.key2.level2key1").alias("level2key1"))
+                        *json_fields("value", {"key1": "$.key1", "level2key1": "$.key2.level2key1"}))
 
 
 def bad_payloads(records: DataFrame) -> DataFrame:
@@ -77,6 +75,14 @@ def archive_lines_stream(records_stream: DataFrame, output: str, checkpoint: str
     return stream_to_csv(archived_lines(records_stream), output, checkpoint, every, wait=wait)
 
 
+def archive_prefixed_text(text_stream: DataFrame, prefix: str, output: str, checkpoint: str,
+                          every: str | None = AVAILABLE_NOW, wait: bool = True):
+    """The archive job over any stream of text lines (``value``), such as
+    landed text files or a socket: lines starting with ``prefix`` as CSV."""
+    words = text_stream.where(F.col("value").startswith(prefix)).select(F.col("value").alias("word"))
+    return stream_to_csv(words, output, checkpoint, every, wait=wait)
+
+
 def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return read_delimited_output(spark, output, schema="word string, batch_id bigint").select("word")
 

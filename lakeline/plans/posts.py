@@ -128,6 +128,19 @@ def trending_stream(posts_stream: DataFrame, state_dir: str, checkpoint: str,
     return op
 
 
+def hashtag_counts_stream(posts_stream: DataFrame, state_dir: str, checkpoint: str,
+                          every: str | None = None, lateness_s: int = 0) -> SlidingTopK:
+    """Incremental hashtag counts per 300 s / 1 s window of posting time;
+    the final state equals ``hashtag_window_counts_of`` over the same posts."""
+    def prepare(posts: DataFrame) -> DataFrame:
+        return hashtag_uses(posts).select("hashtag", "created_at")
+
+    op = SlidingTopK("hashtag", "created_at", state_dir, WINDOW_S, SLIDE_S, None, lateness_s,
+                     prepare=prepare)
+    op.run(posts_stream.select("post_id", "created_at", "text"), checkpoint, every)
+    return op
+
+
 # -- runs over the input tables --------------------------------------------------
 def posts_by_keywords(spark: SparkSession, tables_dir: str, terms: Iterable[str] = DEFAULT_TERMS) -> DataFrame:
     run = run_folder(spark, "posts_by_keywords")

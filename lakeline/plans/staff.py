@@ -13,6 +13,7 @@ from pyspark.sql.types import FloatType, StringType, StructField, StructType, Ti
 
 from lakeline.functions.delimited import field, split_fields
 from lakeline.functions.times import parse_utc_time
+from lakeline.operators.ranking import prefix_max_before
 from lakeline.operators.relational import group_mean_count
 from lakeline.operators.windows import window_aggregate
 from lakeline.session import run_folder
@@ -89,13 +90,12 @@ def watermarked_city_window_avg(rows: DataFrame) -> DataFrame:
     latest load time of earlier batches minus 10 minutes.
 
     ``rows`` are ingest rows with ``file_name`` and ``file_time``.  The
-    watermark per file comes from a running maximum over the per-file
-    maxima (one row per file), so no step sees more than the file list.
+    watermark per file is a running maximum over the per-file maxima (one
+    row per file) in file order, computed as a distributed prefix maximum.
     """
     per_file = rows.groupBy("file_time", "file_name").agg(F.max("loaddate").alias("_max"))
-    earlier = Window.orderBy("file_time", "file_name").rowsBetween(Window.unboundedPreceding, -1)
-    marks = per_file.select("file_time", "file_name",
-                            (F.max("_max").over(earlier) - F.expr(f"INTERVAL {LATENESS}")).alias("_wm"))
+    seen = prefix_max_before(per_file, [F.col("file_time").asc(), F.col("file_name").asc()], "_max", "_seen")
+    marks = seen.select("file_time", "file_name", (F.col("_seen") - F.expr(f"INTERVAL {LATENESS}")).alias("_wm"))
     timed = rows.where(F.col("loaddate").isNotNull()).join(marks, ["file_time", "file_name"])
     win = F.window("loaddate", WINDOW, SLIDE)
     expanded = timed.select("city", "age", "_wm", win.alias("w"))
@@ -155,6 +155,19 @@ def older_than_stream(spark: SparkSession, lines_stream: DataFrame, min_age: flo
     return stream_to_parquet(selected, output, checkpoint, every)
 
 
+def ingest_csv_files(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                     every: str | None = AVAILABLE_NOW, wait: bool = True):
+    """The same ingest over real landed files: new ``;``-separated headerless
+    files under ``landing`` are read as a stream with the declared schema
+    (malformed fields become null), projected, given ``date_time``, filtered
+    by name length and appended to Parquet with a commit log."""
+    from lakeline.sources.files import stream_csv
+    staff_rows = stream_csv(spark, landing, STAFF_SCHEMA, SEP, mode="PERMISSIVE",
+                            timestampFormat="yyyy-MM-dd HH:mm:ss", ignoreLeadingWhiteSpace="false",
+                            ignoreTrailingWhiteSpace="false")
+    return stream_to_parquet(ingest_rows(staff_rows), output, checkpoint, every, wait=wait)
+
+
 # -- runs over the input tables --------------------------------------------------
 def staff_stream_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "staff_stream_ingest")

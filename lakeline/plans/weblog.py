@@ -101,6 +101,18 @@ def sliding_top_stream(lines_stream: DataFrame, key: str, state_dir: str, checkp
     return op
 
 
+def sliding_counts_stream(lines_stream: DataFrame, key: str, state_dir: str, checkpoint: str,
+                          every: str | None = None, lateness_s: int = 0) -> SlidingTopK:
+    """Incremental counts per ``key`` and 300 s / 1 s window; the final
+    state equals ``url_window_counts_of`` over the same lines."""
+    def prepare(lines: DataFrame) -> DataFrame:
+        return parse_access_lines(lines).select(key, "ts")
+
+    op = SlidingTopK(key, "ts", state_dir, WINDOW_S, SLIDE_S, None, lateness_s, prepare=prepare)
+    op.run(lines_stream, checkpoint, every)
+    return op
+
+
 # -- runs over the input tables --------------------------------------------------
 def access_log_to_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Parse the feed as a stream into a typed table; return the table."""

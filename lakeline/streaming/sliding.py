@@ -33,10 +33,16 @@ from lakeline.tables import spread
 
 class SlidingTopK:
     """Incremental top-``k`` keys per window ``[end - size_s, end)``, for
-    every ``end`` that is a multiple of ``slide_s`` seconds."""
+    every ``end`` that is a multiple of ``slide_s`` seconds.  With ``k=None``
+    it emits every key's count instead of a ranking.
+
+    Panes are stored partitioned by emission and by hour of event time, so a
+    batch reads only the hours of the windows it ranks.  A stream that runs
+    for months should compact old emission folders from time to time.
+    """
 
     def __init__(self, key: str, ts: str, state_dir: str, size_s: int = 300, slide_s: int = 1,
-                 k: int = 10, lateness_s: int = 0, epsilon: float | None = None,
+                 k: int | None = 10, lateness_s: int = 0, epsilon: float | None = None,
                  chunk_s: int = 3600, prepare: Callable[[DataFrame], DataFrame] | None = None):
         if size_s % slide_s:
             raise ValueError("window size must be a multiple of the slide")
@@ -47,6 +53,7 @@ class SlidingTopK:
         self.kp = size_s // slide_s
         self.late_p = -(-lateness_s // slide_s)
         self.chunk_p = max(chunk_s // slide_s, self.kp)
+        self.hour_p = max(3600 // slide_s, 1)
         root = state_dir.rstrip("/")
         self.panes, self.marks, self.rankings = f"{root}/panes", f"{root}/marks", f"{root}/rankings"
 
@@ -66,17 +73,22 @@ class SlidingTopK:
 
     def _rank(self, spark: SparkSession, end_lo: int, end_hi: int) -> DataFrame:
         """Rankings of the windows ending at panes ``end_lo..end_hi``."""
+        first, last = end_lo - self.kp, end_hi - 1
         panes = (spark.read.parquet(self.panes)
-                 .where(F.col("pane").between(end_lo - self.kp, end_hi - 1))
+                 .where(F.col("hour").between(first // self.hour_p, last // self.hour_p))
+                 .where(F.col("pane").between(first, last))
                  .groupBy(self.key, "pane").agg(F.sum("n").alias("n")))
         if self.epsilon:
             panes = heavy_panes(panes, self.epsilon, self.key)
         runs = pane_runs(panes, self.key, self.kp, self.chunk_p).select(
             self.key, "cnt", F.greatest("lo", F.lit(end_lo)).alias("lo"),
             F.least("hi", F.lit(end_hi + 1)).alias("hi")).where(F.col("lo") < F.col("hi"))
+        end = F.timestamp_seconds(F.col("end_pane") * self.slide_s).alias("window_end")
+        if self.k is None:
+            rows = runs.select(self.key, "cnt", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
+            return rows.select(end, self.key, F.col("cnt").cast("bigint").alias("cnt"))
         top = top_k_from_runs(runs, self.key, self.k, max(60 // self.slide_s, 1))
-        return top.select(F.timestamp_seconds(F.col("end_pane") * self.slide_s).alias("window_end"), "rank",
-                          self.key, F.col("cnt").cast("bigint").alias("cnt"))
+        return top.select(end, "rank", self.key, F.col("cnt").cast("bigint").alias("cnt"))
 
     def _emit(self, spark: SparkSession, emit: int, end_lo: int, end_hi: int) -> None:
         if end_lo <= end_hi:
@@ -89,7 +101,9 @@ class SlidingTopK:
         emit = 2 * batch_id
         pane_path = f"{self.panes}/emit={emit}"
         rows = self.prepare(spread(batch))
-        pane_counts(rows, self.key, self.ts, self.slide_s).write.mode("overwrite").parquet(pane_path)
+        panes = pane_counts(rows, self.key, self.ts, self.slide_s)
+        panes.withColumn("hour", F.floor(F.col("pane") / self.hour_p)).write.mode("overwrite") \
+            .partitionBy("hour").parquet(pane_path)
         lo_p, hi_p = spark.read.parquet(pane_path).agg(F.min("pane"), F.max("pane")).first()
         before = self._seen_before(spark, emit)
         seen = before if lo_p is None else (hi_p if before is None else max(before, hi_p))
@@ -123,8 +137,8 @@ class SlidingTopK:
         """Current ranking of every window: its latest emission."""
         r = self._read(spark, self.rankings)
         if r is None:
-            schema = f"window_end timestamp, rank int, {self.key} string, cnt bigint"
-            return spark.createDataFrame([], schema)
+            rank = "" if self.k is None else "rank int, "
+            return spark.createDataFrame([], f"window_end timestamp, {rank}{self.key} string, cnt bigint")
         latest = F.max("emit").over(Window.partitionBy("window_end"))
-        return r.withColumn("_latest", latest).where(F.col("emit") == F.col("_latest")) \
-            .select("window_end", "rank", self.key, "cnt")
+        cols = ["window_end", self.key, "cnt"] if self.k is None else ["window_end", "rank", self.key, "cnt"]
+        return r.withColumn("_latest", latest).where(F.col("emit") == F.col("_latest")).select(*cols)

@@ -129,3 +129,22 @@ def test_sliding_top_k_matches_brute_force(spark):
         got = sorted((int((r.window_end - EPOCH).total_seconds()), r["rank"], r.k, r.cnt)
                      for r in sliding_top_k(pane_counts(df, "k", "ts"), "k", 9, 1, 3, chunk_s, bucket_s).collect())
         assert got == want, (chunk_s, bucket_s)
+
+
+def test_prefix_max_before(spark):
+    from lakeline.operators.ranking import prefix_max_before
+    rnd = random.Random(9)
+    rows = [(i, rnd.choice([None, rnd.randrange(100)])) for i in range(200)]
+    df = spark.createDataFrame(rows, "pos int, v int").repartition(5)
+    got = {r.pos: r.m for r in prefix_max_before(df, [F.col("pos").asc()], "v", "m").collect()}
+    best = None
+    for pos, v in rows:
+        assert got[pos] == best, pos
+        if v is not None:
+            best = v if best is None else max(best, v)
+
+
+def test_tokenize_single_spaces(spark):
+    from lakeline.operators.relational import tokenize
+    df = spark.createDataFrame([("a  b\tc ",)], "t string")
+    assert [r.token for r in tokenize(df, "t").collect()] == ["a", "", "b\tc", ""]

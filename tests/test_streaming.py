@@ -103,3 +103,46 @@ def test_watermarked_stream_equals_file_order_formulation(spark, tmp_dir):
     # The watermark really dropped something compared with keeping every row.
     everything = staff.city_window_avg(rows.where(F.col("loaddate").isNotNull()))
     assert sum(r.cnt for r in everything.collect()) > sum(r.cnt for r in direct.collect())
+
+
+def test_sliding_counts_stream_equals_batch(spark, tmp_dir):
+    rnd = random.Random(11)
+    src, state, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "state", "ckpt"))
+    schema = "k string, ts timestamp"
+    op = SlidingTopK("k", "ts", state, size_s=20, slide_s=1, k=None, lateness_s=0)
+    every = []
+    for b in range(3):
+        rows = [(rnd.choice("abc"), EPOCH + dt.timedelta(seconds=1_000_000 + rnd.randrange(90))) for _ in range(80)]
+        every += rows
+        _land(spark, rows, schema, src, f"b{b}")
+        op.run(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), ckpt)
+    got = sorted(tuple(r) for r in op.result(spark).collect())
+    want = sorted(tuple(r) for r in sliding_counts(spark.createDataFrame(every, schema), "k", "ts", 20, 1).collect())
+    assert got == want
+
+
+def test_staff_ingest_over_landed_files_resumes(spark, tmp_dir):
+    landing, out, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    # Made-up staff files.
+    with open(os.path.join(landing, "a.csv"), "w") as f:
+        f.write("Marlowe;30;oslo;f;2020-01-05;2024-01-01 12:00:30\nHarrietta;40;oslo;f;2021-03-09;2024-01-01 12:01:30\n")
+    staff.ingest_csv_files(spark, landing, out, ckpt)
+    with open(os.path.join(landing, "b.csv"), "w") as f:
+        f.write("Tobias Long;n/a;bergen;m;2019-07-01;not a time\nBo;50;oslo;m;2019-07-01;2024-01-01 12:01:40\n")
+    staff.ingest_csv_files(spark, landing, out, ckpt)
+    got = sorted((r.name, r.age, r.city, r.loaddate) for r in spark.read.parquet(out).collect())
+    assert got == [("Harrietta", 40.0, "oslo", dt.datetime(2024, 1, 1, 12, 1, 30)),
+                   ("Marlowe", 30.0, "oslo", dt.datetime(2024, 1, 1, 12, 0, 30)),
+                   ("Tobias Long", None, "bergen", None)]
+
+
+def test_text_archive_over_landed_files(spark, tmp_dir):
+    from lakeline.plans.messages import archive_prefixed_text, read_archive
+    landing, out, ckpt = (os.path.join(tmp_dir, x) for x in ("landing", "out", "ckpt"))
+    os.makedirs(landing)
+    with open(os.path.join(landing, "l1.txt"), "w") as f:
+        f.write('REALLY good\nreally good\nso REALLY\nREALLY, "quoted", x \n')
+    archive_prefixed_text(spark.readStream.text(landing), "REALLY", out, ckpt)
+    archive_prefixed_text(spark.readStream.text(landing), "REALLY", out, ckpt)
+    assert sorted(r.word for r in read_archive(spark, out).collect()) == ['REALLY good', 'REALLY, "quoted", x ']
