@@ -78,18 +78,20 @@ def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
     return runs.select(key, F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"), "cnt")
 
 
-def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 60) -> DataFrame:
+def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 20) -> DataFrame:
     """Rows ``(end_pane, rank, key, cnt)``: the ``k`` keys with the highest
     count at every window end, ties broken by key ascending.
 
     Runs are cut at bucket edges and shuffled by bucket (a run is a few
     numbers, far smaller than the window rows it stands for).  Inside a
-    bucket, keys whose pieces cover the whole bucket never drop below their
-    smallest count there; if ``k`` such keys reach at least ``L``, no piece
-    with a count below ``L`` can rank within ``k`` at any end of the bucket,
-    so those pieces are dropped before the rest are expanded to one row per
-    window end and ranked.  A bucket holds at most ``bucket_panes`` window
-    ends of every key, however much data there is.
+    bucket, a key whose pieces cover the whole bucket never drops below its
+    smallest count there (its floor).  Take the ``k``-th best such key by
+    (floor descending, key ascending), ``(L, K)``: at every end of the bucket
+    ``k`` keys rank at least as high as ``(L, K)``, so a piece with a count
+    below ``L``, or equal to ``L`` with a key after ``K``, cannot rank within
+    ``k`` and is dropped before the rest are expanded to one row per window
+    end and ranked.  A bucket holds at most ``bucket_panes`` window ends of
+    every key, however much data there is.
     """
     b = int(bucket_panes)
     bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
@@ -101,11 +103,12 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
     spans = (pieces.groupBy("bucket", key)
              .agg(F.sum(F.col("hi") - F.col("lo")).alias("_len"), F.min("cnt").alias("_floor"))
              .where(F.col("_len") == b))
-    nth = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("_floor").desc()))
-    floors = spans.select("bucket", "_floor", nth.alias("_n")).where(F.col("_n") == k) \
-        .select("bucket", F.col("_floor").alias("_min_cnt"))
-    kept = pieces.join(floors, "bucket", "left") \
-        .where(F.col("_min_cnt").isNull() | (F.col("cnt") >= F.col("_min_cnt")))
+    nth = F.row_number().over(Window.partitionBy("bucket").orderBy(F.col("_floor").desc(), F.col(key).asc()))
+    floors = spans.select("bucket", key, "_floor", nth.alias("_n")).where(F.col("_n") == k) \
+        .select("bucket", F.col("_floor").alias("_min_cnt"), F.col(key).alias("_min_key"))
+    kept = pieces.join(floors, "bucket", "left").where(
+        F.col("_min_cnt").isNull() | (F.col("cnt") > F.col("_min_cnt"))
+        | ((F.col("cnt") == F.col("_min_cnt")) & (F.col(key) <= F.col("_min_key"))))
     rows = kept.select(key, "cnt", "bucket", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
     w = Window.partitionBy("bucket", "end_pane").orderBy(F.col("cnt").desc(), F.col(key).asc())
     return (rows.withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)
@@ -113,7 +116,7 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
 
 
 def sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int = 1, k: int = 10,
-                  chunk_s: int = 3600, bucket_s: int = 60) -> DataFrame:
+                  chunk_s: int = 3600, bucket_s: int = 20) -> DataFrame:
     """Top ``k`` keys per sliding window from ``pane_counts`` rows:
     ``(window_end, rank, key, cnt)``."""
     if size_s % slide_s:

@@ -87,7 +87,7 @@ class SlidingTopK:
         if self.k is None:
             rows = runs.select(self.key, "cnt", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
             return rows.select(end, self.key, F.col("cnt").cast("bigint").alias("cnt"))
-        top = top_k_from_runs(runs, self.key, self.k, max(60 // self.slide_s, 1))
+        top = top_k_from_runs(runs, self.key, self.k, max(20 // self.slide_s, 1))
         return top.select(end, "rank", self.key, F.col("cnt").cast("bigint").alias("cnt"))
 
     def _emit(self, spark: SparkSession, emit: int, end_lo: int, end_hi: int) -> None:

@@ -148,3 +148,19 @@ def test_tokenize_single_spaces(spark):
     from lakeline.operators.relational import tokenize
     df = spark.createDataFrame([("a  b\tc ",)], "t string")
     assert [r.token for r in tokenize(df, "t").collect()] == ["a", "", "b\tc", ""]
+
+
+def test_sliding_top_k_sparse_ties_match_brute_force(spark):
+    from lakeline.operators.windows import sliding_top_k
+    keys = [f"k{i:02d}" for i in range(30)]
+    rows = _events(6, n=250, keys=keys, span=200, hot="k07")
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    brute = _brute_sliding(rows, 40, 1)
+    per_end = defaultdict(list)
+    for (e, k), c in brute.items():
+        per_end[e].append((-c, k))
+    want = sorted((e, i + 1, k, -c) for e, lst in per_end.items() for i, (c, k) in enumerate(sorted(lst)[:4]))
+    for bucket_s in (3, 5, 20):
+        got = sorted((int((r.window_end - EPOCH).total_seconds()), r["rank"], r.k, r.cnt)
+                     for r in sliding_top_k(pane_counts(df, "k", "ts"), "k", 40, 1, 4, 3600, bucket_s).collect())
+        assert got == want, bucket_s
