@@ -1,7 +1,9 @@
 """File writers.  All append by default, so a second run adds its rows again.
 
 Text values are written exactly: leading and trailing spaces are kept and
-values holding the separator, quotes or line breaks are quoted.
+values holding the separator, quotes or line breaks are quoted.  An empty
+string is written as ``""`` and null as nothing, so in a one-column file a
+null row is a blank line, which CSV readers skip.
 """
 
 from __future__ import annotations

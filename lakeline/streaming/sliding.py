@@ -74,9 +74,13 @@ class SlidingTopK:
     def _rank(self, spark: SparkSession, end_lo: int, end_hi: int) -> DataFrame:
         """Rankings of the windows ending at panes ``end_lo..end_hi``."""
         first, last = end_lo - self.kp, end_hi - 1
-        panes = (spark.read.parquet(self.panes)
-                 .where(F.col("hour").between(first // self.hour_p, last // self.hour_p))
-                 .where(F.col("pane").between(first, last))
+        hours = ",".join(str(h) for h in range(first // self.hour_p, last // self.hour_p + 1))
+        try:
+            # List only the hour folders the windows need, in every emission.
+            stored = spark.read.option("basePath", self.panes).parquet(f"{self.panes}/emit=*/hour={{{hours}}}")
+        except AnalysisException:
+            stored = spark.createDataFrame([], f"{self.key} string, pane bigint, n bigint")
+        panes = (stored.where(F.col("pane").between(first, last))
                  .groupBy(self.key, "pane").agg(F.sum("n").alias("n")))
         if self.epsilon:
             panes = heavy_panes(panes, self.epsilon, self.key)
@@ -101,9 +105,10 @@ class SlidingTopK:
         emit = 2 * batch_id
         pane_path = f"{self.panes}/emit={emit}"
         rows = self.prepare(spread(batch))
-        panes = pane_counts(rows, self.key, self.ts, self.slide_s)
-        panes.withColumn("hour", F.floor(F.col("pane") / self.hour_p)).write.mode("overwrite") \
-            .partitionBy("hour").parquet(pane_path)
+        panes = pane_counts(rows, self.key, self.ts, self.slide_s) \
+            .withColumn("hour", F.floor(F.col("pane") / self.hour_p))
+        # One task writes each hour, so a batch leaves one file per hour.
+        panes.repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(pane_path)
         lo_p, hi_p = spark.read.parquet(pane_path).agg(F.min("pane"), F.max("pane")).first()
         before = self._seen_before(spark, emit)
         seen = before if lo_p is None else (hi_p if before is None else max(before, hi_p))
