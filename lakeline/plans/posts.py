@@ -102,8 +102,8 @@ def keyword_text_counts_stream(posts_stream: DataFrame, terms: Iterable[str], pa
     def sink(result: DataFrame, batch_id: int) -> None:
         write(result, batch_id)
 
-    sql = BATCH_TEXT_COUNTS_SQL.format(view=view)
-    writer = per_batch_sql(tracked, view, sql.replace(":pattern", f"'{RAW_TEXT_PATTERN}'"), sink)
+    writer = per_batch_sql(tracked, view, BATCH_TEXT_COUNTS_SQL.format(view=view), sink,
+                           args={"pattern": RAW_TEXT_PATTERN})
     return run_stream(writer, checkpoint, every)
 
 

@@ -94,15 +94,17 @@ def stream_to_console(df: DataFrame, mode: str = "append", rows: int = 10, trunc
     return run_stream(w, checkpoint, every or "10 seconds", wait)
 
 
-def per_batch_sql(df: DataFrame, view: str, sql: str,
-                  sink: Callable[[DataFrame, int], None]) -> DataStreamWriter:
+def per_batch_sql(df: DataFrame, view: str, sql: str, sink: Callable[[DataFrame, int], None],
+                  args: dict | None = None) -> DataStreamWriter:
     """A writer that exposes each micro-batch as the temporary view ``view``,
-    runs batch SQL over it and hands the result to ``sink(result, batch_id)``.
-    Inside a batch, SQL may use everything batch SQL allows (global sorts,
-    ranking windows), since the batch is bounded."""
+    runs batch SQL over it (values in ``args`` bound as ``:name``
+    parameters) and hands the result to ``sink(result, batch_id)``.  Inside
+    a batch, SQL may use everything batch SQL allows (global sorts, ranking
+    windows), since the batch is bounded."""
     def each(batch: DataFrame, batch_id: int) -> None:
         batch.createOrReplaceTempView(view)
-        sink(batch.sparkSession.sql(sql), batch_id)
+        result = batch.sparkSession.sql(sql, args=args) if args else batch.sparkSession.sql(sql)
+        sink(result, batch_id)
     return df.writeStream.foreachBatch(each)
 
 
