@@ -45,6 +45,10 @@ def _plan(df) -> str:
     return buf.getvalue()
 
 
+def _text(v):
+    return v if isinstance(v, str) else None
+
+
 def _lines(path):
     return pd.read_parquet(path)
 
@@ -61,8 +65,7 @@ def test_json_jobs_match_python_json(spark, odd):
     def place(o):
         a = o.get("address")
         a = a if isinstance(a, dict) else {}
-        s = lambda v: v if isinstance(v, str) else None
-        return s(o.get("name")), s(a.get("city")), s(a.get("state"))
+        return _text(o.get("name")), _text(a.get("city")), _text(a.get("state"))
     got = Counter(tuple(r) for r in json_files.resident_city_state(spark, odd).collect())
     assert got == Counter(place(o) for o in residents)
 

@@ -79,7 +79,8 @@ def test_global_row_number_and_lead(spark):
     rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.choice([None] + list(range(30))), rnd.choice("xy")) for _ in range(300)]
     df = spark.createDataFrame(rows, "age int, id bigint, name string").repartition(7)
     order = [F.col("age").asc_nulls_first(), F.col("id").asc_nulls_first(), F.col("name").asc_nulls_first()]
-    key = lambda r: (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or 0, r[2])
+    def key(r):
+        return (r[0] is not None, r[0] or 0, r[1] is not None, r[1] or 0, r[2])
     srt = sorted(rows, key=key)
     ranked = global_row_number(df, order).collect()
     assert sorted((r["rank"], (r.age, r.id, r.name)) for r in ranked) == [(i + 1, t) for i, t in enumerate(srt)]

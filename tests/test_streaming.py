@@ -23,7 +23,8 @@ def test_parquet_stream_resumes_without_loss_or_repeat(spark, tmp_dir):
     src, out, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "out", "ckpt"))
     schema = "id bigint, v string"
     _land(spark, [(1, "a"), (2, "b")], schema, src, "f1")
-    stream = lambda: spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
+    def stream():
+        return spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
     stream_to_parquet(stream(), out, ckpt)
     _land(spark, [(3, "c"), (3, "c")], schema, src, "f2")
     stream_to_parquet(stream(), out, ckpt)  # restart on the same checkpoint
@@ -97,8 +98,8 @@ def test_watermarked_stream_equals_file_order_formulation(spark, tmp_dir):
     lines = spark.createDataFrame(files, schema)
     rows = staff.ingest_rows(staff.parse_staff(lines, "file_name", "file_time"), "file_name", "file_time")
     direct = staff.watermarked_city_window_avg(rows)
-    norm = lambda df: sorted((r.city, r.window_start, r.window_end, round(r.avg_age, 6), r.cnt)
-                             for r in df.collect())
+    def norm(df):
+        return sorted((r.city, r.window_start, r.window_end, round(r.avg_age, 6), r.cnt) for r in df.collect())
     assert norm(streamed) == norm(direct)
     # The watermark really dropped something compared with keeping every row.
     everything = staff.city_window_avg(rows.where(F.col("loaddate").isNotNull()))
