@@ -88,6 +88,13 @@ def name_age_sums(friends: DataFrame, names: Iterable[str], ages: Iterable[int])
     return out.select("name", "age", F.col("sum").cast("bigint").alias("sum"))
 
 
+def avg_by_age(friends: DataFrame) -> DataFrame:
+    """Mean friend count (nulls skipped) and rows per age; unknown ages form
+    one group."""
+    return friends.groupBy("age").agg(F.avg("num_friends").alias("avg_friends"),
+                                      F.count(F.lit(1)).alias("cnt"))
+
+
 # -- jobs ------------------------------------------------------------------
 def export_by_name(lines: DataFrame, name: str, csv_path: str, tsv_path: str) -> DataFrame:
     """Append the rows with ``name`` as CSV and as TSV, both with headers.
@@ -160,6 +167,10 @@ def friends_name_age_sum(spark: SparkSession, tables_dir: str, names: Iterable[s
     return name_age_sums(parse_friends(read_table(spark, tables_dir, "friend_lines")), names, ages)
 
 
+def friends_avg_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return avg_by_age(parse_friends(read_table(spark, tables_dir, "friend_lines")))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 # DuckDB's CSV reader over the line table: read_csv would need files, so the
 # fields are cut with a regular expression that honours double quotes.
@@ -201,3 +212,6 @@ FRIENDS_NAME_AGE_SUM_SQL = _PARSED_FRIENDS_SQL + """
 SELECT name, age, CAST(sum(num_friends) AS BIGINT) AS sum FROM parsed
 WHERE name IN ('Orlin', 'Ostlo', 'Briux', 'Fen', 'Lofenva') AND age IN (55)
 GROUP BY name, age"""
+
+FRIENDS_AVG_BY_AGE_SQL = _PARSED_FRIENDS_SQL + """
+SELECT age, avg(num_friends) AS avg_friends, count(*) AS cnt FROM parsed GROUP BY age"""

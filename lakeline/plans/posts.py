@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.text import RAW_TEXT_PATTERN, has_any_token, hashtags, raw_post_text
 from lakeline.operators.ranking import global_row_number, rank_within_large
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k
+from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k, \
+    top_k_per_window
 from lakeline.session import run_folder
 from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, per_batch_sql, run_stream, \
     stream_to_parquet
@@ -58,6 +59,15 @@ def approx_trending_of(posts: DataFrame, k: int = TOP_K, epsilon: float = APPROX
     return sliding_top_k(panes, "hashtag", WINDOW_S, SLIDE_S, k)
 
 
+def hourly_top_hashtags(posts: DataFrame, k: int = TOP_K) -> DataFrame:
+    """The ``k`` most used hashtags in each UTC hour of posting time, ties by
+    hashtag ascending."""
+    uses = hashtag_uses(posts)
+    hour = F.timestamp_seconds(F.floor(F.unix_micros("created_at") / 3_600_000_000) * 3600)
+    counts = uses.groupBy(hour.alias("hour_start"), "hashtag").agg(F.count(F.lit(1)).alias("cnt"))
+    return top_k_per_window(counts, "hashtag", k, "hour_start")
+
+
 def text_counts(posts: DataFrame) -> DataFrame:
     """Posts per captured text, ranked by count then text."""
     counts = posts.groupBy(raw_post_text("raw").alias("text")).agg(F.count(F.lit(1)).alias("cnt"))
@@ -178,6 +188,10 @@ def hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtag_totals_of(read_table(spark, tables_dir, "posts"))
 
 
+def hashtag_hourly_top(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hourly_top_hashtags(read_table(spark, tables_dir, "posts"))
+
+
 # -- reference SQL (DuckDB) --------------------------------------------------
 _HASHTAG_USES_SQL = """
 WITH uses AS (
@@ -217,3 +231,9 @@ FROM (SELECT to_timestamp(floor(epoch_us(received_at) / 30000000) * 30) AS batch
       FROM posts
       WHERE list_has_any(regexp_split_to_array(lower(text), '\s+'), ['#glowfest'])
       GROUP BY ALL)"""
+
+HASHTAG_HOURLY_TOP_SQL = _HASHTAG_USES_SQL + """
+SELECT hour_start, rank, hashtag, cnt FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY cnt DESC, hashtag) AS INTEGER) AS rank
+  FROM (SELECT to_timestamp(floor(epoch_us(created_at) / 3600000000) * 3600) AS hour_start, hashtag,
+               count(*) AS cnt FROM uses GROUP BY ALL)) WHERE rank <= 10"""
