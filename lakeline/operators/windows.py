@@ -13,6 +13,10 @@ The running sum is partitioned by key and by a time chunk (an hour of panes
 by default).  Each pane is copied into the one or two chunks whose window
 ends it reaches, so a chunk holds everything it needs and a hot key is split
 into many independent, bounded groups.
+
+Rankings per window are taken from the runs too (``top_k_from_runs``): runs
+are shuffled by short time buckets, pruned by a per-bucket rank floor, and
+only the survivors are expanded and ranked.
 """
 
 from __future__ import annotations

@@ -4,8 +4,8 @@ Spark's streaming aggregation cannot rank inside a window, and a 300 s
 window sliding by 1 s would keep 300 copies of every row in state.  This
 operator keeps an exact, append-only *pane table* instead:
 
-* each micro-batch adds its counts per key and pane to ``panes/emit=<n>``
-  (replaced if the batch is retried);
+* each micro-batch adds its counts per key and pane to
+  ``panes/emit=<n>/hour=<h>`` (replaced if the batch is retried);
 * the high-water mark of event time so far, minus the allowed lateness, is
   the watermark; windows that end at or before it are closed;
 * the batch ranks every newly closed window, and re-ranks closed windows
@@ -20,12 +20,12 @@ rows.  Windows are computed with the pane/change-point method of
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from collections.abc import Callable
-
 from lakeline.operators.windows import heavy_panes, pane_counts, pane_runs, top_k_from_runs
 from lakeline.streaming.runner import run_stream
 from lakeline.tables import spread
