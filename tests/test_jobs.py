@@ -9,7 +9,6 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from lakeline.plans import employees, friends, json_files, messages, people, posts, weblog
 from lakeline.sinks.files import read_delimited_output
