@@ -23,9 +23,3 @@ def parse_utc_time(text: Column) -> Column:
 def epoch_seconds(ts: Column) -> Column:
     """Whole seconds since the epoch (floor), as bigint."""
     return F.floor(F.unix_micros(ts) / F.lit(1_000_000)).cast("bigint")
-
-
-def floor_to(ts: Column, seconds: int) -> Column:
-    """Start of the epoch-aligned period of ``seconds`` that holds ``ts``."""
-    s = epoch_seconds(ts)
-    return F.timestamp_seconds(s - F.pmod(s, F.lit(seconds)))

@@ -103,3 +103,12 @@ def test_csv_writer_appends(spark, tmp_dir):
     write_csv(df, out)
     write_csv(df, out)
     assert read_delimited_output(spark, out).where(F.col("v") == "x").count() == 2
+
+
+def test_landed_lines_keep_file_names(spark, tmp_dir):
+    from lakeline.sources.files import read_landed_lines
+    landing = os.path.join(tmp_dir, "landing")
+    os.makedirs(landing)
+    _write(os.path.join(landing, "a.txt"), "x\n\ny\n")
+    got = [(os.path.basename(r.file_name), r.line) for r in read_landed_lines(spark, landing).collect()]
+    assert sorted(got) == [("a.txt", ""), ("a.txt", "x"), ("a.txt", "y")]

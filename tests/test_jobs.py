@@ -128,13 +128,6 @@ def test_payload_jobs_match_python_json(spark, odd):
     assert Counter(tuple(r) for r in messages.payload_quarantine(spark, odd).collect()) == bad
 
 
-def _window_totals(exact, key):
-    totals = defaultdict(int)
-    for r in exact.collect():
-        totals[r.window_end] += r.cnt
-    return totals
-
-
 def _check_approx(exact_counts, approx_top, key, eps=0.01, k=10):
     counts = defaultdict(dict)
     for r in exact_counts.collect():
@@ -217,3 +210,24 @@ def test_no_python_code_in_query_plans(spark, small):
     for df in frames:
         plan = _plan(df)
         assert "Python" not in plan and "ArrowEval" not in plan
+
+
+def test_window_jobs_agree_in_batch_and_as_streams(spark, small, tmp_dir):
+    from lakeline.tables import read_table, stream_table
+    lines = read_table(spark, small, "access_lines")
+    parsed = weblog.parse_access_lines(lines)
+    op = weblog.sliding_counts_stream(stream_table(spark, small, "access_lines"), "url",
+                                      os.path.join(tmp_dir, "s1"), os.path.join(tmp_dir, "c1"))
+    assert Counter(tuple(r) for r in op.result(spark).collect()) == \
+        Counter(tuple(r) for r in weblog.url_window_counts_of(parsed).collect())
+    top = weblog.sliding_top_stream(stream_table(spark, small, "access_lines"), "ip",
+                                    os.path.join(tmp_dir, "s2"), os.path.join(tmp_dir, "c2"))
+    assert Counter(tuple(r) for r in top.result(spark).collect()) == \
+        Counter(tuple(r) for r in weblog.top_per_window(parsed, "ip").collect())
+    p = read_table(spark, small, "posts")
+    op = posts.hashtag_counts_stream(stream_table(spark, small, "posts"), os.path.join(tmp_dir, "s3"),
+                                     os.path.join(tmp_dir, "c3"))
+    assert Counter(tuple(r) for r in op.result(spark).collect()) == \
+        Counter(tuple(r) for r in posts.hashtag_window_counts_of(p).collect())
+    assert Counter(tuple(r) for r in posts.trending_hashtags(spark, small).collect()) == \
+        Counter(tuple(r) for r in posts.trending_of(p).collect())
