@@ -5,7 +5,7 @@ window sliding by 1 s would keep 300 copies of every row in state.  This
 operator keeps an exact, append-only *pane table* instead:
 
 * each micro-batch adds its counts per key and pane to
-  ``panes/emit=<n>/hour=<h>`` (replaced if the batch is retried);
+  ``panes/hour=<h>/emit=<n>`` (replaced if the batch is retried);
 * the high-water mark of event time so far, minus the allowed lateness, is
   the watermark; windows that end at or before it are closed;
 * the batch ranks every newly closed window, and re-ranks closed windows
@@ -36,9 +36,9 @@ class SlidingTopK:
     every ``end`` that is a multiple of ``slide_s`` seconds.  With ``k=None``
     it emits every key's count instead of a ranking.
 
-    Panes are stored partitioned by emission and by hour of event time, so a
-    batch reads only the hours of the windows it ranks.  A stream that runs
-    for months should compact old emission folders from time to time.
+    Panes are stored partitioned by hour of event time, then by emission, so
+    a batch lists and reads only the hours of the windows it ranks; the
+    high-water mark is carried from one batch to the next in a one-row file.
     """
 
     def __init__(self, key: str, ts: str, state_dir: str, size_s: int = 300, slide_s: int = 1,
@@ -66,18 +66,18 @@ class SlidingTopK:
             return None
 
     def _seen_before(self, spark: SparkSession, emit: int) -> int | None:
-        marks = self._read(spark, self.marks)
-        if marks is None:
-            return None
-        return marks.where(F.col("emit") < emit).agg(F.max("seen")).first()[0]
+        """High-water mark after the previous batch (batches run in order,
+        and each writes its mark before the next starts)."""
+        prev = self._read(spark, f"{self.marks}/emit={emit - 2}")
+        return None if prev is None else prev.first()[0]
 
     def _rank(self, spark: SparkSession, end_lo: int, end_hi: int) -> DataFrame:
         """Rankings of the windows ending at panes ``end_lo..end_hi``."""
         first, last = end_lo - self.kp, end_hi - 1
         hours = ",".join(str(h) for h in range(first // self.hour_p, last // self.hour_p + 1))
         try:
-            # List only the hour folders the windows need, in every emission.
-            stored = spark.read.option("basePath", self.panes).parquet(f"{self.panes}/emit=*/hour={{{hours}}}")
+            # List only the hour folders the windows need.
+            stored = spark.read.option("basePath", self.panes).parquet(f"{self.panes}/hour={{{hours}}}")
         except AnalysisException:
             stored = spark.createDataFrame([], f"{self.key} string, pane bigint, n bigint")
         panes = (stored.where(F.col("pane").between(first, last))
@@ -103,13 +103,19 @@ class SlidingTopK:
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emit = 2 * batch_id
-        pane_path = f"{self.panes}/emit={emit}"
         rows = self.prepare(spread(batch))
-        panes = pane_counts(rows, self.key, self.ts, self.slide_s) \
-            .withColumn("hour", F.floor(F.col("pane") / self.hour_p))
-        # One task writes each hour, so a batch leaves one file per hour.
-        panes.repartition("hour").write.mode("overwrite").partitionBy("hour").parquet(pane_path)
-        lo_p, hi_p = spark.read.parquet(pane_path).agg(F.min("pane"), F.max("pane")).first()
+        panes = (pane_counts(rows, self.key, self.ts, self.slide_s)
+                 .withColumn("hour", F.floor(F.col("pane") / self.hour_p))
+                 .withColumn("emit", F.lit(emit))
+                 .repartition("hour")  # one task, one file per hour
+                 .persist())
+        try:
+            # Dynamic overwrite replaces only this batch's folders on a retry.
+            panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+                .partitionBy("hour", "emit").parquet(self.panes)
+            lo_p, hi_p = panes.agg(F.min("pane"), F.max("pane")).first()
+        finally:
+            panes.unpersist()
         before = self._seen_before(spark, emit)
         seen = before if lo_p is None else (hi_p if before is None else max(before, hi_p))
         if seen is not None:
