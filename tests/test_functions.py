@@ -52,6 +52,7 @@ def test_access_log_variants(spark):
 
 
 def test_strict_json_object(spark):
+    # Made-up JSON texts, many deliberately malformed.
     cases = {
         '{"a":1}': True, '  {"a": [1, {"b": null}]}  ': True, "{}": True, '{"a":"\\u00e9"}': True,
         "{'a':1}": False, '{"a":1} x': False, '{"a":1}]': False, '{"a":1}{"b":2}': False,
@@ -64,6 +65,7 @@ def test_strict_json_object(spark):
 
 
 def test_payload_scalar_text(spark):
+    # Made-up payloads, some deliberately malformed.
     rows = ['{"key1":"a","key2":{"level2key1":"b"}}', '{"key1":61,"key2":{"level2key1":true}}',
             '{"key1":null,"key2":null}', '{"key1":{"x":1},"key2":"s"}', '{"key1":[1],"key2":{"level2key1":[2]}}',
             '{"key1":"{x"}', "{}", "not json", None]
@@ -110,6 +112,7 @@ def test_null_if_prefix(spark):
 
 
 def test_csv_fields_with_quotes(spark):
+    # Made-up CSV lines.
     df = spark.createDataFrame([("1,ab,3,4",), ('1,"a,b",3',), ('1,"a,b",3,4,5',), ("1, x ,,4",)], "line string")
     out = df.select(csv_field_count("line").alias("n"), csv_fields("line", 4).alias("f")).collect()
     assert [r.n for r in out] == [4, 3, 5, 4]

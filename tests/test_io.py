@@ -20,6 +20,7 @@ def _write(path, text, newline=""):
 
 def test_failfast_and_permissive_on_a_short_row(spark, tmp_dir):
     path = os.path.join(tmp_dir, "people.dsv")
+    # Made-up people file.
     _write(path, "name|gender|age|address\r\nada|f|41|oslo\r\nbo|m|37")  # short last row, no final newline
     with pytest.raises(Exception):
         read_delimited(spark, path, "|", mode="FAILFAST").collect()
@@ -29,6 +30,7 @@ def test_failfast_and_permissive_on_a_short_row(spark, tmp_dir):
 
 def test_headerless_csv_and_sql_on_path(spark, tmp_dir):
     path = os.path.join(tmp_dir, "friends.csv")
+    # Made-up friends file.
     _write(path, '1,Ada,55,10\n2,"Bo, Jr",30,20\n3,Ada,55,5\n')
     df = read_csv(spark, path)
     assert df.columns == ["_c0", "_c1", "_c2", "_c3"]
@@ -69,6 +71,7 @@ def test_json_round_trip_and_nested_read(spark, tmp_dir):
 def test_external_staging_and_orc_overwrite(spark, tmp_dir):
     landed = os.path.join(tmp_dir, "landed")
     os.makedirs(landed)
+    # Made-up landed file with a quoted comma, spaces, a blank and a short line.
     _write(os.path.join(landed, "f.csv"), '1,"Bo, Jr",30,20\n2, Ada ,,5\n\n3\n')
     catalog.create_database(spark, "io_test", os.path.join(tmp_dir, "wh"))
     catalog.create_external_table(spark, "io_test.stg", "field1 string, field2 string, field3 string", landed)
