@@ -1,9 +1,10 @@
 """Run one job over a folder of input tables and save its result.
 
-    spark-submit -m lakeline top_urls_sliding hdfs:///landing/tables hdfs:///out/top_urls
+    spark-submit --py-files lakeline.zip lakeline/cli.py top_urls_sliding hdfs:///landing/tables hdfs:///out/top_urls
     python -m lakeline --list
 
-The session comes from ``spark-submit`` (or a local one when run directly);
+``lakeline.zip`` is the zipped package.  The session comes from
+``spark-submit`` (or a local one when run with ``python -m lakeline``);
 ``spark.checkpoint.dir`` must name a shared folder for the job's state.
 """
 
