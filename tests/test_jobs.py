@@ -231,3 +231,15 @@ def test_window_jobs_agree_in_batch_and_as_streams(spark, small, tmp_dir):
         Counter(tuple(r) for r in posts.hashtag_window_counts_of(p).collect())
     assert Counter(tuple(r) for r in posts.trending_hashtags(spark, small).collect()) == \
         Counter(tuple(r) for r in posts.trending_of(p).collect())
+
+
+def test_window_plans_have_no_single_partition_step(spark, small):
+    parsed = weblog.parse_access_lines(spark.read.parquet(f"{small}/access_lines.parquet"))
+    p = spark.read.parquet(f"{small}/posts.parquet")
+    for df in [weblog.url_window_counts_of(parsed), weblog.top_per_window(parsed, "url"),
+               weblog.status_hour_counts(parsed), posts.trending_of(p), posts.approx_trending_of(p),
+               friends.name_age_sums(friends.parse_friends(spark.read.parquet(f"{small}/friend_lines.parquet")),
+                                     ["Orlin"], [55])]:
+        plan = _plan(df)
+        assert "SinglePartition" not in plan
+        assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
