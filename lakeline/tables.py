@@ -29,11 +29,16 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target) if df.rdd.getNumPartitions() < target else df
 
 
+# Files per micro-batch: a backfill over a large table runs as a series of
+# bounded batches (each still spread over the whole cluster) instead of one.
+DEFAULT_FILES_PER_TRIGGER = 1000
+
+
 def stream_table(
     spark: SparkSession,
     tables_dir: str,
     name: str,
-    max_files_per_trigger: int | None = None,
+    max_files_per_trigger: int | None = DEFAULT_FILES_PER_TRIGGER,
 ) -> DataFrame:
     """Read one input table as a stream of its Parquet files.
 
