@@ -186,7 +186,7 @@ def staff_city_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     city_window_avg_stream(stream_table(spark, tables_dir, "staff_lines"), f"{run}/result", f"{run}/checkpoint")
     results = spark.read.parquet(f"{run}/result")
     last = results.agg(F.max("batch_id")).first()[0]
-    return results.where(F.col("batch_id") == last).drop("batch_id")
+    return results.where(F.col("batch_id") == last).drop("batch_id").orderBy("city", "window_start")
 
 
 def staff_city_window_avg_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:

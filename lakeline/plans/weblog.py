@@ -75,9 +75,16 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
 
 # -- jobs ------------------------------------------------------------------
 def land_access_table(lines_stream: DataFrame, output: str, checkpoint: str,
-                      every: str | None = AVAILABLE_NOW, wait: bool = True):
-    """Stream the raw feed into a typed Parquet table (append, commit log)."""
-    return stream_to_parquet(parse_access_lines(lines_stream), output, checkpoint, every, wait=wait)
+                      every: str | None = AVAILABLE_NOW, wait: bool = True, by_day: bool = False):
+    """Stream the raw feed into a typed Parquet table (append, commit log).
+    With ``by_day`` the table gets a ``day`` column (UTC arrival date) and
+    is partitioned by it, so later queries on a date range read only those
+    folders."""
+    parsed = parse_access_lines(lines_stream)
+    if by_day:
+        parsed = parsed.withColumn("day", F.to_date("received_at"))
+    return stream_to_parquet(parsed, output, checkpoint, every, partition_by=["day"] if by_day else None,
+                             wait=wait)
 
 
 def land_client_ips(lines_stream: DataFrame, output: str, checkpoint: str,

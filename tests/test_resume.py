@@ -44,3 +44,18 @@ def test_job_resumes_without_loss_or_repeat(spark, data_dir, tmp_dir, table):
     got = Counter(tuple(r) for r in spark.read.parquet(out).collect())
     want = Counter(tuple(r) for r in batch_form(df).collect())
     assert got == want
+
+
+def test_access_table_partitioned_by_day_prunes(spark, data_dir, tmp_dir):
+    import contextlib
+    import io
+    out, ckpt = os.path.join(tmp_dir, "out"), os.path.join(tmp_dir, "ckpt")
+    weblog.land_access_table(stream_table(spark, os.path.join(data_dir, "sf0.001"), "access_lines"), out, ckpt,
+                             by_day=True)
+    table = spark.read.parquet(out)
+    assert table.count() == spark.read.parquet(os.path.join(data_dir, "sf0.001", "access_lines.parquet")).count()
+    one_day = table.where(F.col("day") == F.lit("2026-03-02").cast("date"))
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        one_day.explain()
+    assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
