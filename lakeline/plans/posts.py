@@ -86,7 +86,7 @@ def hashtag_totals_of(posts: DataFrame) -> DataFrame:
 # The per-micro-batch query of the keyword job: captured texts per 30-second
 # arrival batch.  Bound parameters keep values out of the SQL text.
 BATCH_TEXT_COUNTS_SQL = """
-SELECT window(received_at, '30 seconds').start AS batch_start,
+SELECT window(received_at, '{batch_s} seconds').start AS batch_start,
        regexp_extract(raw, :pattern, 1)        AS text,
        count(*)                                AS cnt
 FROM {view}
@@ -107,13 +107,8 @@ def keyword_text_counts_stream(posts_stream: DataFrame, terms: Iterable[str], pa
     texts per 30-second arrival window and the partial counts are written
     per batch id (replaced on retry)."""
     tracked = track_keywords(posts_stream, terms).select("received_at", "raw")
-    write = idempotent_writer(partials)
-
-    def sink(result: DataFrame, batch_id: int) -> None:
-        write(result, batch_id)
-
-    writer = per_batch_sql(tracked, view, BATCH_TEXT_COUNTS_SQL.format(view=view), sink,
-                           args={"pattern": RAW_TEXT_PATTERN})
+    sql = BATCH_TEXT_COUNTS_SQL.format(view=view, batch_s=BATCH_S)
+    writer = per_batch_sql(tracked, view, sql, idempotent_writer(partials), args={"pattern": RAW_TEXT_PATTERN})
     return run_stream(writer, checkpoint, every)
 
 
