@@ -115,3 +115,15 @@ def test_landed_lines_keep_file_names(spark, tmp_dir):
     _write(os.path.join(landing, "a.txt"), "x\n\ny\n")
     got = [(os.path.basename(r.file_name), r.line) for r in read_landed_lines(spark, landing).collect()]
     assert sorted(got) == [("a.txt", ""), ("a.txt", "x"), ("a.txt", "y")]
+
+
+def test_archive_round_trip_keeps_carriage_returns(spark, tmp_dir):
+    from lakeline.plans.messages import read_archive
+    from lakeline.sinks.files import EXACT_TEXT_OPTIONS
+    from lakeline.streaming.runner import idempotent_writer
+    # Made-up archived lines with line breaks, quotes and a replacement character.
+    values = ["REALLY a\rb", "REALLY c\r\nd", 'REALLY "q" \\ e', "REALLY x,y", "REALLY é�"]
+    out = os.path.join(tmp_dir, "archive")
+    idempotent_writer(out, "csv", header="true", **EXACT_TEXT_OPTIONS)(
+        spark.createDataFrame([(v,) for v in values], "word string"), 0)
+    assert sorted(r.word for r in read_archive(spark, out).collect()) == sorted(values)
