@@ -82,7 +82,8 @@ def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
     return runs.select(key, F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"), "cnt")
 
 
-def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 20) -> DataFrame:
+def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 20,
+                    drop_at_or_below: DataFrame | None = None) -> DataFrame:
     """Rows ``(end_pane, rank, key, cnt)``: the ``k`` keys with the highest
     count at every window end, ties broken by key ascending.
 
@@ -96,13 +97,20 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
     ``k`` and is dropped before the rest are expanded to one row per window
     end and ranked.  A bucket holds at most ``bucket_panes`` window ends of
     every key, however much data there is.
+
+    ``drop_at_or_below`` (rows ``bucket, _limit``) additionally drops pieces
+    whose count is at most the bucket's limit; the approximate ranking uses it.
     """
     b = int(bucket_panes)
     bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
     pieces = runs.select(key, "cnt", "lo", "hi", bucket.alias("bucket")).select(
         key, "cnt", "bucket",
         F.greatest(F.col("lo"), F.col("bucket") * b).alias("lo"),
-        F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi")).repartition("bucket")
+        F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi"))
+    if drop_at_or_below is not None:
+        pieces = pieces.join(drop_at_or_below, "bucket", "left") \
+            .where(F.col("_limit").isNull() | (F.col("cnt") > F.col("_limit"))).drop("_limit")
+    pieces = pieces.repartition("bucket")
     # Per bucket, the k-th highest floor among keys that span the bucket.
     spans = (pieces.groupBy("bucket", key)
              .agg(F.sum(F.col("hi") - F.col("lo")).alias("_len"), F.min("cnt").alias("_floor"))
@@ -131,6 +139,41 @@ def sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int =
                       key, F.col("cnt").cast("bigint").alias("cnt"))
 
 
+def approx_sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int = 1, k: int = 10,
+                         epsilon: float = 0.01, chunk_s: int = 3600, bucket_s: int = 20) -> DataFrame:
+    """Top ``k`` keys per sliding window, leaving out keys too light to
+    matter: ``(window_end, rank, key, cnt)``.
+
+    Window totals ``N(e)`` come from the same runs with every key merged
+    into one.  Within a bucket of window ends, a key's piece whose count is
+    at most ``epsilon`` times the bucket's smallest total is dropped before
+    ranking.  Reported counts are exact; a key left out has at most
+    ``epsilon * N(e)`` at that end.  So each reported count lies in
+    ``[c - epsilon * N, c]``, every key above the exact ``k``-th count plus
+    ``epsilon * N`` appears, and none below the ``k``-th count minus
+    ``epsilon * N`` does.  Light keys, the bulk of the pieces, never reach the
+    ranking sort.
+    """
+    if size_s % slide_s:
+        raise ValueError("window size must be a multiple of the slide")
+    kp, cp, b = size_s // slide_s, max(chunk_s // slide_s, 1), max(bucket_s // slide_s, 1)
+    runs = pane_runs(panes, key, kp, cp)
+    counted = panes.groupBy("pane").agg(F.sum(F.when(F.col(key).isNotNull(), F.col("n"))).alias("n")) \
+        .select(F.lit("all").alias("_all"), "pane", "n")
+    totals = pane_runs(counted, "_all", kp, cp)
+    bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
+    pieces = totals.select("cnt", "lo", "hi", bucket.alias("bucket")).select(
+        "cnt", "bucket", (F.least(F.col("hi"), (F.col("bucket") + 1) * b)
+                          - F.greatest(F.col("lo"), F.col("bucket") * b)).alias("_len"))
+    # A bucket's smallest total; ends with no rows at all make it zero.
+    limits = pieces.groupBy("bucket").agg(F.min("cnt").alias("_min"), F.sum("_len").alias("_len")) \
+        .select("bucket", F.when(F.col("_len") == b, F.col("_min") * F.lit(epsilon)).otherwise(F.lit(0.0))
+                .alias("_limit"))
+    top = top_k_from_runs(runs, key, k, b, drop_at_or_below=limits)
+    return top.select(F.timestamp_seconds(F.col("end_pane") * slide_s).alias("window_end"), "rank",
+                      key, F.col("cnt").cast("bigint").alias("cnt"))
+
+
 def sliding_counts(df: DataFrame, key: str, ts: str, size_s: int = 300, slide_s: int = 1,
                    chunk_s: int = 3600) -> DataFrame:
     """Rows ``(window_end, key, cnt)``: rows per key in every window

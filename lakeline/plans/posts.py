@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.text import RAW_TEXT_PATTERN, has_any_token, hashtags, raw_post_text
 from lakeline.operators.ranking import global_row_number, rank_within_large
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k, \
-    top_k_per_window
+from lakeline.operators.windows import approx_sliding_top_k, pane_counts, sliding_from_panes, \
+    sliding_top_k, top_k_per_window
 from lakeline.session import run_folder
 from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, per_batch_sql, run_stream, \
     stream_to_parquet
@@ -53,10 +53,11 @@ def trending_of(posts: DataFrame, k: int = TOP_K) -> DataFrame:
 
 
 def approx_trending_of(posts: DataFrame, k: int = TOP_K, epsilon: float = APPROX_EPSILON) -> DataFrame:
-    """Top ``k`` hashtags per window from heavy-hitter panes; each count is
-    within ``epsilon`` times the window's total uses below the exact one."""
-    panes = heavy_panes(pane_counts(hashtag_uses(posts), "hashtag", "created_at", SLIDE_S), epsilon, "hashtag")
-    return sliding_top_k(panes, "hashtag", WINDOW_S, SLIDE_S, k)
+    """Top ``k`` hashtags per window leaving out hashtags below ``epsilon``
+    of the window's uses; each count is within ``epsilon`` times the
+    window's total uses below the exact one."""
+    panes = pane_counts(hashtag_uses(posts), "hashtag", "created_at", SLIDE_S)
+    return approx_sliding_top_k(panes, "hashtag", WINDOW_S, SLIDE_S, k, epsilon)
 
 
 def hourly_top_hashtags(posts: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeline.functions.times import epoch_seconds
 from lakeline.functions.weblog import access_log_matches, parse_access_log
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_from_panes, sliding_top_k
+from lakeline.operators.windows import approx_sliding_top_k, pane_counts, sliding_from_panes, sliding_top_k
 from lakeline.session import run_folder
 from lakeline.sinks.files import write_parquet
 from lakeline.streaming.runner import AVAILABLE_NOW, stream_to_parquet
@@ -66,11 +66,11 @@ def top_per_window(parsed: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
 
 def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
                           epsilon: float = APPROX_EPSILON) -> DataFrame:
-    """Top ``k`` per window from heavy-hitter panes: each reported count lies
-    within ``epsilon`` times the window's total below the exact count."""
+    """Top ``k`` per window leaving out keys below ``epsilon`` of the
+    window's total: each reported count lies within ``epsilon`` times the
+    window's total below the exact count."""
     rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
-    panes = heavy_panes(pane_counts(rows, key, "ts", SLIDE_S), epsilon, key)
-    return sliding_top_k(panes, key, WINDOW_S, SLIDE_S, k)
+    return approx_sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k, epsilon)
 
 
 # -- jobs ------------------------------------------------------------------

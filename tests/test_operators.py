@@ -165,3 +165,33 @@ def test_sliding_top_k_sparse_ties_match_brute_force(spark):
         got = sorted((int((r.window_end - EPOCH).total_seconds()), r["rank"], r.k, r.cnt)
                      for r in sliding_top_k(pane_counts(df, "k", "ts"), "k", 40, 1, 4, 3600, bucket_s).collect())
         assert got == want, bucket_s
+
+
+def test_approx_sliding_top_k_meets_its_bounds(spark):
+    from lakeline.operators.windows import approx_sliding_top_k
+    keys = [f"k{i:02d}" for i in range(25)]
+    rows = _events(8, n=900, keys=keys, span=120, hot="k03")
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    exact = _brute_sliding(rows, 30, 1)
+    per_end = defaultdict(dict)
+    for (e, k), c in exact.items():
+        per_end[e][k] = c
+    eps, k = 0.1, 4
+    got = defaultdict(list)
+    for r in approx_sliding_top_k(pane_counts(df, "k", "ts"), "k", 30, 1, k, eps, 3600, 5).collect():
+        got[int((r.window_end - EPOCH).total_seconds())].append((r["rank"], r.k, r.cnt))
+    dropped_somewhere = False
+    for e, counts in per_end.items():
+        n = sum(counts.values())
+        kth = sorted(counts.values(), reverse=True)[:k][-1]
+        shown = sorted(got.get(e, []))
+        assert len(shown) <= k
+        assert [c for _, _, c in shown] == sorted((c for _, _, c in shown), reverse=True)
+        for _, u, c in shown:
+            assert counts[u] - eps * n <= c <= counts[u]
+            assert counts[u] >= kth - eps * n
+        for u, c in counts.items():
+            if c > kth + eps * n:
+                assert u in {s[1] for s in shown}
+        dropped_somewhere |= len(shown) < min(k, len(counts))
+    assert dropped_somewhere
