@@ -54,13 +54,16 @@ def status_hour_counts(parsed: DataFrame) -> DataFrame:
 
 
 def url_window_counts_of(parsed: DataFrame) -> DataFrame:
-    # Unmatched lines have a null time and url, and count nowhere.
+    """Requests per URL in every 300 s window sliding by 1 s (by logged
+    time); unmatched lines have a null time and url and count nowhere."""
     rows = parsed.select("url", "ts")
     return sliding_from_panes(pane_counts(rows, "url", "ts", SLIDE_S), "url", WINDOW_S, SLIDE_S)
 
 
 def top_per_window(parsed: DataFrame, key: str, k: int = TOP_K) -> DataFrame:
-    rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
+    """Top ``k`` values of ``key`` (``url`` or ``ip``) per 300 s / 1 s window;
+    null keys and times count nowhere."""
+    rows = parsed.select(key, "ts")
     return sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k)
 
 
@@ -69,7 +72,7 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
     """Top ``k`` per window leaving out keys below ``epsilon`` of the
     window's total: each reported count lies within ``epsilon`` times the
     window's total below the exact count."""
-    rows = parsed.select(key, "ts")  # null keys and times are dropped per pane
+    rows = parsed.select(key, "ts")
     return approx_sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k, epsilon)
 
 
