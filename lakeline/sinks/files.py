@@ -2,8 +2,10 @@
 
 Text values are written exactly: leading and trailing spaces are kept and
 values holding the separator, quotes or line breaks are quoted.  An empty
-string is written as ``""`` and null as nothing, so in a one-column file a
-null row is a blank line, which CSV readers skip.
+string is written as ``""`` and null as nothing; Spark's reader returns null
+for both, so delimited text does not keep the two apart (the jobs here turn
+empty fields into null before writing).  In a one-column file a null row is
+a blank line, which CSV readers skip.
 """
 
 from __future__ import annotations
