@@ -14,6 +14,9 @@ Layout:
 * ``lakeline.operators`` -- relational, nested, ranking and time-window operators.
 * ``lakeline.streaming`` -- running streams with checkpoints and idempotent batches.
 * ``lakeline.plans``     -- the named end-to-end jobs, one module per feed.
+* ``lakeline.tables``    -- reading the input tables, batch or as streams.
+* ``lakeline.session``   -- settings and the shared work folder.
+* ``lakeline.cli``       -- ``python -m lakeline <job> <tables> <output>``.
 """
 
 __version__ = "0.1.0"
