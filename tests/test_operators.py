@@ -195,3 +195,21 @@ def test_approx_sliding_top_k_meets_its_bounds(spark):
                 assert u in {s[1] for s in shown}
         dropped_somewhere |= len(shown) < min(k, len(counts))
     assert dropped_somewhere
+
+
+def test_partition_sum_on_a_hot_key_aggregates_then_joins(spark):
+    import contextlib
+    import io
+    rnd = random.Random(21)
+    rows = [("hot" if i % 3 == 0 else f"n{rnd.randrange(50)}", rnd.randrange(80)) for i in range(3000)]
+    df = spark.createDataFrame(rows, "name string, age int").repartition(6)
+    out = partition_sum(df, "age", ["name"])
+    totals = defaultdict(int)
+    for n, a in rows:
+        totals[n] += a
+    assert all(r["sum"] == totals[r.name] for r in out.collect())
+    buf = io.StringIO()
+    with contextlib.redirect_stdout(buf):
+        out.explain()
+    plan = buf.getvalue()
+    assert "Window" not in plan and "HashAggregate" in plan and "Join" in plan
