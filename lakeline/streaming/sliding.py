@@ -136,13 +136,17 @@ class SlidingTopK:
         emit, seen = last[0] + 1, last[1]
         self._emit(spark, emit, seen - self.late_p + 1, seen + self.kp)
 
-    def run(self, stream: DataFrame, checkpoint: str, every: str | None = None) -> None:
+    def run(self, stream: DataFrame, checkpoint: str, every: str | None = None, wait: bool = True):
         """Run over a stream whose micro-batches ``prepare`` turns into rows
-        with ``key`` and ``ts``; a bounded run (the default) finishes by
-        ranking the open windows."""
-        run_stream(stream.writeStream.foreachBatch(self.process), checkpoint, every, wait=True)
-        if every is None:
+        with ``key`` and ``ts``.  A bounded run (``every=None``, the default)
+        processes what is available and finishes by ranking the open windows.
+        With a clock such as ``"10 seconds"`` the stream keeps running and
+        windows are ranked as they close; ``wait=False`` returns the running
+        query at once."""
+        query = run_stream(stream.writeStream.foreachBatch(self.process), checkpoint, every, wait=wait)
+        if every is None and wait:
             self.finish(stream.sparkSession)
+        return query
 
     def result(self, spark: SparkSession) -> DataFrame:
         """Current ranking of every window: its latest emission."""

@@ -175,3 +175,24 @@ def test_console_sink_runs(spark, tmp_dir):
     stream = spark.readStream.schema("id bigint, v string").option("recursiveFileLookup", "true").parquet(src)
     q = stream_to_console(stream, checkpoint=os.path.join(tmp_dir, "ckpt"), every="available-now", wait=True)
     assert q.exception() is None and q.lastProgress["numInputRows"] == 1
+
+
+def test_sliding_top_k_on_a_clock_ranks_closed_windows_only(spark, tmp_dir):
+    rnd = random.Random(17)
+    src, state, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "state", "ckpt"))
+    schema = "k string, ts timestamp"
+    rows = [(rnd.choice("abcd"), EPOCH + dt.timedelta(seconds=1_000_000 + rnd.randrange(60))) for _ in range(200)]
+    _land(spark, rows, schema, src, "b0")
+    op = SlidingTopK("k", "ts", state, size_s=10, slide_s=1, k=2, lateness_s=5)
+    query = op.run(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), ckpt,
+                   every="1 second", wait=False)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    got = sorted(tuple(r) for r in op.result(spark).collect())
+    last_closed = EPOCH + dt.timedelta(seconds=max(int((t - EPOCH).total_seconds()) for _, t in rows) - 5)
+    want = sorted(tuple(r) for r in top_k_per_window(sliding_counts(spark.createDataFrame(rows, schema), "k", "ts", 10, 1),
+                                                    "k", 2).select("window_end", "rank", "k", "cnt").collect()
+                  if r.window_end <= last_closed)
+    assert got == want and len(got) > 0
