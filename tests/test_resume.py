@@ -59,3 +59,31 @@ def test_access_table_partitioned_by_day_prunes(spark, data_dir, tmp_dir):
     with contextlib.redirect_stdout(buf):
         one_day.explain()
     assert "PartitionFilters: [isnotnull(day" in buf.getvalue()
+
+
+def test_foreach_batch_jobs_resume_without_loss_or_repeat(spark, data_dir, tmp_dir):
+    odd = os.path.join(data_dir, "odd")
+    # Keyword text counts: partial counts per micro-batch, merged at the end.
+    df, first, second, target = _split_table(spark, odd, "posts", tmp_dir, "post_id")
+    partials, ckpt = os.path.join(tmp_dir, "partials"), os.path.join(tmp_dir, "ckpt1")
+    first.write.parquet(target)
+    posts.keyword_text_counts_stream(stream_table(spark, tmp_dir, "posts"), ["#glowfest"], partials, ckpt)
+    second.write.mode("append").parquet(target)
+    posts.keyword_text_counts_stream(stream_table(spark, tmp_dir, "posts"), ["#glowfest"], partials, ckpt)
+    got = Counter(tuple(r) for r in posts.merge_batch_text_counts(spark.read.parquet(partials)).collect())
+    tracked = posts.track_keywords(df, ["#glowfest"])
+    whole = tracked.groupBy(F.window("received_at", "30 seconds").start.alias("batch_start"),
+                            F.regexp_extract("raw", "text=(.*)source=", 1).alias("text")) \
+        .agg(F.count(F.lit(1)).alias("cnt"))
+    want = Counter(tuple(r) for r in posts.merge_batch_text_counts(whole).collect())
+    assert got == want
+    # Line archive: CSV per micro-batch.
+    sub = os.path.join(tmp_dir, "m")
+    df, first, second, target = _split_table(spark, odd, "messages", sub, "offset")
+    out, ckpt = os.path.join(tmp_dir, "archive"), os.path.join(tmp_dir, "ckpt2")
+    first.write.parquet(target)
+    messages.archive_lines_stream(stream_table(spark, sub, "messages"), out, ckpt)
+    second.write.mode("append").parquet(target)
+    messages.archive_lines_stream(stream_table(spark, sub, "messages"), out, ckpt)
+    assert Counter(r.word for r in messages.read_archive(spark, out).collect()) == \
+        Counter(r.word for r in messages.archived_lines(df).collect())
