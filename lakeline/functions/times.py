@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # Accepted forms of a UTC load time: "yyyy-MM-dd HH:mm:ss", or the ISO form
 # "yyyy-MM-ddTHH:mm:ss" with an optional trailing Z.
-_LOAD_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$"
+_LOAD_TIME_SHAPE = r"^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$"
 
 
 def parse_utc_time(text: Column) -> Column:

@@ -219,7 +219,7 @@ parsed AS (
   SELECT file_name, file_time, line_no, line, len(fs) AS nf, fs[2] AS age_text, fs[6] AS load_text,
          nullif(fs[1], '') AS name, TRY_CAST(nullif(fs[2], '') AS FLOAT) AS age,
          nullif(fs[3], '') AS city, nullif(fs[4], '') AS sex, nullif(fs[5], '') AS joiningdate,
-         CASE WHEN regexp_matches(fs[6], '^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}Z?$')
+         CASE WHEN regexp_matches(fs[6], '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$')
               THEN try_strptime(replace(replace(fs[6], 'T', ' '), 'Z', '') || ' +0000', '%Y-%m-%d %H:%M:%S %z') END AS loaddate
   FROM f
 ), ingest AS (SELECT * FROM parsed WHERE length(name) >= 7)

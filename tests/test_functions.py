@@ -122,7 +122,8 @@ def test_csv_fields_with_quotes(spark):
 
 def test_parse_utc_time(spark):
     df = spark.createDataFrame([("2026-03-02 04:36:40",), ("2026-03-02T04:36:40",), ("2026-03-02T04:36:40Z",),
-                                ("2026-02-31 00:00:00",), ("02/03/2026",), (None,)], "t string")
+                                ("2026-02-31 00:00:00",), ("02/03/2026",), ("2026-03-02 04:36:40Z",), (None,)],
+                               "t string")
     got = [r.ts for r in df.select(parse_utc_time(F.col("t")).alias("ts")).collect()]
     expected = dt.datetime(2026, 3, 2, 4, 36, 40)
-    assert got == [expected, expected, expected, None, None, None]
+    assert got == [expected, expected, expected, None, None, None, None]
