@@ -29,6 +29,8 @@ STAFF_SCHEMA = StructType([
     StructField("joiningdate", StringType()),
     StructField("loaddate", TimestampType()),
 ])
+# The same six fields as landed text, before typing.
+RAW_STAFF_SCHEMA = "name string, age string, city string, sex string, joiningdate string, loaddate string"
 SEP = ";"
 MIN_NAME_LENGTH = 7
 WINDOW, SLIDE, LATENESS = "5 minutes", "2 minutes", "10 minutes"
@@ -162,9 +164,11 @@ def ingest_csv_files(spark: SparkSession, landing: str, output: str, checkpoint:
     (malformed fields become null), projected, given ``date_time``, filtered
     by name length and appended to Parquet with a commit log."""
     from lakeline.sources.files import stream_csv
-    staff_rows = stream_csv(spark, landing, STAFF_SCHEMA, SEP, mode="PERMISSIVE",
-                            timestampFormat="yyyy-MM-dd HH:mm:ss", ignoreLeadingWhiteSpace="false",
-                            ignoreTrailingWhiteSpace="false")
+    # Fields are read as declared text, then typed exactly as landed lines are.
+    raw = stream_csv(spark, landing, RAW_STAFF_SCHEMA, SEP, mode="PERMISSIVE", quote="\u0000",
+                     ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
+    staff_rows = raw.select("name", F.col("age").try_cast("float").alias("age"), "city", "sex", "joiningdate",
+                            parse_utc_time(F.col("loaddate")).alias("loaddate"))
     return stream_to_parquet(ingest_rows(staff_rows), output, checkpoint, every, wait=wait)
 
 

@@ -130,11 +130,13 @@ def test_staff_ingest_over_landed_files_resumes(spark, tmp_dir):
         f.write("Marlowe;30;oslo;f;2020-01-05;2024-01-01 12:00:30\nHarrietta;40;oslo;f;2021-03-09;2024-01-01 12:01:30\n")
     staff.ingest_csv_files(spark, landing, out, ckpt)
     with open(os.path.join(landing, "b.csv"), "w") as f:
-        f.write("Tobias Long;n/a;bergen;m;2019-07-01;not a time\nBo;50;oslo;m;2019-07-01;2024-01-01 12:01:40\n")
+        f.write("Tobias Long;n/a;bergen;m;2019-07-01;not a time\nBo;50;oslo;m;2019-07-01;2024-01-01 12:01:40\n"
+                "Quintessa;33;oslo;f;2018-01-01;2024-01-01T12:02:00Z\n")
     staff.ingest_csv_files(spark, landing, out, ckpt)
     got = sorted((r.name, r.age, r.city, r.loaddate) for r in spark.read.parquet(out).collect())
     assert got == [("Harrietta", 40.0, "oslo", dt.datetime(2024, 1, 1, 12, 1, 30)),
                    ("Marlowe", 30.0, "oslo", dt.datetime(2024, 1, 1, 12, 0, 30)),
+                   ("Quintessa", 33.0, "oslo", dt.datetime(2024, 1, 1, 12, 2, 0)),
                    ("Tobias Long", None, "bergen", None)]
 
 
