@@ -9,24 +9,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakeline.session import configure
+
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Batch read of one input table, spread over the cluster's cores when
-    the files give fewer splits than cores (see ``spread``)."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)))
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over ``defaultParallelism`` partitions when the
-    input arrives in fewer (a few large row groups or unsplittable files), so
-    CPU-heavy parsing uses every core.  Inputs that already have enough
-    splits, as any large table does, are left as they are."""
-    target = df.sparkSession.sparkContext.defaultParallelism
-    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
+    """Batch read of one input table, with the session settings that jobs
+    expect (times in UTC, adaptive execution)."""
+    return configure(spark).read.parquet(table_path(tables_dir, name))
 
 
 # Files per micro-batch: a backfill over a large table runs as a series of
@@ -47,17 +40,18 @@ def stream_table(
     the stream's checkpoint records which files were consumed.
     """
     path = table_path(tables_dir, name)
-    batch = spark.read.parquet(path)
-    schema = batch.schema
+    schema = configure(spark).read.parquet(path).schema
     reader = spark.readStream.schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    # A file stream needs a folder; a single-file table is read through its
+    # A file stream needs a folder; a table that is one file is read through its
     # parent folder with a name filter.
-    return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir) \
-        if _is_single_file(batch, name) else reader.parquet(path)
+    if _is_file(spark, path):
+        return reader.option("pathGlobFilter", f"{name}.parquet").parquet(tables_dir)
+    return reader.parquet(path)
 
 
-def _is_single_file(batch: DataFrame, name: str) -> bool:
-    files = batch.inputFiles()
-    return len(files) == 1 and files[0].rstrip("/").endswith(f"/{name}.parquet")
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` itself is a file, in whatever store Spark reads it from."""
+    place = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return place.getFileSystem(spark._jsc.hadoopConfiguration()).getFileStatus(place).isFile()
