@@ -83,11 +83,11 @@ def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
 
 
 def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 20,
-                    drop_at_or_below: DataFrame | None = None) -> DataFrame:
+                    drop_at_or_below: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
     """Rows ``(end_pane, rank, key, cnt)``: the ``k`` keys with the highest
     count at every window end, ties broken by key ascending.
 
-    Runs are cut at bucket edges and shuffled by bucket (a run is a few
+    Runs are cut at bucket edges and shuffled by bucket and key (a run is a few
     numbers, far smaller than the window rows it stands for).  Inside a
     bucket, a key whose pieces cover the whole bucket never drops below its
     smallest count there (its floor).  Take the ``k``-th best such key by
@@ -100,6 +100,7 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
 
     ``drop_at_or_below`` (rows ``bucket, _limit``) additionally drops pieces
     whose count is at most the bucket's limit; the approximate ranking uses it.
+    ``only`` (rows ``bucket``) names the buckets to rank; the default is all.
     """
     b = int(bucket_panes)
     bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
@@ -110,7 +111,11 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
     if drop_at_or_below is not None:
         pieces = pieces.join(drop_at_or_below, "bucket", "left") \
             .where(F.col("_limit").isNull() | (F.col("cnt") > F.col("_limit"))).drop("_limit")
-    pieces = pieces.repartition("bucket")
+    if only is not None:
+        pieces = pieces.join(only, "bucket", "left_semi")
+    # By bucket and key, so that no task gets every key of a bucket; only the
+    # best floors and the pieces that can still rank meet by bucket.
+    pieces = pieces.repartition("bucket", key)
     # Per bucket, the k-th highest floor among keys that span the bucket.
     spans = (pieces.groupBy("bucket", key)
              .agg(F.sum(F.col("hi") - F.col("lo")).alias("_len"), F.min("cnt").alias("_floor"))
@@ -195,22 +200,6 @@ def sliding_from_panes(panes: DataFrame, key: str, size_s: int = 300, slide_s: i
         F.col(key), F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def heavy_panes(panes: DataFrame, epsilon: float, key: str | None = None) -> DataFrame:
-    """Keep a pane's count for a key only when it exceeds ``epsilon`` times
-    the pane's total over all keys.
-
-    Summed over any window, the counts dropped for one key are at most
-    ``epsilon`` times the window's total, so every count built from the kept
-    panes lies in ``[exact - epsilon * N, exact]``.  At most ``1 / epsilon``
-    keys survive per pane, which bounds the data the windows expand.
-    Rows with a null ``key`` (when named) are not part of the totals.
-    """
-    counted = F.col("n") if key is None else F.when(F.col(key).isNotNull(), F.col("n"))
-    total = F.sum(counted).over(Window.partitionBy("pane"))
-    return panes.withColumn("_total", total).where(F.col("n") > F.lit(epsilon) * F.col("_total")) \
-        .drop("_total")
-
-
 def top_k_per_window(counts: DataFrame, key: str, k: int = 10, window_col: str = "window_end",
                      count_col: str = "cnt") -> DataFrame:
     """The ``k`` keys with the highest count in each window, ties broken by

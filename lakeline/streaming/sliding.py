@@ -8,8 +8,8 @@ operator keeps an exact, append-only *pane table* instead:
   ``panes/hour=<h>/emit=<n>`` (replaced if the batch is retried);
 * the high-water mark of event time so far, minus the allowed lateness, is
   the watermark; windows that end at or before it are closed;
-* the batch ranks every newly closed window, and re-ranks closed windows
-  that its own (late) rows touch, into ``rankings/emit=<n>``;
+* the batch ranks every newly closed window, and re-ranks those closed windows
+  that its own (late) rows fall in, into ``rankings/emit=<n>``;
 * ``finish`` ranks the windows still open when a bounded run ends.
 
 The current ranking of a window is its latest emission.  Every row counts,
@@ -26,9 +26,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeline.operators.windows import heavy_panes, pane_counts, pane_runs, top_k_from_runs
+from lakeline.operators.windows import pane_counts, pane_runs, top_k_from_runs
 from lakeline.streaming.runner import run_stream
-from lakeline.tables import spread
+
+
+# Files that one batch writes for an hour of event time, at most.
+HOUR_FILES = 16
 
 
 class SlidingTopK:
@@ -42,13 +45,12 @@ class SlidingTopK:
     """
 
     def __init__(self, key: str, ts: str, state_dir: str, size_s: int = 300, slide_s: int = 1,
-                 k: int | None = 10, lateness_s: int = 0, epsilon: float | None = None,
+                 k: int | None = 10, lateness_s: int = 0,
                  chunk_s: int = 3600, prepare: Callable[[DataFrame], DataFrame] | None = None):
         if size_s % slide_s:
             raise ValueError("window size must be a multiple of the slide")
-        self.key, self.ts, self.k, self.slide_s, self.epsilon = key, ts, k, slide_s, epsilon
-        # Turns a micro-batch of raw rows into rows with ``key`` and ``ts``;
-        # it runs after the batch is spread over the cluster's cores.
+        self.key, self.ts, self.k, self.slide_s = key, ts, k, slide_s
+        # Turns a micro-batch of raw rows into rows with ``key`` and ``ts``.
         self.prepare = prepare or (lambda df: df)
         self.kp = size_s // slide_s
         self.late_p = -(-lateness_s // slide_s)
@@ -71,61 +73,81 @@ class SlidingTopK:
         prev = self._read(spark, f"{self.marks}/emit={emit - 2}")
         return None if prev is None else prev.first()[0]
 
-    def _rank(self, spark: SparkSession, end_lo: int, end_hi: int) -> DataFrame:
-        """Rankings of the windows ending at panes ``end_lo..end_hi``."""
-        first, last = end_lo - self.kp, end_hi - 1
-        hours = ",".join(str(h) for h in range(first // self.hour_p, last // self.hour_p + 1))
+    def _rank(self, spark: SparkSession, ends: DataFrame) -> DataFrame:
+        """Rankings of the windows that end at the panes in ``ends``."""
+        b = max(20 // self.slide_s, 1)
+        bucket = F.floor(F.col("end_pane") / b).alias("bucket")
+        needed = (ends.select(bucket).distinct()
+                  .select(F.explode(F.sequence(F.col("bucket") * b - self.kp, F.col("bucket") * b + b - 1)).alias("pane"))
+                  .distinct())
+        hours = needed.select(F.floor(F.col("pane") / self.hour_p).alias("hour")).distinct().collect()
         try:
             # List only the hour folders the windows need.
-            stored = spark.read.option("basePath", self.panes).parquet(f"{self.panes}/hour={{{hours}}}")
+            stored = spark.read.option("basePath", self.panes).parquet(
+                f"{self.panes}/hour={{{','.join(str(h[0]) for h in hours)}}}")
         except AnalysisException:
             stored = spark.createDataFrame([], f"{self.key} string, pane bigint, n bigint")
-        panes = (stored.where(F.col("pane").between(first, last))
-                 .groupBy(self.key, "pane").agg(F.sum("n").alias("n")))
-        if self.epsilon:
-            panes = heavy_panes(panes, self.epsilon, self.key)
-        runs = pane_runs(panes, self.key, self.kp, self.chunk_p).select(
-            self.key, "cnt", F.greatest("lo", F.lit(end_lo)).alias("lo"),
-            F.least("hi", F.lit(end_hi + 1)).alias("hi")).where(F.col("lo") < F.col("hi"))
+        panes = stored.join(needed, "pane", "left_semi").groupBy(self.key, "pane").agg(F.sum("n").alias("n"))
+        runs = pane_runs(panes, self.key, self.kp, self.chunk_p)
         end = F.timestamp_seconds(F.col("end_pane") * self.slide_s).alias("window_end")
         if self.k is None:
             rows = runs.select(self.key, "cnt", F.explode(F.sequence("lo", F.col("hi") - 1)).alias("end_pane"))
-            return rows.select(end, self.key, F.col("cnt").cast("bigint").alias("cnt"))
-        top = top_k_from_runs(runs, self.key, self.k, max(20 // self.slide_s, 1))
-        return top.select(end, "rank", self.key, F.col("cnt").cast("bigint").alias("cnt"))
+            return rows.join(ends, "end_pane", "left_semi") \
+                .select(end, self.key, F.col("cnt").cast("bigint").alias("cnt"))
+        top = top_k_from_runs(runs, self.key, self.k, b, only=ends.select(bucket).distinct())
+        return top.join(ends, "end_pane", "left_semi") \
+            .select(end, "rank", self.key, F.col("cnt").cast("bigint").alias("cnt"))
 
-    def _emit(self, spark: SparkSession, emit: int, end_lo: int, end_hi: int) -> None:
-        if end_lo <= end_hi:
-            self._rank(spark, end_lo, end_hi).write.mode("overwrite") \
-                .parquet(f"{self.rankings}/emit={emit}")
+    def _emit(self, spark: SparkSession, emit: int, ends: DataFrame) -> None:
+        self._rank(spark, ends).write.mode("overwrite").parquet(f"{self.rankings}/emit={emit}")
 
     # -- the foreachBatch step -------------------------------------------------
     def process(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         emit = 2 * batch_id
-        rows = self.prepare(spread(batch))
+        rows = self.prepare(batch)
         panes = (pane_counts(rows, self.key, self.ts, self.slide_s)
                  .withColumn("hour", F.floor(F.col("pane") / self.hour_p))
                  .withColumn("emit", F.lit(emit))
-                 .repartition("hour")  # one task, one file per hour
+                 # A few files per hour, however many keys the hour has.
+                 .repartition("hour", F.pmod(F.hash(self.key), F.lit(HOUR_FILES)))
                  .persist())
         try:
             # Dynamic overwrite replaces only this batch's folders on a retry.
             panes.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
                 .partitionBy("hour", "emit").parquet(self.panes)
             lo_p, hi_p = panes.agg(F.min("pane"), F.max("pane")).first()
+            late = self._late_ends(panes, before := self._seen_before(spark, emit))
         finally:
             panes.unpersist()
-        before = self._seen_before(spark, emit)
         seen = before if lo_p is None else (hi_p if before is None else max(before, hi_p))
         if seen is not None:
             spark.createDataFrame([(seen,)], "seen bigint").write.mode("overwrite") \
                 .parquet(f"{self.marks}/emit={emit}")
         if lo_p is None:
             return
-        wm = seen - self.late_p
-        first_new = lo_p + 1 if before is None else min(before - self.late_p + 1, lo_p + 1)
-        self._emit(spark, emit, first_new, wm)
+        first_new = lo_p + 1 if before is None else before - self.late_p + 1
+        ends = spark.range(first_new, max(first_new, seen - self.late_p + 1)).toDF("end_pane")
+        if late:
+            ends = ends.union(spark.createDataFrame(late, "lo bigint, hi bigint")
+                              .select(F.explode(F.sequence("lo", "hi")))).distinct()
+        self._emit(spark, emit, ends)
+
+    def _late_ends(self, panes: DataFrame, before: int | None) -> list[tuple[int, int]]:
+        """Ranges of already closed window ends whose windows hold late rows of
+        this batch.  They follow from times alone, so their number does not grow
+        with the rows."""
+        if before is None:
+            return []
+        closed = before - self.late_p
+        block = max(1200 // self.slide_s, 1)
+        ends = (panes.where(F.col("pane") < closed).select("pane").distinct()
+                .select(F.explode(F.sequence(F.col("pane") + 1, F.least(F.col("pane") + self.kp, F.lit(closed)))).alias("e"))
+                .distinct())
+        runs = ends.withColumn("island", F.col("e") - F.row_number().over(
+            Window.partitionBy(F.floor(F.col("e") / block)).orderBy("e")))
+        return [tuple(r) for r in runs.groupBy("island", F.floor(F.col("e") / block)).agg(F.min("e"), F.max("e"))
+                .select("min(e)", "max(e)").collect()]
 
     def finish(self, spark: SparkSession) -> None:
         """Rank the windows that are still open (end of a bounded run)."""
@@ -134,7 +156,7 @@ class SlidingTopK:
             return
         last = marks.agg(F.max("emit"), F.max("seen")).first()
         emit, seen = last[0] + 1, last[1]
-        self._emit(spark, emit, seen - self.late_p + 1, seen + self.kp)
+        self._emit(spark, emit, spark.range(seen - self.late_p + 1, seen + self.kp + 1).toDF("end_pane"))
 
     def run(self, stream: DataFrame, checkpoint: str, every: str | None = None, wait: bool = True):
         """Run over a stream whose micro-batches ``prepare`` turns into rows

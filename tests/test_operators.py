@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lakeline.operators.nested import flatten
 from lakeline.operators.ranking import global_lead, global_row_number, rank_within_large
 from lakeline.operators.relational import filter_in, partition_sum
-from lakeline.operators.windows import heavy_panes, pane_counts, sliding_counts, sliding_from_panes, \
+from lakeline.operators.windows import pane_counts, sliding_counts, sliding_from_panes, \
     top_k_per_window
 
 EPOCH = dt.datetime(1970, 1, 1)
@@ -59,21 +59,6 @@ def test_top_k_per_window_ties_by_key(spark):
     assert got == [(1, "c", 5), (2, "a", 3), (3, "b", 3), (1, "x", 1)]
 
 
-def test_heavy_panes_error_bound(spark):
-    rows = _events(2, n=2000, keys="abcdefghijklmnop", span=60)
-    df = spark.createDataFrame(rows, "k string, ts timestamp")
-    eps, size = 0.05, 20
-    exact = _as_counter(sliding_counts(df, "k", "ts", size, 1))
-    approx = _as_counter(sliding_from_panes(heavy_panes(pane_counts(df, "k", "ts"), eps), "k", size, 1))
-    totals = defaultdict(int)
-    for (e, _), c in exact.items():
-        totals[e] += c
-    for (e, k), c in exact.items():
-        r = approx.get((e, k), 0)
-        assert c - eps * totals[e] <= r <= c
-    assert set(approx) <= set(exact)
-
-
 def test_global_row_number_and_lead(spark):
     rnd = random.Random(3)
     rows = [(rnd.choice([None, 1, 2, 3, 4]), rnd.choice([None] + list(range(30))), rnd.choice("xy")) for _ in range(300)]

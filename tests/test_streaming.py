@@ -151,25 +151,6 @@ def test_text_archive_over_landed_files(spark, tmp_dir):
     assert sorted(r.word for r in read_archive(spark, out).collect()) == ['REALLY good', 'REALLY, "quoted", x ']
 
 
-def test_sliding_top_k_stream_with_per_second_pruning_meets_bounds(spark, tmp_dir):
-    rnd = random.Random(13)
-    src, state, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "state", "ckpt"))
-    schema = "k string, ts timestamp"
-    rows = [(rnd.choice("aaaabbbcdefghij"), EPOCH + dt.timedelta(seconds=1_000_000 + rnd.randrange(20)))
-            for _ in range(400)]
-    _land(spark, rows, schema, src, "b0")
-    eps = 0.1
-    op = SlidingTopK("k", "ts", state, size_s=10, slide_s=1, k=3, epsilon=eps)
-    op.run(spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src), ckpt)
-    exact = {}
-    for r in sliding_counts(spark.createDataFrame(rows, schema), "k", "ts", 10, 1).collect():
-        exact.setdefault(r.window_end, {})[r.k] = r.cnt
-    for r in op.result(spark).collect():
-        counts = exact[r.window_end]
-        n = sum(counts.values())
-        assert counts[r.k] - eps * n <= r.cnt <= counts[r.k]
-
-
 def test_console_sink_runs(spark, tmp_dir):
     from lakeline.streaming.runner import stream_to_console
     src = os.path.join(tmp_dir, "src")
