@@ -9,10 +9,10 @@ links connect.
   of them in all but about one of ten million cases.
 * Documents with equal sets are first folded into one representative.
 * Within a band key, documents are compared with one pivot only.  Documents that
-  this leaves outside the pivot's component are then compared with every member
-  of other components there, unless the triangle inequality of the Jaccard
-  distance already excludes a link.  So a key shared by a third of all documents
-  costs one comparison a document, and still no link is lost.
+  this leaves outside the pivot's component are then compared with the members of
+  other components there, unless the shingles that only one document has already
+  exclude a link.  So a key shared by a third of all documents costs one
+  comparison a document, and still no link is lost.
 * A comparison first looks at the two signatures, then at the full sets.
 """
 
@@ -125,17 +125,14 @@ def _similarity(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             ["a", "b", "both", "either"])
 
 
-def _compared(pairs: DataFrame, single: DataFrame, texts: DataFrame, size: int, percent: int) -> DataFrame:
-    """Set similarity of the pairs (a, b) that their signatures don't rule out."""
+def _compared(pairs: DataFrame, single: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) whose sets have the wanted similarity."""
     side = single.select("id", "signature")
     near = (pairs.join(side.toDF("a", "sa"), "a").join(side.toDF("b", "sb"), "b").select("a", "b", "sa", "sb")
             .mapInArrow(_alike(percent / 100), "a long, b long"))
-    near = stored(near, "near_pairs")
-    wanted = near.select(F.col("a").alias("id")).union(near.select("b")).distinct()
-    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(size), "id long, shingles binary"),
-                  "near_sets").dropDuplicates(["id"])
-    return stored(near.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b").select("a", "b", "xa", "xb")
-                  .mapInArrow(_similarity, "a long, b long, both long, either long"), "near_checked")
+    return (near.join(sets.toDF("a", "xa"), "a").join(sets.toDF("b", "xb"), "b").select("a", "b", "xa", "xb")
+            .mapInArrow(_similarity, "a long, b long, both long, either long")
+            .where(f"100 * both >= {percent} * either").select("a", "b"))
 
 
 def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
@@ -165,14 +162,13 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last")
     members = stored(keys.join(pivots.select("key", "pivot"), "key"), "near_members")
 
-    starred = _compared(members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct(),
-                        single, texts, shingle_words, percent)
-    linked = F.expr(f"100 * both >= {percent} * either")
-    links = starred.where(linked).select(F.col("b").alias("src"), F.col("a").alias("dst"))
-    found = stored(connected_components(links), "near_found")
+    wanted = members.select("id").distinct()
+    sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, shingles binary")
+                  .dropDuplicates(["id"]), "near_sets")
 
-    rest = _rest(members, found, starred, percent)
-    more = _compared(rest, single, texts, shingle_words, percent).where(linked).select("a", "b").toDF("src", "dst")
+    starred = members.where("id <> pivot").select(F.col("pivot").alias("a"), F.col("id").alias("b")).distinct()
+    found = stored(connected_components(_compared(starred, single, sets, percent).toDF("src", "dst")), "near_found")
+    more = _compared(_rest(members, found, sets, percent), single, sets, percent).toDF("src", "dst")
 
     known = found.where("node <> component").toDF("src", "dst")
     groups = connected_components(known.union(more).union(copies))
@@ -181,29 +177,44 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     F.coalesce(F.coalesce("component", "id") == F.col("id"), F.lit(True)).alias("kept")))
 
 
-def _rest(members: DataFrame, found: DataFrame, starred: DataFrame, percent: int) -> DataFrame:
+def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for key, own in zip(batch.column(0), batch.column(1)):
+            own = np.frombuffer(own.as_buffer(), np.int64)
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(own), key.as_py())), pa.array(own)], ["id", "shingle"])
+
+
+def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """Pairs that share a band key, lie in different components so far, and may
-    still be linked, where at least one stands outside its pivot's component."""
+    still be linked, where at least one stands outside its pivot's component.
+
+    Let a document have n shingles, u of them in no other document here.  Two
+    documents share at most m = min(n1 - u1, n2 - u2) shingles, so that their
+    similarity is at most m / (n1 + n2 - m).
+    """
     component = found.toDF("id", "component")
     placed = (members.join(component, "id", "left")
               .join(component.toDF("pivot", "centre"), "pivot", "left")
-              .select("key", "id", "pivot", F.coalesce("component", "id").alias("component"),
-                      F.coalesce("centre", "pivot").alias("centre")))
-    distance = starred.select(F.col("a").alias("pivot"), F.col("b").alias("id"), (1 - F.col("both") / F.col("either")).alias("d"))
-    outside = placed.where("component <> centre and id <> pivot")
-    open_keys = outside.select("key").distinct()
-    # Without a distance the signatures ruled the pair out; it is then further
-    # from the pivot than the threshold by the signature margin's half at least.
-    far = 1 - percent / 100 + SIGNATURE_MARGIN / 2
-    near = (placed.where("id <> pivot").join(open_keys, "key", "left_semi").join(distance, ["pivot", "id"], "left")
-            .select("key", "id", "component", "centre", "d"))
-    x, y = near.where("component <> centre").alias("x"), near.alias("y")
-    reach = 1 - percent / 100 + 1e-9
-    return (x.join(y, F.expr("x.key = y.key and x.component <> y.component and (y.component = y.centre or x.id < y.id)"))
-            .where(F.expr(f"case when x.d is not null and y.d is not null then abs(x.d - y.d) <= {reach} "
-                          f"when x.d is null and y.d is not null then {far} - y.d <= {reach} "
-                          f"when y.d is null and x.d is not null then {far} - x.d <= {reach} else true end"))
-            .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+              .select("key", "id", F.coalesce("component", "id").alias("component"),
+                      (F.coalesce("component", "id") != F.coalesce("centre", "pivot")).alias("outside")))
+    open_keys = placed.where("outside").select("key").distinct()
+    placed = stored(placed.join(open_keys, "key", "left_semi"), "near_open")
+
+    shown = sets.join(placed.select("id").distinct(), "id", "left_semi")
+    alone = (shown.mapInArrow(_exploded, "id long, shingle long")
+             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
+             .where("n = 1").groupBy("id").agg(F.count("*").alias("alone")))
+    sizes = (shown.select("id", (F.length("shingles") / 8).cast("long").alias("n")).join(alone, "id", "left")
+             .select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
+    sized = placed.join(sizes, "id")
+    smallest = sized.groupBy("key").agg(F.min("n").alias("least"))
+    able = F.expr(f"100 * common >= {percent} * (greatest(least, common) + n - common)")
+    sized = stored(sized.join(smallest, "key").where(able).drop("least"), "near_able")
+
+    return (sized.where("outside").alias("x").join(sized.alias("y"), F.expr(
+        "x.key = y.key and x.component <> y.component and (not y.outside or x.id < y.id) and "
+        f"(100 + {percent}) * least(x.common, y.common) >= {percent} * (x.n + y.n)"))
+        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
