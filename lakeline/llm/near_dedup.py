@@ -10,8 +10,8 @@ links connect.
 * Documents with equal sets are first folded into one representative.
 * Within a band key, documents are compared with one pivot only.  Documents that
   this leaves outside the pivot's component are then compared with the members of
-  other components there, unless the shingles that only one document has already
-  exclude a link.  So a key shared by a third of all documents costs one
+  other components there, unless the counts of their rare and common shingles
+  already exclude a link.  So a key shared by a third of all documents costs one
   comparison a document, and still no link is lost.
 * A comparison first looks at the two signatures, then at the full sets.
 """
@@ -41,6 +41,9 @@ _FACTORS[0] |= 1
 # agrees on fewer than this share below it with a chance under one in 10^9.
 SIGNATURE_MARGIN = 0.2
 
+# Documents that have a shingle which still counts as rare.
+RARE = 50
+
 
 def minima(shingle_set: np.ndarray) -> np.ndarray:
     """Smallest value of each universal hash over a non-empty set."""
@@ -185,12 +188,14 @@ def _exploded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Pairs that share a band key, lie in different components so far, and may
-    still be linked, where at least one stands outside its pivot's component.
-
-    Let a document have n shingles, u of them in no other document here.  Two
-    documents share at most m = min(n1 - u1, n2 - u2) shingles, so that their
-    similarity is at most m / (n1 + n2 - m).
+    """Pairs in different components so far that may still be linked, where at
+    least one stands outside the component of a pivot it shares a band key with.
+
+    Call a shingle rare if RARE documents here have it at most, and let a document
+    have n shingles, c of them common.  Two documents share at most min(c1, c2)
+    common ones and the r rare ones that they are found to share, so that m of
+    these together allow a similarity of m / (n1 + n2 - m) at most.  Pairs that
+    share a rare shingle are listed by it; pairs without one need r = 0.
     """
     component = found.toDF("id", "component")
     placed = (members.join(component, "id", "left")
@@ -199,22 +204,37 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
                       (F.coalesce("component", "id") != F.coalesce("centre", "pivot")).alias("outside")))
     open_keys = placed.where("outside").select("key").distinct()
     placed = stored(placed.join(open_keys, "key", "left_semi"), "near_open")
-
-    shown = sets.join(placed.select("id").distinct(), "id", "left_semi")
-    alone = (shown.mapInArrow(_exploded, "id long, shingle long")
-             .groupBy("shingle").agg(F.count("*").alias("n"), F.min("id").alias("id"))
-             .where("n = 1").groupBy("id").agg(F.count("*").alias("alone")))
-    sizes = (shown.select("id", (F.length("shingles") / 8).cast("long").alias("n")).join(alone, "id", "left")
-             .select("id", "n", (F.col("n") - F.coalesce("alone", F.lit(0))).alias("common")))
-    sized = placed.join(sizes, "id")
+    docs = placed.groupBy("id").agg(F.first("component").alias("component"), F.max("outside").alias("outside"))
+
+    shown = sets.join(docs, "id")
+    own = stored(shown.select("id", "shingles").mapInArrow(_exploded, "id long, shingle long"), "near_shingles")
+    rare = own.groupBy("shingle").agg(F.count("*").alias("having")).where(f"having <= {RARE}")
+    rare = stored(own.join(rare, "shingle"), "near_rare")
+    sizes = stored(shown.select("id", "component", "outside", (F.length("shingles") / 8).cast("long").alias("n"))
+                   .join(rare.groupBy("id").agg(F.count("*").alias("rare")), "id", "left")
+                   .select("id", "component", "outside", "n", (F.col("n") - F.coalesce("rare", F.lit(0))).alias("common")),
+                   "near_sizes")
+
+    def possible(shared: str) -> str:
+        return f"(100 + {percent}) * (least(x.common, y.common) + {shared}) >= {percent} * (x.n + y.n)"
+    once = "(not y.outside or x.id < y.id)"
+    pair = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+
+    told = rare.where("having > 1").join(sizes, "id")
+    by_rare = (told.where("outside").alias("x")
+               .join(told.alias("y"), F.expr(f"x.shingle = y.shingle and x.component <> y.component and {once}"))
+               .groupBy(*pair).agg(F.count("*").alias("r"), F.first(F.expr("x.n + y.n")).alias("n"),
+                                   F.first(F.expr("least(x.common, y.common)")).alias("common"))
+               .where(f"(100 + {percent}) * (common + r) >= {percent} * n").select("a", "b"))
+
+    sized = placed.select("key", "id").join(sizes, "id")
     smallest = sized.groupBy("key").agg(F.min("n").alias("least"))
     able = F.expr(f"100 * common >= {percent} * (greatest(least, common) + n - common)")
     sized = stored(sized.join(smallest, "key").where(able).drop("least"), "near_able")
-
-    return (sized.where("outside").alias("x").join(sized.alias("y"), F.expr(
-        "x.key = y.key and x.component <> y.component and (not y.outside or x.id < y.id) and "
-        f"(100 + {percent}) * least(x.common, y.common) >= {percent} * (x.n + y.n)"))
-        .select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct())
+    by_key = (sized.where("outside").alias("x")
+              .join(sized.alias("y"), F.expr(f"x.key = y.key and x.component <> y.component and {once} and {possible('0')}"))
+              .select(*pair))
+    return by_rare.union(by_key).distinct()
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
