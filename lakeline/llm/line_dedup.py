@@ -161,10 +161,12 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS,
     A run has ``min_words`` words or more; its first occurrence, by id and line,
     stays.  Returns the columns of ``docs`` with the shortened text, and
     ``n_removed_lines``.  Lines are equal if their words are; white space does
-    not count, and lines without a word neither repeat nor interrupt a run.  Null
+    not count, and lines without a word neither repeat nor interrupt a run.  A
+    column of the new one's name is replaced.  Null
     and empty texts stay as they are, as do rows without an id.  Rows that share
     an id count as one document and lose the same lines.  An empty table gives no rows.
     """
+    docs = docs.drop("n_removed_lines")
     texts = docs.select(F.col(id_col).cast("long").alias("doc"), F.col(text_col).alias("text")).where("doc is not null")
     gone = repeated_lines(texts, min_words).toDF("__doc", "__lines")
     joined = docs.join(gone, docs[id_col].cast("long") == gone["__doc"], "left")

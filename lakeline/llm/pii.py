@@ -261,9 +261,11 @@ def document_personal_data(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Personal data in all documents, counted by kind of plain pattern."""
     docs = spark.read.parquet(table_path(tables_dir, "documents"))
     found = personal_data(docs, trained_tagger(context_words(docs)))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in KINDS]
+
+    def number(kind: str):
+        return F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     def listed(column: str):
         return F.array_join(F.transform(column, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
-    return found.select(F.col("id").alias("doc_id"), *counts, F.sha2(listed("base"), 256).alias("base_sha256"),
+    return found.select(F.col("id").alias("doc_id"), *map(number, KINDS), F.sha2(listed("base"), 256).alias("base_sha256"),
                         listed("spans").alias("spans"))

@@ -116,7 +116,11 @@ def quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str | No
     failed = (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEATED_PERCENT * F.col("n_words"))
     comparable = (F.col("n_words") >= MIN_WORDS_COMPARED) & F.coalesce(F.col("_lang").isin(list(COMMON_WORDS)), F.lit(True))
     odd = (F.col("character_distance") > MAX_CHARACTER_DISTANCE) | (comparable & (F.col("word_distance") > MAX_WORD_DISTANCE))
-    return df.withColumn("base_failed", failed).withColumn("kept", ~failed & ~odd).select(*names, *MEASURES)
+    df = df.withColumn("base_failed", failed).withColumn("kept", ~failed & ~odd)
+    # A condition on a measure must not be moved below the steps above, where it
+    # would compute them again for every word.  It stays above a row number.
+    measures = F.when(F.monotonically_increasing_id() >= 0, F.struct(*MEASURES)).alias("_measures")
+    return df.select(*names, measures).select(*names, "_measures.*")
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance",
