@@ -47,23 +47,25 @@ END_OF_TEXT = "<|endoftext|>"
 
 
 @lru_cache(maxsize=1)
-def _encoders(folder: str):
-    """The fast encoder, and the vocabulary's own one for texts that spell out
-    its special token."""
+def _fast_encoder(folder: str):
     import tiktoken
-    from tokenizers import Tokenizer
     with open(os.path.join(folder, "byte_bpe_50k.tiktoken"), "rb") as ranks:
         merges = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, ranks)}
-    fast = tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
-    return fast, Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
+    return tiktoken.Encoding("byte_bpe_50k", pat_str=SPLIT_PATTERN, mergeable_ranks=merges, special_tokens={})
+
+
+@lru_cache(maxsize=1)
+def _whole_encoder(folder: str):
+    from tokenizers import Tokenizer
+    return Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
 
 
 def token_ids(text: str, folder: str) -> np.ndarray:
-    """Ids of one text, without the end id."""
-    fast, exact = _encoders(folder)
+    """Ids of one text, without the end id.  Only a text that spells out the
+    vocabulary's special token needs the slower encoder, which knows it."""
     if END_OF_TEXT in text:
-        return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
-    return fast.encode_to_numpy(text, disallowed_special=()).astype(np.uint32)
+        return np.array(_whole_encoder(folder).encode(text, add_special_tokens=False).ids, np.uint32)
+    return _fast_encoder(folder).encode_to_numpy(text, disallowed_special=()).astype(np.uint32)
 
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"

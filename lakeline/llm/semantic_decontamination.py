@@ -2,9 +2,9 @@
 
 Documents are cut into overlapping passages, seen as TF-IDF vectors over the
 benchmark's words.  A randomised decomposition of these vectors and the benchmark's
-gives a latent space: every partition multiplies its passages with a random matrix,
-the products are added up, and their factors are found on the driver, whose work
-depends on the number of features alone.  Passages close to an item there are
+gives a latent space: Spark adds up which features meet in passages, multiplies the
+sums with a random matrix, and the driver finds the product's factors, for which its
+work depends on the number of features alone.  Passages close to an item there are
 candidates.  They are confirmed by the longest common subsequence of words; where it
 leaves room for doubt, as in a paraphrase, the item's answer must be there as well.
 
@@ -108,8 +108,8 @@ def _steps(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
     lengths = np.diff(places.offsets.to_numpy())
     row = np.repeat(np.arange(len(batch)), lengths)
     place, word = places.flatten().to_numpy(), words.flatten().to_numpy()
-    last = np.zeros(len(batch), np.int64)
-    np.maximum.at(last, row, place // STEP)
+    ends = np.cumsum(lengths)
+    last = np.where(lengths > 0, place[np.maximum(ends - 1, 0)] // STEP if len(place) else 0, 0)
     base = np.concatenate([[0], np.cumsum(last + 2)])
     return row, place, word, base[row] + place // STEP
 
@@ -158,28 +158,50 @@ def _telling(batch: pa.RecordBatch, items: Items, weights: np.ndarray) -> Iterat
         first = last
 
 
+def _meetings(shared):
+    """Pairs of features, as one number, and the passages in which they meet."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        items, weights = shared.value
+        for batch in batches:
+            _, _, word, step = _steps(batch)
+            feature = items.features[word]
+            heavy = weights[feature] > 0
+            feature, step = feature[heavy], step[heavy]
+            # Words of one step share two passages, those of neighbouring steps one.
+            pairs, times = [feature * FEATURES + feature], [np.full(len(feature), 2)]
+            at, ahead = np.arange(len(feature)), 1
+            while len(at := at[at < len(feature) - ahead]):
+                apart = step[at + ahead] - step[at]
+                at, apart = at[apart <= 1], apart[apart <= 1]
+                a, b = feature[at], feature[at + ahead]
+                pairs += [a * FEATURES + b, b * FEATURES + a]
+                times += [2 - apart] * 2
+                ahead += 1
+            found, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(found.astype(np.int64)), pa.array(np.bincount(inverse, np.concatenate(times), len(found)))], ["pair", "n"])
+    return run
+
+
 def _products(shared):
-    """The passages' part of A'(A R) for a random matrix R, by feature."""
+    """For each feature, its meetings with others times their random rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, mixed = shared.value
-        total = np.zeros(mixed.shape, np.float32)
+        weights, mixed = shared.value
         for batch in batches:
-            for _, _, feature, step in _telling(batch, items, weights):
-                weight = weights[feature][:, None]
-                found, sums = _sums(mixed[feature] * weight, step)
-                number, whole = _passages(found, sums)
-                both = whole[np.searchsorted(number, step)] + whole[np.searchsorted(number, step - 1)]
-                order = np.argsort(feature, kind="stable")
-                own, parts = _sums((both * weight)[order], feature[order])
-                total[own] += parts
-        for own in np.flatnonzero(total.any(axis=1)):
-            yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([total[own].tobytes()], pa.binary())],
-                                             ["feature", "sums"])
+            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+            order = np.argsort(pair)
+            a, b = np.divmod(pair[order], FEATURES)
+            for first in range(0, len(a), CHUNK):
+                own, other = a[first:first + CHUNK], b[first:first + CHUNK]
+                scale = n[order[first:first + CHUNK]] * weights[own] * weights[other]
+                found, sums = _sums(mixed[other] * scale[:, None], own)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([x.tobytes() for x in sums], pa.binary())],
+                                                 ["feature", "sums"])
     return run
 
 
 def _added(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(v.as_buffer(), np.float32).astype(np.float64) for batch in rows for v in batch.column(1))
+    total = sum(np.frombuffer(v.as_buffer(), np.float64) for batch in rows for v in batch.column(1))
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
                                      ["feature", "sums"])
 
@@ -188,9 +210,10 @@ def latent_space(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     """Orthonormal basis (features, rank) of the passages' and items' main
     directions, from one pass over the passages."""
     context = words.sparkSession.sparkContext
-    mixed = np.random.default_rng(13).normal(size=(FEATURES, RANK)).astype(np.float32)
-    shared = context.broadcast((items, weights, mixed))
-    rows = (words.mapInArrow(_products(shared), "feature int, sums binary")
+    mixed = np.random.default_rng(13).normal(size=(FEATURES, RANK))
+    meetings = (words.mapInArrow(_meetings(context.broadcast((items, weights))), "pair long, n double")
+                .groupBy("pair").agg(F.sum("n").alias("n")))
+    rows = (meetings.mapInArrow(_products(context.broadcast((weights, mixed))), "feature int, sums binary")
             .groupBy("feature").applyInArrow(_added, "feature int, sums binary").collect())
     product = np.zeros((FEATURES, RANK))
     for feature, sums in rows:
@@ -201,7 +224,7 @@ def latent_space(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
     product += of_items * max(1.0, np.linalg.norm(product) / max(np.linalg.norm(of_items), 1e-9))
     shift = 1e-6 * np.linalg.norm(product)
     product += shift * mixed
-    core = mixed.T.astype(np.float64) @ product
+    core = mixed.T @ product
     values, vectors = np.linalg.eigh((core + core.T) / 2)
     good = values > 1e-10 * max(values.max(), 1e-30)
     basis, _, _ = np.linalg.svd(product @ (vectors[:, good] / np.sqrt(values[good])), full_matrices=False)
