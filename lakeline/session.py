@@ -14,12 +14,14 @@ from pyspark.sql import SparkSession
 
 # Settings every job expects.  Times are UTC; AQE re-plans shuffles at run time
 # (coalescing small partitions, splitting skewed join partitions, switching a
-# join to broadcast when the measured side is small).
+# join to broadcast when the measured side is small).  Batches for Python workers
+# are small, since a row can be a long text.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
     "spark.sql.streaming.forceDeleteTempCheckpointLocation": "true",
 }
 
