@@ -296,7 +296,8 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``benchmark`` has item_id, text and perhaps answer.  Returns (id, item_id,
     cosine, overlap), a row for each document and item; ``overlap`` is the share
     of the item's words that a passage has in order.  Null and empty texts, null
-    items and those of fewer than eight words match nothing.  Repeated documents
+    items, those of fewer than eight words and those of nothing but very common
+    words match nothing.  Repeated documents
     match alike, and items with equal texts all match.  Other columns are not
     read.  An empty table on either side gives no rows.
     """
