@@ -35,7 +35,7 @@ JOBS: dict[str, Callable[[SparkSession, str], DataFrame]] = {
         json_files.players_not_captain_export, json_files.resident_city_state,
         json_files.product_tag_hash_rows, json_files.json_lines_quarantine,
         staff.staff_stream_ingest, staff.staff_stream_rejects, staff.staff_city_window_avg,
-        staff.staff_city_window_avg_watermarked, staff.staff_older_than, staff.staff_group_mean_count,
+        staff.staff_older_than, staff.staff_group_mean_count,
         employees.employee_table_copy,
     ]
 }

@@ -5,8 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A double-quoted CSV field; "" inside it is an escaped quote.
-_QUOTED_FIELD = r'"(?:[^"]|"")*"'
+# A double-quoted stretch.  A field with "" inside is two of them in a row.
+_QUOTED_FIELD = r'"[^"]*"'
+
+# Plain decimal text, unlike what a cast accepts ("1d", "NaN").
+_NUMBER = r"^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$"
 
 
 def csv_field_count(line: str | Column, sep: str = ",") -> Column:
@@ -22,7 +25,7 @@ def csv_fields(line: str | Column, n: int, sep: str = ",") -> Column:
     spaces kept, missing or empty fields null, later fields dropped)."""
     line = F.col(line) if isinstance(line, str) else line
     schema = ", ".join(f"f{i} string" for i in range(1, n + 1))
-    return F.from_csv(line, F.lit(schema), {"sep": sep, "mode": "PERMISSIVE"})
+    return F.from_csv(line, F.lit(schema), {"sep": sep, "escape": '"', "mode": "PERMISSIVE"})
 
 
 def split_fields(line: str | Column, sep: str) -> Column:
@@ -42,6 +45,11 @@ def int_or_null(text: Column, dtype: str = "int") -> Column:
     return F.when(text.rlike(r"^\s*[+-]?[0-9]+\s*$"), text.try_cast(dtype))
 
 
+def number_or_null(text: Column, dtype: str = "float") -> Column:
+    """Plain decimal text as a number of ``dtype``; null for anything else."""
+    return F.when(text.rlike(_NUMBER), text.try_cast(dtype))
+
+
 def is_bad_int(text: Column, dtype: str = "int") -> Column:
     """True when the text is present but not a valid integer of ``dtype``."""
     return text.isNotNull() & (text != "") & int_or_null(text, dtype).isNull()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # JSON's own white space (space, tab, line feed, carriage return).
@@ -19,9 +19,9 @@ def is_json_object(c: str | Column) -> Column:
 
     Spark's JSON readers stop after the first complete value, so the check
     combines a strict parse (the variant parser rejects single quotes, NaN,
-    bare control characters and leading zeros) with two guards against
-    trailing text: the object must close the text, and the text wrapped in
-    brackets must be a one-element array.
+    bare control characters and leading zeros) with guards against trailing
+    text: the text wrapped in brackets must be a one-element array, and it must
+    also fit as the value of a key, which no text can do that ends one early.
     """
     c = F.col(c) if isinstance(c, str) else c
     t = strip_json_ws(c)
@@ -29,7 +29,8 @@ def is_json_object(c: str | Column) -> Column:
         t.startswith("{")
         & t.endswith("}")
         & F.try_parse_json(t).isNotNull()
-        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1),
+        & (F.json_array_length(F.concat(F.lit("["), t, F.lit("]"))) == 1)
+        & F.try_parse_json(F.concat(F.lit('{"value":'), t, F.lit("}"))).isNotNull(),
         F.lit(False),
     )
 
@@ -42,6 +43,16 @@ def parse_object(c: str | Column, schema: str) -> Column:
     return F.when(is_json_object(c), F.from_json(c, schema))
 
 
+# Up to a number outside strings, from where the last match ended.
+_NUMBER_VALUE = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def numbers_as_text(c: Column) -> Column:
+    """JSON text with its numbers in quotes, so that parsing keeps them as
+    they are written (``1.50``, ``1e3``)."""
+    return F.regexp_replace(c, _NUMBER_VALUE, '$1"$2"')
+
+
 def scalar_text(variant: Column, path: str) -> Column:
     """Text of a scalar at ``path`` inside a parsed variant: a JSON string
     gives its text, a number or boolean its JSON text; null, absent, object
@@ -56,14 +67,16 @@ def scalar_text(variant: Column, path: str) -> Column:
 
 
 def object_variant(c: str | Column) -> Column:
-    """The text parsed as a variant when it is exactly one JSON object, else null."""
+    """The text parsed as a variant when it is exactly one JSON object, else
+    null; its numbers are kept as text."""
     c = F.col(c) if isinstance(c, str) else c
-    return F.when(is_json_object(c), F.try_parse_json(strip_json_ws(c)))
+    return F.when(is_json_object(c), F.try_parse_json(numbers_as_text(strip_json_ws(c))))
 
 
-def json_fields(c: str | Column, paths: dict[str, str]) -> list[Column]:
-    """Scalar fields of a JSON object text, one column per ``name: path``
-    (paths like ``$.key2.level2key1``); nulls for text that is not one JSON
-    object, for missing keys, and for object or array values."""
-    v = object_variant(c)
-    return [scalar_text(v, path).alias(name) for name, path in paths.items()]
+def with_json_fields(df: DataFrame, column: str, paths: dict[str, str]) -> DataFrame:
+    """Add a column for each ``name: path`` (like ``$.key2.level2key1``) with the
+    text of a scalar field of the JSON object in ``column``; null for text that is
+    not one JSON object, for missing keys, and for object or array values.  The
+    text is parsed once, in a step of its own."""
+    parsed = df.withColumn("_object", object_variant(column))
+    return parsed.select(*df.columns, *(scalar_text(F.col("_object"), path).alias(name) for name, path in paths.items()))

@@ -40,12 +40,12 @@ def _partition_offsets(s: DataFrame) -> DataFrame:
     return sizes.select("_part", "_size", F.coalesce(F.sum("_size").over(w), F.lit(0)).alias("_offset"))
 
 
-def global_row_number(df: DataFrame, order: list[Column], name: str = "rank") -> DataFrame:
+def global_row_number(df: DataFrame, order: list[Column], name: str = "rank", dtype: str = "int") -> DataFrame:
     """Adds ``name`` = 1.. in the total order ``order`` (a sort with no
     single-task step).  Ties take the order the sort gives them."""
     s = _sorted_positions(df, order)
     offsets = F.broadcast(_partition_offsets(s))  # one row per partition
-    out = s.join(offsets, "_part").withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast("int"))
+    out = s.join(offsets, "_part").withColumn(name, (F.col("_offset") + F.col("_pos") + 1).cast(dtype))
     return out.drop("_part", "_pos", "_size", "_offset")
 
 
@@ -77,7 +77,7 @@ def rank_within_large(df: DataFrame, group: list[str], order: list[Column],
     """``rank_within`` for groups that may be too large for one task: rank
     in one distributed total order by ``group`` then ``order``, and subtract
     each group's first position (one row per group)."""
-    ranked = global_row_number(df, [F.col(g).asc_nulls_first() for g in group] + order, "_g")
+    ranked = global_row_number(df, [F.col(g).asc_nulls_first() for g in group] + order, "_g", "bigint")
     firsts = ranked.groupBy(*group).agg(F.min("_g").alias("_first")) \
         .withColumnsRenamed({g: f"_f_{g}" for g in group})
     cond = None

@@ -8,37 +8,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def project(df: DataFrame, *cols: str | Column) -> DataFrame:
-    """Keep the named columns (``"*"`` keeps all)."""
-    return df.select(*cols)
-
-
 def project_nested(df: DataFrame, *paths: str) -> DataFrame:
     """Select dotted paths such as ``address.city``; each output column takes
     the leaf name.  A missing parent gives nulls."""
     return df.select(*[F.col(p).alias(p.rsplit(".", 1)[-1]) for p in paths])
 
 
-def derive_cast(df: DataFrame, name: str, col: str, dtype: str) -> DataFrame:
-    """Add ``name`` as ``col`` cast to ``dtype`` (null where the cast fails),
-    keeping the original."""
-    return df.withColumn(name, F.col(col).try_cast(dtype))
-
-
-def filter_equals(df: DataFrame, col: str, value) -> DataFrame:
-    """Exact, case-sensitive equality with a literal value."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_flag(df: DataFrame, col: str, value: bool) -> DataFrame:
-    """Boolean flag equals ``value``; null flags are dropped."""
-    return df.where(F.col(col) == F.lit(value))
-
-
-def filter_not_null(df: DataFrame, col: str) -> DataFrame:
-    return df.where(F.col(col).isNotNull())
-
-
 def filter_in(df: DataFrame, lists: Mapping[str, Iterable]) -> DataFrame:
     """AND of IN-lists bound as values; an empty list keeps no rows."""
     cond = F.lit(True)
@@ -48,39 +23,6 @@ def filter_in(df: DataFrame, lists: Mapping[str, Iterable]) -> DataFrame:
     return df.where(cond)
 
 
-def filter_min_length(df: DataFrame, col: str, n: int) -> DataFrame:
-    """Text of at least ``n`` characters (code points); null is dropped."""
-    return df.where(F.char_length(F.col(col)) >= n)
-
-
-def filter_prefix(df: DataFrame, col: str, prefix: str) -> DataFrame:
-    """Case-sensitive prefix match; null is dropped."""
-    return df.where(F.col(col).startswith(prefix))
-
-
-def filter_greater(df: DataFrame, col: str, bound) -> DataFrame:
-    return df.where(F.col(col) > F.lit(bound))
-
-
-def message_values(df: DataFrame) -> DataFrame:
-    """Drop a message's key and keep its value as text."""
-    return df.select(F.col("value").cast("string").alias("value"))
-
-
-def tokenize(df: DataFrame, col: str, name: str = "token") -> DataFrame:
-    """One row per token of ``col``, split on single spaces only."""
-    return df.select(F.explode(F.split(F.col(col), " ", -1)).alias(name))
-
-
-def post_text(posts: DataFrame) -> DataFrame:
-    return posts.select("text")
-
-
-def as_records(df: DataFrame, col: str) -> DataFrame:
-    """Each whole element as one text column ``word``."""
-    return df.select(F.col(col).cast("string").alias("word"))
-
-
 def filtered_group_sum(df: DataFrame, keys: list[str], value: str,
                        filters: Mapping[str, Iterable], name: str = "sum") -> DataFrame:
     """IN-list filters, then the sum of ``value`` per key (partial sums are
@@ -94,16 +36,6 @@ def group_mean_count(df: DataFrame, keys: list[str], value: str, counted: str,
     return df.groupBy(*keys).agg(F.avg(value).alias(mean_name), F.count(counted).alias(count_name))
 
 
-def count_by(df: DataFrame, key: Column, name: str = "cnt") -> DataFrame:
-    """Rows per value of an expression."""
-    return df.groupBy(key).agg(F.count(F.lit(1)).alias(name))
-
-
-def count_by_extract(df: DataFrame, col: str, pattern: str, name: str = "text") -> DataFrame:
-    """Rows per captured text (group 1 of ``pattern``; '' when no match)."""
-    return count_by(df, F.regexp_extract(col, pattern, 1).alias(name))
-
-
 def partition_sum(df: DataFrame, col: str, keys: list[str], name: str = "sum") -> DataFrame:
     """Every row gets its group's total of ``col`` (nulls skipped, null if all
     are null); null keys form one group.
@@ -120,14 +52,3 @@ def partition_sum(df: DataFrame, col: str, keys: list[str], name: str = "sum") -
         c = df[k].eqNullSafe(t[f"_k_{k}"])
         cond = c if cond is None else cond & c
     return df.join(t, cond, "left").drop(*[f"_k_{k}" for k in keys])
-
-
-def sort_stream_aggregate(df: DataFrame, *keys: str) -> DataFrame:
-    """Order a streaming aggregate by ``keys``; Spark allows this only in
-    complete output mode, where the whole result is emitted each batch."""
-    return df.orderBy(*keys)
-
-
-def sort_by_count(df: DataFrame, key: str, count_col: str = "cnt") -> DataFrame:
-    """Largest count first, ties by key ascending."""
-    return df.orderBy(F.col(count_col).desc(), F.col(key).asc())

@@ -13,7 +13,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.functions.jsonl import is_json_object, json_fields
+from lakeline.functions.jsonl import is_json_object, with_json_fields
 from lakeline.functions.text import null_if_prefix
 from lakeline.session import run_folder
 from lakeline.sinks.files import read_delimited_output, write_parquet
@@ -50,8 +50,7 @@ def payload_fields(records: DataFrame) -> DataFrame:
     """``partition, offset, key1, level2key1`` of payload records; nulls for
     values that are missing, not one JSON object, or lack the keys."""
     texts = decoded_values(subscribe(records, [PAYLOADS_TOPIC]), "partition", "offset")
-    return texts.select("partition", "offset",
-                        *json_fields("value", {"key1": "$.key1", "level2key1": "$.key2.level2key1"}))
+    return with_json_fields(texts, "value", {"key1": "$.key1", "level2key1": "$.key2.level2key1"}).drop("value")
 
 
 def bad_payloads(records: DataFrame) -> DataFrame:

@@ -9,27 +9,16 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import FloatType, StringType, StructField, StructType, TimestampType
 
-from lakeline.functions.delimited import field, split_fields
+from lakeline.functions.delimited import field, number_or_null, split_fields
 from lakeline.functions.times import parse_utc_time
-from lakeline.operators.ranking import prefix_max_before
 from lakeline.operators.relational import group_mean_count
 from lakeline.operators.windows import window_aggregate
 from lakeline.session import run_folder
 from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, run_stream, stream_to_parquet
 from lakeline.tables import read_table, stream_table
 
-# The declared layout of a staff line.
-STAFF_SCHEMA = StructType([
-    StructField("name", StringType()),
-    StructField("age", FloatType()),
-    StructField("city", StringType()),
-    StructField("sex", StringType()),
-    StructField("joiningdate", StringType()),
-    StructField("loaddate", TimestampType()),
-])
-# The same six fields as landed text, before typing.
+# The six fields of a staff line as landed text, before typing.
 RAW_STAFF_SCHEMA = "name string, age string, city string, sex string, joiningdate string, loaddate string"
 SEP = ";"
 MIN_NAME_LENGTH = 7
@@ -46,7 +35,7 @@ def parse_staff(lines: DataFrame, *keep: str) -> DataFrame:
     parsed = lines.where(F.col("line") != "").select(
         *keep,
         field(f, 0).alias("name"),
-        age.try_cast("float").alias("age"),
+        number_or_null(age).alias("age"),
         field(f, 2).alias("city"),
         field(f, 3).alias("sex"),
         field(f, 4).alias("joiningdate"),
@@ -61,7 +50,7 @@ def rejected_lines(lines: DataFrame) -> DataFrame:
     f = split_fields(F.col("line"), SEP)
     age, load = field(f, 1), field(f, 5)
     bad = ((F.size(f) != 6)
-           | (age.isNotNull() & age.try_cast("float").isNull())
+           | (age.isNotNull() & number_or_null(age).isNull())
            | parse_utc_time(load).isNull())
     return lines.where((F.col("line") != "") & bad).select("file_name", "line_no", "line")
 
@@ -84,29 +73,6 @@ def older_than_sql(view: str) -> str:
     return f"SELECT name, age, city, sex, joiningdate, loaddate FROM {view} WHERE age > :min_age"
 
 
-def watermarked_city_window_avg(rows: DataFrame) -> DataFrame:
-    """The final update-mode state of the watermarked window average when the
-    stream delivers one landed file per batch, in ``file_time`` then
-    ``file_name`` order: a row adds to a window only if no watermark was set
-    before its batch or the window ends after it, the watermark being the
-    latest load time of earlier batches minus 10 minutes.
-
-    ``rows`` are ingest rows with ``file_name`` and ``file_time``.  The
-    watermark per file is a running maximum over the per-file maxima (one
-    row per file) in file order, computed as a distributed prefix maximum.
-    """
-    per_file = rows.groupBy("file_time", "file_name").agg(F.max("loaddate").alias("_max"))
-    seen = prefix_max_before(per_file, [F.col("file_time").asc(), F.col("file_name").asc()], "_max", "_seen")
-    marks = seen.select("file_time", "file_name", (F.col("_seen") - F.expr(f"INTERVAL {LATENESS}")).alias("_wm"))
-    timed = rows.where(F.col("loaddate").isNotNull()).join(marks, ["file_time", "file_name"])
-    win = F.window("loaddate", WINDOW, SLIDE)
-    expanded = timed.select("city", "age", "_wm", win.alias("w"))
-    kept = expanded.where(F.col("_wm").isNull() | (F.col("w.end") > F.col("_wm")))
-    out = kept.groupBy("city", "w").agg(F.avg("age").alias("avg_age"), F.count(F.lit(1)).alias("cnt"))
-    return out.select("city", F.col("w.start").alias("window_start"), F.col("w.end").alias("window_end"),
-                      "avg_age", "cnt")
-
-
 # -- jobs ------------------------------------------------------------------
 def ingest_stream(lines_stream: DataFrame, output: str, checkpoint: str,
                   every: str | None = AVAILABLE_NOW, wait: bool = True):
@@ -139,7 +105,15 @@ def watermarked_avg_stream(lines_stream: DataFrame, output: str, checkpoint: str
     rows = ingest_rows(parse_staff(lines_stream)).where(F.col("loaddate").isNotNull())
     table = city_window_avg(rows.withWatermark("loaddate", LATENESS))
     writer = table.writeStream.outputMode("update").foreachBatch(idempotent_writer(output))
-    return run_stream(writer, checkpoint, every)
+    # With a single stateful step a row is late only by the watermark of its own
+    # batch, not by that of the batch before.
+    spark, setting = lines_stream.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        return run_stream(writer, checkpoint, every)
+    finally:
+        spark.conf.set(setting, before)
 
 
 def latest_window_values(updates: DataFrame) -> DataFrame:
@@ -167,7 +141,7 @@ def ingest_csv_files(spark: SparkSession, landing: str, output: str, checkpoint:
     # Fields are read as declared text, then typed exactly as landed lines are.
     raw = stream_csv(spark, landing, RAW_STAFF_SCHEMA, SEP, mode="PERMISSIVE", quote="\u0000",
                      ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false")
-    staff_rows = raw.select("name", F.col("age").try_cast("float").alias("age"), "city", "sex", "joiningdate",
+    staff_rows = raw.select("name", number_or_null(F.col("age")).alias("age"), "city", "sex", "joiningdate",
                             parse_utc_time(F.col("loaddate")).alias("loaddate"))
     return stream_to_parquet(ingest_rows(staff_rows), output, checkpoint, every, wait=wait)
 
@@ -193,13 +167,6 @@ def staff_city_window_avg(spark: SparkSession, tables_dir: str) -> DataFrame:
     return results.where(F.col("batch_id") == last).drop("batch_id").orderBy("city", "window_start")
 
 
-def staff_city_window_avg_watermarked(spark: SparkSession, tables_dir: str) -> DataFrame:
-    lines = read_table(spark, tables_dir, "staff_lines")
-    rows = ingest_rows(parse_staff(lines, "file_name", "file_time"), "file_name", "file_time").select(
-        "file_name", "file_time", "city", "age", "loaddate")
-    return watermarked_city_window_avg(rows)
-
-
 def staff_older_than(spark: SparkSession, tables_dir: str, min_age: float = DEFAULT_MIN_AGE) -> DataFrame:
     import uuid
     run = run_folder(spark, "staff_older_than")
@@ -221,7 +188,7 @@ WITH f AS (SELECT file_name, file_time, line_no, line, string_split(line, ';') A
            FROM staff_lines WHERE line <> ''),
 parsed AS (
   SELECT file_name, file_time, line_no, line, len(fs) AS nf, fs[2] AS age_text, fs[6] AS load_text,
-         nullif(fs[1], '') AS name, TRY_CAST(nullif(fs[2], '') AS FLOAT) AS age,
+         nullif(fs[1], '') AS name, CASE WHEN regexp_matches(fs[2], '^\s*[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)\s*$') THEN TRY_CAST(fs[2] AS FLOAT) END AS age,
          nullif(fs[3], '') AS city, nullif(fs[4], '') AS sex, nullif(fs[5], '') AS joiningdate,
          CASE WHEN regexp_matches(fs[6], '^\d{4}-\d{2}-\d{2}( \d{2}:\d{2}:\d{2}|T\d{2}:\d{2}:\d{2}Z?)$')
               THEN try_strptime(replace(replace(fs[6], 'T', ' '), 'Z', '') || ' +0000', '%Y-%m-%d %H:%M:%S %z') END AS loaddate

@@ -45,7 +45,7 @@ def create_external_table(spark: SparkSession, name: str, schema: str, path: str
     cmt = f" COMMENT {_quote_literal(comment)}" if comment else ""
     spark.sql(
         f"CREATE TABLE IF NOT EXISTS {_checked(name)} ({schema}) USING csv "
-        f"OPTIONS (sep {_quote_literal(sep)}, quote {_quote_literal(quote)}, header 'false', "
+        f"OPTIONS (sep {_quote_literal(sep)}, quote {_quote_literal(quote)}, escape {_quote_literal(quote)}, header 'false', "
         f"mode 'PERMISSIVE', ignoreLeadingWhiteSpace 'false', ignoreTrailingWhiteSpace 'false')"
         f"{cmt} LOCATION {_quote_literal(path)}"
     )
@@ -59,7 +59,7 @@ def create_orc_table(spark: SparkSession, name: str, schema: str) -> None:
 def load_into_table(spark: SparkSession, path: str, name: str, sep: str = ",") -> None:
     """Append delimited files to an existing table, columns by position."""
     schema = spark.table(_checked(name)).schema
-    spark.read.schema(schema).option("sep", sep).option("header", "false").csv(path) \
+    spark.read.schema(schema).option("sep", sep).option("escape", '"').option("header", "false").csv(path) \
         .write.insertInto(name)
 
 

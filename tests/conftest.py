@@ -17,6 +17,7 @@ from pyspark.sql import SparkSession
 def spark():
     scratch = tempfile.mkdtemp(prefix="lakeline-tests-")
     builder = (SparkSession.builder.master("local[8]")
+               .config("spark.checkpoint.dir", os.path.join(scratch, "work"))
                .config("spark.ui.enabled", "false")
                .config("spark.ui.showConsoleProgress", "false")
                .config("spark.sql.shuffle.partitions", "8")
@@ -26,9 +27,6 @@ def spark():
                .config("spark.driver.memory", "8g"))
     session = builder.getOrCreate()
     session.sparkContext.setLogLevel("ERROR")
-    # Tests own their work folder; a cluster names its shared one.
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", os.path.join(scratch, "work"))
     yield session
 
 

@@ -130,12 +130,6 @@ def test_prefix_max_before(spark):
             best = v if best is None else max(best, v)
 
 
-def test_tokenize_single_spaces(spark):
-    from lakeline.operators.relational import tokenize
-    df = spark.createDataFrame([("a  b\tc ",)], "t string")
-    assert [r.token for r in tokenize(df, "t").collect()] == ["a", "", "b\tc", ""]
-
-
 def test_sliding_top_k_sparse_ties_match_brute_force(spark):
     from lakeline.operators.windows import sliding_top_k
     keys = [f"k{i:02d}" for i in range(30)]

@@ -80,30 +80,24 @@ def _staff_file(rnd, start, n):
     return rows
 
 
-def test_watermarked_stream_equals_file_order_formulation(spark, tmp_dir):
-    rnd = random.Random(7)
+def test_watermarked_stream_drops_rows_of_closed_windows(spark, tmp_dir):
+    # Made-up lines; after the second file the watermark stands at 00:20.
     src, out, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "out", "ckpt"))
     schema = "file_name string, file_time timestamp, line_no int, line string"
-    start = dt.datetime(2026, 3, 2, 0, 0, 0)
-    files = []
-    for i in range(5):
-        ftime = start + dt.timedelta(minutes=8 * i)
-        lines = _staff_file(rnd, ftime, 12)
-        rows = [(f"f{i}", ftime, j + 1, line) for j, line in enumerate(lines)]
-        files.extend(rows)
-        _land(spark, rows, schema, src, f"f{i}")
-        stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true").parquet(src)
-        staff.watermarked_avg_stream(stream, out, ckpt)  # one landed file per batch
-    streamed = staff.latest_window_values(read_batches(spark, out))
-    lines = spark.createDataFrame(files, schema)
-    rows = staff.ingest_rows(staff.parse_staff(lines, "file_name", "file_time"), "file_name", "file_time")
-    direct = staff.watermarked_city_window_avg(rows)
-    def norm(df):
-        return sorted((r.city, r.window_start, r.window_end, round(r.avg_age, 6), r.cnt) for r in df.collect())
-    assert norm(streamed) == norm(direct)
-    # The watermark really dropped something compared with keeping every row.
-    everything = staff.city_window_avg(rows.where(F.col("loaddate").isNotNull()))
-    assert sum(r.cnt for r in everything.collect()) > sum(r.cnt for r in direct.collect())
+    loads = [["00:00:00"], ["00:30:00"], ["00:01:00", "00:18:00", "00:31:00"], ["00:32:00"]]
+    for i, times in enumerate(loads):
+        rows = [(f"f{i}", EPOCH, n, f"Somebody;{30 + i};town;f;2020-01-01;2026-03-02 {t}") for n, t in enumerate(times)]
+        folder = os.path.join(src, f"f{i}")
+        spark.createDataFrame(rows, schema).coalesce(1).write.parquet(folder)
+        for name in os.listdir(folder):
+            os.utime(os.path.join(folder, name), (1_000_000_000 + i, 1_000_000_000 + i))
+    stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true").option("maxFilesPerTrigger", "1")
+              .parquet(src))
+    staff.watermarked_avg_stream(stream, out, ckpt)
+    got = {(r.window_start.strftime("%H:%M"), r.avg_age, r.cnt) for r in staff.latest_window_values(read_batches(spark, out)).collect()}
+    assert got == {("23:56", 30.0, 1), ("23:58", 30.0, 1), ("00:00", 30.0, 1),
+                   ("00:16", 32.0, 1), ("00:18", 32.0, 1),
+                   ("00:26", 31.0, 1), ("00:28", 32.0, 3), ("00:30", 32.0, 3), ("00:32", 33.0, 1)}
 
 
 def test_sliding_counts_stream_equals_batch(spark, tmp_dir):
