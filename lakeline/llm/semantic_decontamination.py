@@ -30,8 +30,8 @@ STEP = 24
 FEATURES = 4096
 RANK = 256
 BLOCK_ITEMS, BLOCK_WORDS = 224, 50_000
-# Words in more than this share of steps tell nothing about a passage.
-MAX_SHARE = 0.02
+# Words with more occurrences than this share of steps tell nothing about a passage.
+MAX_SHARE = 0.004
 MIN_COSINE = 0.35
 # Share of an item's words that a passage has in order: surely a copy, or perhaps.
 SURE, PERHAPS = 0.7, 0.5
@@ -39,6 +39,8 @@ MIN_ANSWER = 0.6
 # An item with fewer words may occur by chance and is not looked for.
 MIN_ITEM_WORDS = 8
 CHUNK = 20_000
+# Pairs of features that a task gathers before it sends them on.
+GATHERED = 2_000_000
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -115,15 +117,14 @@ def _steps(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray, np.ndarray, n
 
 
 def _step_counts(shared):
-    """For each feature, the steps it occurs in; feature -1 counts all steps."""
+    """Occurrences of each feature; feature -1 counts the steps."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, total = shared.value, np.zeros(FEATURES + 1, np.int64)
         for batch in batches:
             _, _, word, step = _steps(batch)
             if len(word):
-                seen = np.unique(step * FEATURES + items.features[word])
-                total[:-1] += np.bincount(seen % FEATURES, minlength=FEATURES)
-                total[-1] += len(np.unique(step))
+                total[:-1] += np.bincount(items.features[word], minlength=FEATURES)
+                total[-1] += 1 + np.count_nonzero(np.diff(step))
         yield pa.RecordBatch.from_arrays([pa.array([*range(FEATURES), -1], pa.int32()), pa.array(total)], ["feature", "n"])
     return run
 
@@ -160,26 +161,37 @@ def _telling(batch: pa.RecordBatch, items: Items, weights: np.ndarray) -> Iterat
 
 def _meetings(shared):
     """Pairs of features, as one number, and the passages in which they meet."""
+    def added(pairs: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
+        found, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(found.astype(np.int64)), pa.array(np.bincount(inverse, np.concatenate(times), len(found)))], ["pair", "n"])
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         items, weights = shared.value
+        pairs, times, size = [], [], 0
         for batch in batches:
             _, _, word, step = _steps(batch)
             feature = items.features[word]
             heavy = weights[feature] > 0
             feature, step = feature[heavy], step[heavy]
             # Words of one step share two passages, those of neighbouring steps one.
-            pairs, times = [feature * FEATURES + feature], [np.full(len(feature), 2)]
+            # A pair is kept once, the smaller feature first.
+            pairs.append(feature * FEATURES + feature)
+            times.append(np.full(len(feature), 2.0))
             at, ahead = np.arange(len(feature)), 1
             while len(at := at[at < len(feature) - ahead]):
                 apart = step[at + ahead] - step[at]
                 at, apart = at[apart <= 1], apart[apart <= 1]
                 a, b = feature[at], feature[at + ahead]
-                pairs += [a * FEATURES + b, b * FEATURES + a]
-                times += [2 - apart] * 2
+                pairs.append(np.minimum(a, b) * FEATURES + np.maximum(a, b))
+                times.append((2.0 - apart) * (1 + (a == b)))
+                size += len(at)
                 ahead += 1
-            found, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(found.astype(np.int64)), pa.array(np.bincount(inverse, np.concatenate(times), len(found)))], ["pair", "n"])
+            if size >= GATHERED:
+                yield added(pairs, times)
+                pairs, times, size = [], [], 0
+        if pairs:
+            yield added(pairs, times)
     return run
 
 
@@ -187,21 +199,23 @@ def _products(shared):
     """For each feature, its meetings with others times their random rows."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         weights, mixed = shared.value
+        total = np.zeros(mixed.shape)
         for batch in batches:
-            pair, n = batch.column(0).to_numpy(), batch.column(1).to_numpy()
-            order = np.argsort(pair)
-            a, b = np.divmod(pair[order], FEATURES)
-            for first in range(0, len(a), CHUNK):
-                own, other = a[first:first + CHUNK], b[first:first + CHUNK]
-                scale = n[order[first:first + CHUNK]] * weights[own] * weights[other]
-                found, sums = _sums(mixed[other] * scale[:, None], own)
-                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int32)), pa.array([x.tobytes() for x in sums], pa.binary())],
-                                                 ["feature", "sums"])
+            a, b = np.divmod(batch.column(0).to_numpy(), FEATURES)
+            n = batch.column(1).to_numpy() * weights[a] * weights[b]
+            apart = a != b
+            own, other, scale = (np.concatenate([x, y[apart]]) for x, y in ((a, b), (b, a), (n, n)))
+            order = np.argsort(own, kind="stable")
+            found, sums = _sums(mixed[other[order]] * scale[order][:, None], own[order])
+            total[found] += sums
+        for own in np.flatnonzero(total.any(axis=1)):
+            yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([total[own].astype(np.float32).tobytes()], pa.binary())],
+                                             ["feature", "sums"])
     return run
 
 
 def _added(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = sum(np.frombuffer(v.as_buffer(), np.float64) for batch in rows for v in batch.column(1))
+    total = sum(np.frombuffer(v.as_buffer(), np.float32).astype(np.float64) for batch in rows for v in batch.column(1))
     yield pa.RecordBatch.from_arrays([pa.array([key[0].as_py()], pa.int32()), pa.array([total.tobytes()], pa.binary())],
                                      ["feature", "sums"])
 
