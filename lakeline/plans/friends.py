@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType
 
@@ -45,13 +45,14 @@ def non_empty(lines: DataFrame) -> DataFrame:
     return lines.where(F.col("line") != "")
 
 
-def parse_friends(lines: DataFrame) -> DataFrame:
-    """Typed rows ``id, name, age, num_friends`` of the non-empty lines; a
-    missing, empty or non-integer field is null and later fields are
-    ignored.  Nothing is merged: repeated lines and ids all stay."""
+def parse_friends(lines: DataFrame, *keep: str) -> DataFrame:
+    """Typed rows ``id, name, age, num_friends`` of the non-empty lines (after any
+    ``keep`` columns); a missing, empty or non-integer field is null and later
+    fields are ignored.  Nothing is merged: repeated lines and ids all stay."""
     f = csv_fields("line", 4).alias("f")
-    rows = non_empty(lines).select(f)
+    rows = non_empty(lines).select(*keep, f)
     return rows.select(
+        *keep,
         int_or_null(F.col("f.f1"), "bigint").alias("id"),
         F.col("f.f2").alias("name"),
         int_or_null(F.col("f.f3"), "int").alias("age"),
@@ -59,15 +60,36 @@ def parse_friends(lines: DataFrame) -> DataFrame:
     )
 
 
+def is_malformed_friend(line: Column) -> Column:
+    """True for a line that is not exactly four fields with valid integer id,
+    age and friend count."""
+    f = csv_fields(line, 4)
+    return ((csv_field_count(line) != 4)
+            | int_or_null(f["f1"], "bigint").isNull()
+            | int_or_null(f["f3"], "int").isNull()
+            | int_or_null(f["f4"], "int").isNull())
+
+
 def malformed_friends(lines: DataFrame) -> DataFrame:
-    """Non-empty lines that are not exactly four fields with valid integer
-    id, age and friend count: ``file_name, line_no, line``."""
-    f = csv_fields("line", 4)
-    bad = ((csv_field_count("line") != 4)
-           | int_or_null(f["f1"], "bigint").isNull()
-           | int_or_null(f["f3"], "int").isNull()
-           | int_or_null(f["f4"], "int").isNull())
-    return non_empty(lines).where(bad).select("file_name", "line_no", "line")
+    """Malformed non-empty lines: ``file_name, line_no, line``."""
+    return non_empty(lines).where(is_malformed_friend(F.col("line"))).select("file_name", "line_no", "line")
+
+
+def versions(rows: DataFrame) -> DataFrame:
+    """Every version of each id with the time it became and ceased to be valid.
+
+    ``rows`` has ``id, name, age, num_friends, file_time, file_name, line_no``.  Of an
+    id's rows with one file time the last by file name and line counts; a version
+    starts where name, age or friend count differ from the counting row before.
+    """
+    values = F.struct("name", "age", "num_friends")
+    counting = rows.where(F.col("id").isNotNull()).groupBy("id", "file_time").agg(
+        F.max_by(values, F.struct("file_name", "line_no")).alias("now"))
+    in_order = Window.partitionBy("id").orderBy("file_time")
+    starts = (counting.withColumn("before", F.lag("now").over(in_order))
+              .where(F.col("before").isNull() | ~F.col("now").eqNullSafe(F.col("before"))))
+    return starts.select("id", "now.*", F.col("file_time").alias("valid_from"),
+                         F.lead("file_time").over(in_order).alias("valid_to"))
 
 
 def with_lead_and_name_total(friends: DataFrame) -> DataFrame:
@@ -96,6 +118,23 @@ def avg_by_age(friends: DataFrame) -> DataFrame:
 
 
 # -- jobs ------------------------------------------------------------------
+def apply_to_history(lines: DataFrame, folder: str) -> DataFrame:
+    """Apply landed files to the history kept under ``folder`` and return it.
+
+    Typed rows of files not applied before join the log in ``folder/rows``, and the
+    history follows from the whole log.  So a file may arrive in any order, and
+    applying one again changes nothing.
+    """
+    spark, log = lines.sparkSession, f"{folder}/rows"
+    rows = parse_friends(lines, "file_time", "file_name", "line_no")
+    # An empty append makes the log on the first run.
+    rows.limit(0).write.mode("append").parquet(log)
+    applied = spark.read.schema(rows.schema).parquet(log)
+    rows.join(applied.select("file_name").distinct(), "file_name", "left_anti").select(*rows.columns) \
+        .write.mode("append").parquet(log)
+    return versions(spark.read.schema(rows.schema).parquet(log))
+
+
 def export_by_name(lines: DataFrame, name: str, csv_path: str, tsv_path: str) -> DataFrame:
     """Append the rows with ``name`` as CSV and as TSV, both with headers.
     The rows are cached for the two writes."""
@@ -167,6 +206,10 @@ def friends_name_age_sum(spark: SparkSession, tables_dir: str, names: Iterable[s
     return name_age_sums(parse_friends(read_table(spark, tables_dir, "friend_lines")), names, ages)
 
 
+def friends_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return apply_to_history(read_table(spark, tables_dir, "friend_lines"), run_folder(spark, "friends_history"))
+
+
 def friends_avg_by_age(spark: SparkSession, tables_dir: str) -> DataFrame:
     return avg_by_age(parse_friends(read_table(spark, tables_dir, "friend_lines")))
 

@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeline.functions.jsonl import is_json_object, with_json_fields
-from lakeline.functions.text import null_if_prefix
+from lakeline.functions.text import null_if_prefix, space_tokens
 from lakeline.session import run_folder
 from lakeline.sinks.files import read_delimited_output, write_parquet
 from lakeline.sources.messages import decoded_values, subscribe
-from lakeline.streaming.runner import AVAILABLE_NOW, stream_to_csv, stream_to_parquet
+from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, read_batches, run_stream, stream_to_csv, \
+    stream_to_parquet
 from lakeline.tables import read_table, stream_table
 
 LINES_TOPIC, PAYLOADS_TOPIC = "lines", "payloads"
@@ -59,6 +60,20 @@ def bad_payloads(records: DataFrame) -> DataFrame:
     return texts.where(F.col("value").isNull() | ~is_json_object("value"))
 
 
+def word_counts(records: DataFrame) -> DataFrame:
+    """Uses of each word of the line texts and the records that use it, over a
+    table or a stream; a record delivered again counts once.  As a stream, the
+    state holds the position of every record seen."""
+    texts = decoded_values(subscribe(records, [LINES_TOPIC]), "partition", "offset")
+    words = texts.dropDuplicates(["partition", "offset"]).select(F.array_sort(space_tokens("value")).alias("word"))
+    # In a sorted text, a word that differs from the one before is new to its record.
+    before = F.concat(F.array(F.lit(None).cast("string")), "word").alias("before")
+    told = (words.select("word", before).select(F.explode(F.arrays_zip("word", "before")).alias("pair"))
+            .select("pair.word", (~F.col("pair.word").eqNullSafe(F.col("pair.before"))).alias("new")))
+    return told.where(F.col("word") != "").groupBy("word").agg(
+        F.count(F.lit(1)).alias("cnt"), F.count_if("new").alias("records"))
+
+
 # -- jobs ------------------------------------------------------------------
 def land_message_values(records_stream: DataFrame, topics: Iterable[str], output: str, checkpoint: str,
                         every: str | None = AVAILABLE_NOW, wait: bool = True):
@@ -86,6 +101,18 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return read_delimited_output(spark, output, schema="word string, batch_id bigint").select("word")
 
 
+def count_words_stream(records_stream: DataFrame, output: str, checkpoint: str,
+                       every: str | None = AVAILABLE_NOW, wait: bool = True):
+    """Running word counts: each batch writes the words whose counts it changed."""
+    writer = word_counts(records_stream).writeStream.outputMode("update").foreachBatch(idempotent_writer(output))
+    return run_stream(writer, checkpoint, every, wait)
+
+
+def latest_word_counts(spark: SparkSession, output: str) -> DataFrame:
+    """Current count of every word; counts only grow, so the largest is the latest."""
+    return read_batches(spark, output).groupBy("word").agg(F.max("cnt").alias("cnt"), F.max("records").alias("records"))
+
+
 # -- runs over the input tables --------------------------------------------------
 def message_values_stream(spark: SparkSession, tables_dir: str,
                           topics: Iterable[str] = DEFAULT_TOPICS) -> DataFrame:
@@ -101,6 +128,12 @@ def really_lines_archive(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_archive(spark, f"{run}/archive")
 
 
+def message_word_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    run = run_folder(spark, "message_word_counts")
+    count_words_stream(stream_table(spark, tables_dir, "messages"), f"{run}/counts", f"{run}/checkpoint")
+    return latest_word_counts(spark, f"{run}/counts")
+
+
 def lines_null_if_awesome(spark: SparkSession, tables_dir: str) -> DataFrame:
     return blank_prefixed_lines(read_table(spark, tables_dir, "messages"))
 

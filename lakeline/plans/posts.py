@@ -84,6 +84,21 @@ def hashtag_totals_of(posts: DataFrame) -> DataFrame:
     return ranked.select("hashtag", "cnt", "posts", "rank")
 
 
+def hashtag_pairs_of(posts: DataFrame) -> DataFrame:
+    """Hashtags used in the same post: posts that have both, and their share of
+    the posts that have either.  A redelivered post counts once, as does a hashtag
+    repeated in one post."""
+    tagged = (posts.select("post_id", "text").dropDuplicates(["post_id"])
+              .select(F.array_distinct(hashtags("text")).alias("tags")))
+    uses = tagged.select("tags", F.explode("tags").alias("tag_a"))
+    single = uses.groupBy("tag_a").agg(F.count(F.lit(1)).alias("posts_a"))
+    both = (uses.select("tag_a", F.explode(F.filter("tags", lambda t: t > F.col("tag_a"))).alias("tag_b"))
+            .groupBy("tag_a", "tag_b").agg(F.count(F.lit(1)).alias("posts_both")))
+    either = F.col("posts_a") + F.col("posts_b") - F.col("posts_both")
+    return (both.join(single, "tag_a").join(single.toDF("tag_b", "posts_b"), "tag_b")
+            .select("tag_a", "tag_b", "posts_both", (F.col("posts_both") / either).alias("jaccard")))
+
+
 # The per-micro-batch query of the keyword job: captured texts per 30-second
 # arrival batch.  Bound parameters keep values out of the SQL text.
 BATCH_TEXT_COUNTS_SQL = """
@@ -180,6 +195,10 @@ def post_text_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return text_counts(read_table(spark, tables_dir, "posts"))
 
 
+def hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hashtag_pairs_of(read_table(spark, tables_dir, "posts"))
+
+
 def hashtag_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtag_totals_of(read_table(spark, tables_dir, "posts"))
 
@@ -233,3 +252,12 @@ SELECT hour_start, rank, hashtag, cnt FROM (
   SELECT *, CAST(row_number() OVER (PARTITION BY hour_start ORDER BY cnt DESC, hashtag) AS INTEGER) AS rank
   FROM (SELECT to_timestamp(floor(epoch_us(created_at) / 3600000000) * 3600) AS hour_start, hashtag,
                count(*) AS cnt FROM uses GROUP BY ALL)) WHERE rank <= 10"""
+
+HASHTAG_PAIRS_SQL = r"""
+WITH tags AS (SELECT DISTINCT post_id, tag FROM (SELECT post_id, unnest(string_split(text, ' ')) AS tag FROM posts)
+              WHERE starts_with(tag, '#')),
+     single AS (SELECT tag, count(*) AS n FROM tags GROUP BY tag)
+SELECT p.*, posts_both / (a.n + b.n - posts_both) AS jaccard
+FROM (SELECT x.tag AS tag_a, y.tag AS tag_b, count(*) AS posts_both
+      FROM tags x JOIN tags y ON x.post_id = y.post_id AND x.tag < y.tag GROUP BY ALL) p
+JOIN single a ON a.tag = tag_a JOIN single b ON b.tag = tag_b"""

@@ -7,7 +7,7 @@ UTC.  A file that lands twice (under another name) counts twice.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.delimited import field, number_or_null, split_fields
@@ -44,14 +44,19 @@ def parse_staff(lines: DataFrame, *keep: str) -> DataFrame:
     return parsed
 
 
-def rejected_lines(lines: DataFrame) -> DataFrame:
-    """Non-empty lines that are not six fields, or whose age is present but
-    not a number, or whose load time is missing or unparsable."""
-    f = split_fields(F.col("line"), SEP)
+def is_rejected_staff(line: Column) -> Column:
+    """True for a line that is not six fields, or whose age is present but not
+    a number, or whose load time is missing or unparsable."""
+    f = split_fields(line, SEP)
     age, load = field(f, 1), field(f, 5)
-    bad = ((F.size(f) != 6)
-           | (age.isNotNull() & number_or_null(age).isNull())
-           | parse_utc_time(load).isNull())
+    return ((F.size(f) != 6)
+            | (age.isNotNull() & number_or_null(age).isNull())
+            | parse_utc_time(load).isNull())
+
+
+def rejected_lines(lines: DataFrame) -> DataFrame:
+    """Non-empty lines that do not fit the declared schema."""
+    bad = is_rejected_staff(F.col("line"))
     return lines.where((F.col("line") != "") & bad).select("file_name", "line_no", "line")
 
 
