@@ -1,11 +1,11 @@
 """Benchmark items in documents, found by latent semantic retrieval.
 
 Documents are cut into overlapping passages, seen as TF-IDF vectors over the
-benchmark's words.  A randomised decomposition of these vectors and the benchmark's
-gives a latent space: Spark adds up which features meet in passages, multiplies the
-sums with a random matrix, and the driver finds the product's factors, for which its
-work depends on the number of features alone.  Passages close to an item there are
-candidates.  They are confirmed by the longest common subsequence of words; where it
+benchmark's words.  Every such word has a weight, however common it is: an item that
+many documents hold makes its own words common.  A randomised decomposition of these
+vectors and the benchmark's gives a latent space: Spark multiplies the passages with a
+random matrix, and the driver finds the product's factors, for which its work depends
+on the number of features alone.  Passages close to an item there are candidates.  They are confirmed by the longest common subsequence of words; where it
 leaves room for doubt, as in a paraphrase, the item's answer must be there as well.
 
 Benchmarks come in blocks of bounded size, each searched against all documents.
@@ -30,8 +30,8 @@ STEP = 24
 FEATURES = 4096
 RANK = 256
 BLOCK_ITEMS, BLOCK_WORDS = 224, 50_000
-# Words with more occurrences than this share of steps tell nothing about a passage.
-MAX_SHARE = 0.004
+# So many of the most common features are multiplied as a dense matrix.
+COMMON = 256
 MIN_COSINE = 0.35
 # Share of an item's words that a passage has in order: surely a copy, or perhaps.
 SURE, PERHAPS = 0.7, 0.5
@@ -39,8 +39,8 @@ MIN_ANSWER = 0.6
 # An item with fewer words may occur by chance and is not looked for.
 MIN_ITEM_WORDS = 8
 CHUNK = 20_000
-# Pairs of features that a task gathers before it sends them on.
-GATHERED = 2_000_000
+# Features whose sums travel in one row.
+FEATURE_GROUP = 64
 
 
 def common_subsequence(a: list[int], b: list[int]) -> int:
@@ -144,13 +144,11 @@ def _passages(found: np.ndarray, sums: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return number, out
 
 
-def _telling(batch: pa.RecordBatch, items: Items, weights: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
-    """Rows, places, features and steps of words with weight, in chunks that
-    don't divide a row."""
+def _chunks(batch: pa.RecordBatch, items: Items) -> Iterator[tuple[np.ndarray, ...]]:
+    """Rows, places, features and steps of all words, in chunks that don't divide
+    a row."""
     row, place, word, step = _steps(batch)
     feature = items.features[word]
-    heavy = weights[feature] > 0
-    row, place, feature, step = row[heavy], place[heavy], feature[heavy], step[heavy]
     first = 0
     while first < len(row):
         last = len(row) if len(row) - first <= CHUNK else int(np.searchsorted(row, row[first + CHUNK], "left"))
@@ -159,58 +157,57 @@ def _telling(batch: pa.RecordBatch, items: Items, weights: np.ndarray) -> Iterat
         first = last
 
 
-def _meetings(shared):
-    """Pairs of features, as one number, and the passages in which they meet."""
-    def added(pairs: list[np.ndarray], times: list[np.ndarray]) -> pa.RecordBatch:
-        found, inverse = np.unique(np.concatenate(pairs), return_inverse=True)
-        return pa.RecordBatch.from_arrays(
-            [pa.array(found.astype(np.int64)), pa.array(np.bincount(inverse, np.concatenate(times), len(found)))], ["pair", "n"])
+class StepProducts:
+    """Products of step vectors with matrices.  Most words are among a few common
+    features, which go through one dense product; the others are added row by row."""
+
+    def __init__(self, common: np.ndarray):
+        self.common = common
+        self.column = np.full(FEATURES, -1)
+        self.column[common] = np.arange(len(common))
+
+    def read(self, feature: np.ndarray, step: np.ndarray) -> np.ndarray:
+        """Take in the words of a chunk; returns the numbers of its steps."""
+        new = np.concatenate([[True], step[1:] != step[:-1]])
+        at, column = np.cumsum(new) - 1, self.column[feature]
+        often, n = column >= 0, int(at[-1]) + 1
+        cells = np.bincount(at[often] * len(self.common) + column[often], minlength=n * len(self.common))
+        self.counts = cells.reshape(n, len(self.common)).astype(np.float32)
+        self.at, self.feature = at[~often], feature[~often]
+        return step[new]
+
+    def times(self, matrix: np.ndarray) -> np.ndarray:
+        """For each step, the sum of its features' rows."""
+        out = self.counts @ matrix[self.common]
+        if len(self.at):
+            found, sums = _sums(matrix[self.feature], self.at)
+            out[found] += sums
+        return out
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights = shared.value
-        pairs, times, size = [], [], 0
-        for batch in batches:
-            _, _, word, step = _steps(batch)
-            feature = items.features[word]
-            heavy = weights[feature] > 0
-            feature, step = feature[heavy], step[heavy]
-            # Words of one step share two passages, those of neighbouring steps one.
-            # A pair is kept once, the smaller feature first.
-            pairs.append(feature * FEATURES + feature)
-            times.append(np.full(len(feature), 2.0))
-            at, ahead = np.arange(len(feature)), 1
-            while len(at := at[at < len(feature) - ahead]):
-                apart = step[at + ahead] - step[at]
-                at, apart = at[apart <= 1], apart[apart <= 1]
-                a, b = feature[at], feature[at + ahead]
-                pairs.append(np.minimum(a, b) * FEATURES + np.maximum(a, b))
-                times.append((2.0 - apart) * (1 + (a == b)))
-                size += len(at)
-                ahead += 1
-            if size >= GATHERED:
-                yield added(pairs, times)
-                pairs, times, size = [], [], 0
-        if pairs:
-            yield added(pairs, times)
-    return run
+    def add_back(self, total: np.ndarray, rows: np.ndarray) -> None:
+        """Add each step's row to the sums of its features."""
+        total[self.common] += self.counts.T @ rows
+        if len(self.at):
+            order = np.argsort(self.feature, kind="stable")
+            found, sums = _sums(rows[self.at[order]], self.feature[order])
+            total[found] += sums
 
 
 def _products(shared):
-    """For each feature, its meetings with others times their random rows."""
+    """The passages' part of A'(A R) for a random matrix R, by groups of features."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights, mixed = shared.value
+        items, weights, common, mixed = shared.value
+        products, weighted = StepProducts(common), (mixed * weights[:, None]).astype(np.float32)
         total = np.zeros(mixed.shape)
         for batch in batches:
-            a, b = np.divmod(batch.column(0).to_numpy(), FEATURES)
-            n = batch.column(1).to_numpy() * weights[a] * weights[b]
-            apart = a != b
-            own, other, scale = (np.concatenate([x, y[apart]]) for x, y in ((a, b), (b, a), (n, n)))
-            order = np.argsort(own, kind="stable")
-            found, sums = _sums(mixed[other[order]] * scale[order][:, None], own[order])
-            total[found] += sums
-        for own in np.flatnonzero(total.any(axis=1)):
-            yield pa.RecordBatch.from_arrays([pa.array([own], pa.int32()), pa.array([total[own].astype(np.float32).tobytes()], pa.binary())],
-                                             ["feature", "sums"])
+            for _, _, feature, step in _chunks(batch, items):
+                found = products.read(feature, step)
+                number, whole = _passages(found, products.times(weighted))
+                products.add_back(total, whole[np.searchsorted(number, found)] + whole[np.searchsorted(number, found - 1)])
+        total = (total * weights[:, None]).astype(np.float32)
+        for first in range(0, FEATURES, FEATURE_GROUP):
+            if (own := total[first:first + FEATURE_GROUP]).any():
+                yield pa.RecordBatch.from_arrays([pa.array([first], pa.int32()), pa.array([own.tobytes()], pa.binary())], ["feature", "sums"])
     return run
 
 
@@ -220,18 +217,16 @@ def _added(key: tuple, rows: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
                                      ["feature", "sums"])
 
 
-def latent_space(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndarray:
+def latent_space(words: DataFrame, items: Items, weights: np.ndarray, common: np.ndarray) -> np.ndarray:
     """Orthonormal basis (features, rank) of the passages' and items' main
     directions, from one pass over the passages."""
     context = words.sparkSession.sparkContext
     mixed = np.random.default_rng(13).normal(size=(FEATURES, RANK))
-    meetings = (words.mapInArrow(_meetings(context.broadcast((items, weights))), "pair long, n double")
-                .groupBy("pair").agg(F.sum("n").alias("n")))
-    rows = (meetings.mapInArrow(_products(context.broadcast((weights, mixed))), "feature int, sums binary")
+    rows = (words.mapInArrow(_products(context.broadcast((items, weights, common, mixed))), "feature int, sums binary")
             .groupBy("feature").applyInArrow(_added, "feature int, sums binary").collect())
     product = np.zeros((FEATURES, RANK))
     for feature, sums in rows:
-        product[feature] = np.frombuffer(sums, np.float64)
+        product[feature:feature + FEATURE_GROUP] = np.frombuffer(sums, np.float64).reshape(-1, RANK)
     # Items weigh as much as all passages, so that no item's direction is lost.
     own = items.vectors(weights).astype(np.float64)
     of_items = own.T @ (own @ mixed)
@@ -247,26 +242,18 @@ def latent_space(words: DataFrame, items: Items, weights: np.ndarray) -> np.ndar
 
 def _matches(shared):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        items, weights, basis = shared.value
-        vectors = items.vectors(weights)
-        queries = vectors @ basis
-        # No passage is closer to an item than its words' greatest shares allow.
-        most = vectors.max(axis=0, initial=0) ** 2
+        items, weights, common, basis = shared.value
+        # Each feature's part in the product of a passage and an item in the latent space.
+        closeness = (basis * weights[:, None]) @ (items.vectors(weights) @ basis).T
+        products, squares = StepProducts(common), weights[:, None] ** 2
         for batch in batches:
             found: dict[tuple[int, int], tuple[float, float]] = {}
             places = batch.column(1).offsets.to_numpy()
             all_places, all_words = batch.column(1).flatten().to_numpy(), batch.column(2).flatten().to_numpy()
-            for row, place, feature, step in _telling(batch, items, weights):
-                number, sums = _passages(*_sums(np.stack([weights[feature] ** 2, most[feature]], 1), step))
-                near = number[sums[:, 1] >= MIN_COSINE ** 2]
-                norm = np.sqrt(sums[sums[:, 1] >= MIN_COSINE ** 2, 0])
-                used = np.isin(step, near) | np.isin(step - 1, near)
-                if not used.any():
-                    continue
-                steps, latent = _sums(basis[feature[used]] * weights[feature[used]][:, None], step[used])
-                own, latent = _passages(steps, latent)
-                latent = latent[np.searchsorted(own, near)] / norm[:, None]
-                cosine = latent @ queries.T
+            for row, place, feature, step in _chunks(batch, items):
+                steps = products.read(feature, step)
+                near, sums = _passages(steps, np.hstack([products.times(closeness), products.times(squares)]))
+                cosine = sums[:, :-1] / np.sqrt(sums[:, -1:])
                 for k, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
                     at = np.searchsorted(step, near[k])
                     doc, begin = int(row[at]), (int(place[at]) // STEP - int(step[at] - near[k])) * STEP
@@ -310,8 +297,7 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
     ``benchmark`` has item_id, text and perhaps answer.  Returns (id, item_id,
     cosine, overlap), a row for each document and item; ``overlap`` is the share
     of the item's words that a passage has in order.  Null and empty texts, null
-    items, those of fewer than eight words and those of nothing but very common
-    words match nothing.  Repeated documents
+    items, and those of fewer than eight words match nothing.  Repeated documents
     match alike, and items with equal texts all match.  Other columns are not
     read.  An empty table on either side gives no rows.
     """
@@ -326,9 +312,10 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
         counts = dict(words.mapInArrow(_step_counts(shared), "feature int, n long").groupBy("feature").agg(F.sum("n")).collect())
         steps = counts.get(-1, 0)
         seen = np.array([counts.get(k, 0) for k in range(FEATURES)], np.float64)
-        weights = np.where(seen <= max(MAX_SHARE * steps, 20), np.log((2 + steps) / (1 + seen)), 0).astype(np.float32)
-        basis = latent_space(words, items, weights)
-        found = words.mapInArrow(_matches(spark.sparkContext.broadcast((items, weights, basis))),
+        weights = np.log1p((1 + steps) / (1 + seen)).astype(np.float32)
+        common = np.argsort(-seen, kind="stable")[:COMMON]
+        basis = latent_space(words, items, weights, common)
+        found = words.mapInArrow(_matches(spark.sparkContext.broadcast((items, weights, common, basis))),
                                  "id long, item_id string, cosine double, overlap double")
         result = result.union(found)
     return result

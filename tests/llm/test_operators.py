@@ -163,3 +163,11 @@ def test_benchmark_passages_are_found_and_others_left_alone(spark):
     got = {(r.id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows + noise + ODD[:-1], SCHEMA), benchmark).collect()}
     assert got == {(k, str(k)) for k in range(10)} | {(77, "11")}
     assert common_subsequence([1, 2, 3, 4, 5], [9, 1, 3, 9, 5, 2]) == 3
+
+
+def test_benchmark_item_in_most_documents_is_found_in_all(spark):
+    item = " ".join(f"quiz{k}" for k in range(30))
+    rows = [(k, f"{prose(k, 60)} {item if k % 4 else ''} {prose(k + 900, 200)}", "n") for k in range(400)]
+    benchmark = spark.createDataFrame([(1, item), (2, prose(5000, 30))], "item_id long, text string")
+    got = {(r.id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert got == {(k, "1") for k in range(400) if k % 4}
