@@ -5,7 +5,8 @@ benchmark's words.  Every such word has a weight, however common it is: an item
 many documents hold makes its own words common.  A randomised decomposition of these
 vectors and the benchmark's gives a latent space: Spark multiplies the passages with a
 random matrix, and the driver finds the product's factors, for which its work depends
-on the number of features alone.  Passages close to an item there are candidates.  They are confirmed by the longest common subsequence of words; where it
+on the number of features alone.  Passages close to an item there are candidates; of a
+long item, each part of about a passage's length is compared.  They are confirmed by the longest common subsequence of words; where it
 leaves room for doubt, as in a paraphrase, the item's answer must be there as well.
 
 Benchmarks come in blocks of bounded size, each searched against all documents.
@@ -29,7 +30,8 @@ from .words import hashed_texts
 STEP = 24
 FEATURES = 4096
 RANK = 256
-BLOCK_ITEMS, BLOCK_WORDS = 224, 50_000
+# Longest part of an item that is compared with passages, and parts in a block.
+PART_WORDS, BLOCK_PARTS = 64, 224
 # So many of the most common features are multiplied as a dense matrix.
 COMMON = 256
 MIN_COSINE = 0.35
@@ -55,6 +57,11 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def part_count(words: int) -> int:
+    """Parts of equal length into which an item is cut."""
+    return max(1, -(-words // PART_WORDS))
+
+
 class Items:
     """A block of benchmark items as sequences of word numbers."""
 
@@ -65,6 +72,9 @@ class Items:
         self.words = [np.searchsorted(self.vocabulary, w).tolist() for w in words]
         known = [w[np.isin(w, self.vocabulary)] for w in self._hashed(answers)]
         self.answers = [set(np.searchsorted(self.vocabulary, w).tolist()) for w in known]
+        # Item, start and end of each part.
+        self.parts = [(k, len(w) * n // count, len(w) * (n + 1) // count)
+                      for k, w in enumerate(self.words) for count in [part_count(len(w))] for n in range(count)]
         self.features = (self.vocabulary % np.uint64(FEATURES)).astype(np.int64)
         self.first_bits = np.zeros(1 << 16, bool)
         self.first_bits[self.vocabulary >> np.uint64(48)] = True
@@ -77,10 +87,11 @@ class Items:
         return out
 
     def vectors(self, weights: np.ndarray) -> np.ndarray:
-        """Unit TF-IDF vectors of the items."""
-        rows = np.zeros((len(self.words), FEATURES), np.float32)
-        for row, words in zip(rows, self.words):
-            np.add.at(row, self.features[words], weights[self.features[words]])
+        """Unit TF-IDF vectors of the items' parts."""
+        rows = np.zeros((len(self.parts), FEATURES), np.float32)
+        for row, (item, start, end) in zip(rows, self.parts):
+            features = self.features[self.words[item][start:end]]
+            np.add.at(row, features, weights[features])
         return rows / np.maximum(np.linalg.norm(rows, axis=1, keepdims=True), 1e-9)
 
 
@@ -221,12 +232,14 @@ def latent_space(words: DataFrame, items: Items, weights: np.ndarray, common: np
     """Orthonormal basis (features, rank) of the passages' and items' main
     directions, from one pass over the passages."""
     context = words.sparkSession.sparkContext
-    mixed = np.random.default_rng(13).normal(size=(FEATURES, RANK))
+    # An item too long for a block has more parts than usual; each keeps its direction.
+    rank = min(FEATURES, max(RANK, len(items.parts) + RANK - BLOCK_PARTS))
+    mixed = np.random.default_rng(13).normal(size=(FEATURES, rank))
     rows = (words.mapInArrow(_products(context.broadcast((items, weights, common, mixed))), "feature int, sums binary")
             .groupBy("feature").applyInArrow(_added, "feature int, sums binary").collect())
-    product = np.zeros((FEATURES, RANK))
+    product = np.zeros((FEATURES, rank))
     for feature, sums in rows:
-        product[feature:feature + FEATURE_GROUP] = np.frombuffer(sums, np.float64).reshape(-1, RANK)
+        product[feature:feature + FEATURE_GROUP] = np.frombuffer(sums, np.float64).reshape(-1, rank)
     # Items weigh as much as all passages, so that no item's direction is lost.
     own = items.vectors(weights).astype(np.float64)
     of_items = own.T @ (own @ mixed)
@@ -254,20 +267,21 @@ def _matches(shared):
                 steps = products.read(feature, step)
                 near, sums = _passages(steps, np.hstack([products.times(closeness), products.times(squares)]))
                 cosine = sums[:, :-1] / np.sqrt(sums[:, -1:])
-                for k, item in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                for k, part in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                    item, start, end = items.parts[part]
                     at = np.searchsorted(step, near[k])
                     doc, begin = int(row[at]), (int(place[at]) // STEP - int(step[at] - near[k])) * STEP
                     words, size = items.words[item], len(items.words[item])
                     if size < MIN_ITEM_WORDS or found.get((doc, item), (0, 0))[1] >= SURE:
                         continue
                     low, high = np.searchsorted(all_places[places[doc] - places[0]:places[doc + 1] - places[0]],
-                                                [begin - size, begin + 2 * STEP + size]) + places[doc] - places[0]
+                                                [begin - end, begin + 2 * STEP + size - start]) + places[doc] - places[0]
                     text = all_words[low:high].tolist()
                     overlap = common_subsequence(words, text) / size
                     answer = items.answers[item]
                     if overlap >= SURE or overlap >= PERHAPS and len(answer & set(text)) >= MIN_ANSWER * len(answer):
                         before = found.get((doc, item), (0.0, 0.0))
-                        found[doc, item] = max(before[0], float(cosine[k, item])), max(before[1], overlap)
+                        found[doc, item] = max(before[0], float(cosine[k, part])), max(before[1], overlap)
             rows = [(batch.column(0)[doc].as_py(), items.ids[item], c, o) for (doc, item), (c, o) in found.items()]
             yield pa.RecordBatch.from_arrays(
                 [pa.array(c, t) for c, t in zip(zip(*rows) if rows else [[]] * 4, (pa.int64(), pa.string(), pa.float64(), pa.float64()))],
@@ -282,11 +296,12 @@ def _blocks(benchmark: DataFrame) -> Iterator[Items]:
     rows, size = [], 0
     for row in (benchmark.select(F.col("item_id").cast("string"), F.col("text").cast("string"), answer.alias("answer"))
                 .where("text is not null").toLocalIterator()):
-        rows.append((row[0], row[1], row[2] or row[1].rstrip(" .?!").rpartition(". ")[2]))
-        size += len(row[1].split())
-        if len(rows) == BLOCK_ITEMS or size >= BLOCK_WORDS:
+        parts = part_count(len(row[1].split()))
+        if rows and size + parts > BLOCK_PARTS:
             yield Items(*map(list, zip(*rows)))
             rows, size = [], 0
+        rows.append((row[0], row[1], row[2] or row[1].rstrip(" .?!").rpartition(". ")[2]))
+        size += parts
     if rows:
         yield Items(*map(list, zip(*rows)))
 

@@ -171,3 +171,15 @@ def test_benchmark_item_in_most_documents_is_found_in_all(spark):
     benchmark = spark.createDataFrame([(1, item), (2, prose(5000, 30))], "item_id long, text string")
     got = {(r.id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
     assert got == {(k, "1") for k in range(400) if k % 4}
+
+
+def test_copies_of_long_benchmark_items_are_found(spark):
+    def text(name, words):
+        return " ".join(f"{name}{k}" for k in range(words))
+    items = [text(f"long{n}x", 600 + 300 * n) for n in range(4)]
+    rows = [(k, f"{text(f'own{k}x', 50 + k)} {items[k] if k < 4 else ''} {prose(k, 80)}", "n") for k in range(40)]
+    benchmark = spark.createDataFrame([*enumerate(items), (9, text("vast", 16_000))], "item_id long, text string")
+    rows.append((50, text("vast", 16_000), "n"))
+    rows.append((51, " ".join(items[0].split()[:200]), "n"))
+    got = {(r.id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
+    assert got == {(k, str(k)) for k in range(4)} | {(50, "9")}
