@@ -3,8 +3,8 @@
 The filter holds, for every n-gram, its count on a logarithmic scale: one entry for
 each level up to the count's.  Asking for one level after the other until one is
 missing gives the count back, never too low, and rarely too high, since each further
-level needs another false positive.  The filter goes to all workers; its size is
-bounded, and where the n-grams would not fit, the rarest count as unseen.
+level needs another false positive.  The filter grows with the n-grams.  It goes to
+the workers in slices of bounded size, one pass over the texts for each.
 
 Probabilities mix a word pair's frequency after its first word with the word's own
 frequency, so that unseen pairs and words keep a share.  A pair seen once gets none
@@ -17,10 +17,10 @@ the most frequent words are broadcast; all other words are looked up by a join.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -32,7 +32,7 @@ from .words import hashed_texts, mix
 BLOCK_BITS = 1 << 20
 HASHES = 6
 BITS_PER_ENTRY = 9
-MAX_BLOCKS = 1024  # 128 MB
+SLICE_BLOCKS = 1024  # 128 MB
 LEVEL_BASE = 1.5
 PAIR_WEIGHT = 0.3
 FREQUENT_WORDS = 1 << 18
@@ -85,16 +85,16 @@ def _count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class LogFrequencyFilter:
-    """Counts of n-grams on a logarithmic scale, in blocks of a Bloom filter."""
+    """Counts of n-grams on a logarithmic scale: a slice of a Bloom filter's blocks,
+    from block ``first`` on."""
 
-    def __init__(self, blocks: int, least: dict[int, int], bits: np.ndarray | None = None):
-        self.blocks, self.least = blocks, least
-        self.bits = bits
+    def __init__(self, blocks: int, first: int = 0, bits: np.ndarray | None = None):
+        self.blocks, self.first, self.bits = blocks, first, bits
 
-    def levels(self, counts: np.ndarray, kind: int) -> np.ndarray:
-        """Entries for each count: none below the least count that is held."""
-        return np.where(counts < self.least[kind], 0, 1 + np.floor(
-            np.log(np.maximum(counts, 1) / self.least[kind]) / np.log(LEVEL_BASE) + 1e-9)).astype(np.int64)
+    @staticmethod
+    def levels(counts: np.ndarray) -> np.ndarray:
+        """Entries for each count."""
+        return 1 + np.floor(np.log(counts) / np.log(LEVEL_BASE) + 1e-9).astype(np.int64)
 
     def block(self, keys: np.ndarray) -> np.ndarray:
         return (keys >> np.uint64(32)) % np.uint64(self.blocks)
@@ -108,11 +108,12 @@ class LogFrequencyFilter:
             yield own % np.uint64(BLOCK_BITS)
             own = own + step
 
-    def counts(self, keys: np.ndarray, kind: int) -> np.ndarray:
-        """Approximate count of each n-gram, 0 if unseen."""
-        found = np.zeros(len(keys), np.int64)
-        left = np.arange(len(keys))
-        start = self.block(keys) * np.uint64(BLOCK_BITS)
+    def found(self, keys: np.ndarray) -> np.ndarray:
+        """Level of each n-gram's count, 0 if unseen or in another slice."""
+        found = np.zeros(len(keys), np.uint8)
+        start = (self.block(keys).astype(np.int64) - self.first) * BLOCK_BITS
+        left = np.flatnonzero((start >= 0) & (start < 8 * len(self.bits)))
+        start = start.astype(np.uint64)
         level = 0
         while len(left):
             level += 1
@@ -122,16 +123,16 @@ class LogFrequencyFilter:
                 sure &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
             left = left[sure]
             found[left] = level
-        return np.where(found > 0, self.least[kind] * LEVEL_BASE ** (found - 0.5), 0.0)
+        return found
 
 
 def _filled(empty: LogFrequencyFilter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         blocks: dict[int, np.ndarray] = {}
         for batch in batches:
-            kinds, keys, counts = (batch.column(k).to_numpy() for k in range(3))
+            keys, counts = (batch.column(k).to_numpy() for k in range(2))
             keys = keys.view(np.uint64)
-            levels = np.where(kinds == 1, empty.levels(counts, 1), empty.levels(counts, 2))
+            levels = empty.levels(counts)
             own = empty.block(keys).astype(np.int64)
             for number in np.unique(own):
                 bits = blocks.setdefault(int(number), np.zeros(BLOCK_BITS, bool))
@@ -146,31 +147,60 @@ def _filled(empty: LogFrequencyFilter):
     return run
 
 
-def build_filter(counts: DataFrame) -> LogFrequencyFilter:
-    """Filter over (words, key, n): counts n of single words and of word pairs.
-
-    The least count held starts at 1 for words and 2 for pairs, and rises only
-    where the entries would need more than MAX_BLOCKS blocks."""
-    level = F.floor(F.log(F.col("n").cast("double")) / np.log(LEVEL_BASE) + 1e-9).cast("int")
-    # A few dozen rows: n-grams by level of their count.
-    sizes = [(r[0], r[1], r[2]) for r in counts.groupBy("words", level.alias("level")).agg(F.count("*")).collect()]
-    raised = 0
-    while True:
-        held = {1: LEVEL_BASE ** raised, 2: max(2, LEVEL_BASE ** raised)}
-        entries = sum(n * (1 + at - max(raised, words - 1)) for words, at, n in sizes if at >= max(raised, words - 1))
-        blocks = max(1, -(-entries * BITS_PER_ENTRY // BLOCK_BITS))
-        if blocks <= MAX_BLOCKS:
-            break
-        raised += 1
-    empty = LogFrequencyFilter(int(blocks), held)
-    kept = counts.where(F.col("n") >= F.when(F.col("words") == 1, held[1]).otherwise(held[2]))
-    number = F.pmod(F.shiftrightunsigned("key", 32), F.lit(int(blocks)))
-    rows = (kept.select("words", "key", "n").repartition(number)
-            .mapInArrow(_filled(empty), "block long, bits binary").collect())
-    bits = np.zeros(int(blocks) * BLOCK_BITS // 8, np.uint8)
+def filter_blocks(counts: DataFrame) -> int:
+    """Blocks that a filter over (words, key, n) needs."""
+    level = F.floor(F.log(F.col("n").cast("double")) / np.log(LEVEL_BASE) + 1e-9) + 1
+    entries = counts.agg(F.coalesce(F.sum(level), F.lit(0))).first()[0]
+    return max(1, -(-int(entries) * BITS_PER_ENTRY // BLOCK_BITS))
+
+
+def filter_slice(counts: DataFrame, blocks: int, first: int) -> LogFrequencyFilter:
+    """The slice from block ``first`` on of a filter over (words, key, n)."""
+    size = min(SLICE_BLOCKS, blocks - first)
+    number = F.pmod(F.shiftrightunsigned("key", 32), F.lit(blocks))
+    rows = (counts.where(number.between(first, first + size - 1)).select("key", "n").repartition(number)
+            .mapInArrow(_filled(LogFrequencyFilter(blocks)), "block long, bits binary").collect())
+    bits = np.zeros(size * BLOCK_BITS // 8, np.uint8)
     for block, own in rows:
-        bits[block * BLOCK_BITS // 8:(block + 1) * BLOCK_BITS // 8] = np.frombuffer(own, np.uint8)
-    return LogFrequencyFilter(int(blocks), held, bits)
+        bits[(block - first) * BLOCK_BITS // 8:(block - first + 1) * BLOCK_BITS // 8] = np.frombuffer(own, np.uint8)
+    return LogFrequencyFilter(blocks, first, bits)
+
+
+def _log_chances(single: np.ndarray, pair: np.ndarray, bounds: np.ndarray, total: int, vocabulary: int) -> np.ndarray:
+    """Log10 probability of each text from its tokens' levels, alone and in pairs."""
+    single, pair = (np.where(x > 0, LEVEL_BASE ** (x - 0.5), 0.0) for x in (single, pair))
+    before = np.empty_like(single)
+    before[1:] = single[:-1]
+    before[bounds[:-1]] = single[bounds[1:] - 1]  # a text starts after an end, its last token
+    share = np.minimum(pair / np.maximum(before, 1), 1)
+    chance = PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (single + 1) / (total + vocabulary + 1)
+    return np.add.reduceat(np.log10(chance), bounds[:-1])
+
+
+def _levels(shared):
+    """Levels of each text's tokens in one slice, two bytes a token."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = shared.value
+        for batch in batches:
+            for first, words, bounds in hashed_texts(batch.column(1)):
+                own, bounds = tokens(words, bounds)
+                both = np.stack([held.found(own), held.found(pairs(own, bounds))], 1)
+                offsets = pa.py_buffer((2 * bounds).astype(np.int32))
+                levels = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(both.tobytes())])
+                yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bounds) - 1), levels], ["row", "levels"])
+    return run
+
+
+def _joined_scores(total: int, vocabulary: int):
+    """Scores from the levels that all slices gave."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            scores = []
+            for parts in batch.column(1):
+                both = np.max([np.frombuffer(x.as_buffer(), np.uint8) for x in parts], axis=0).reshape(-1, 2)
+                scores.append(_log_chances(both[:, 0], both[:, 1], np.array([0, len(both)]), total, vocabulary)[0])
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(scores, pa.float64())], ["row", "score"])
+    return run
 
 
 def _scores(shared, total: int, vocabulary: int):
@@ -179,32 +209,24 @@ def _scores(shared, total: int, vocabulary: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, frequent, true_counts = shared.value
-        row = TaskContext.get().partitionId() << 33
         for batch in batches:
-            for first, words, bounds in hashed_texts(batch.column(1)):
+            for first, words, bounds in hashed_texts(batch.column(2)):
                 own, bounds = tokens(words, bounds)
                 n = len(bounds) - 1
                 distinct, inverse = np.unique(own, return_inverse=True)
                 at = np.minimum(np.searchsorted(frequent, distinct), max(len(frequent) - 1, 0))
                 known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
                 logs = np.where(known, np.log10(true_counts[at] + 1.0), 0.0) if len(frequent) else np.zeros(len(distinct))
-                single = held.counts(distinct, 1)[inverse]
-                before = np.empty_like(single)
-                before[1:] = single[:-1]
-                end = np.searchsorted(distinct, END)
-                before[bounds[:-1]] = single[np.flatnonzero(inverse == end)[0]]
-                pair = held.counts(pairs(own, bounds), 2)
-                share = np.minimum(pair / np.maximum(before, 1), 1)
-                chance = PAIR_WEIGHT * share + (1 - PAIR_WEIGHT) * (single + 1) / (total + vocabulary + 1)
+                scores = np.full(n, np.nan) if held is None else _log_chances(
+                    held.found(distinct)[inverse], held.found(pairs(own, bounds)), bounds, total, vocabulary)
                 of, here = bounds[:-1], known[inverse]
                 rare = np.concatenate([[0], np.cumsum(~here)])[bounds]
                 yield pa.RecordBatch.from_arrays([
-                    pa.array(row + np.arange(n)), batch.column(0).slice(first, n), pa.array(np.diff(bounds)),
+                    batch.column(0).slice(first, n), batch.column(1).slice(first, n), pa.array(np.diff(bounds)),
                     pa.array(np.add.reduceat(here.astype(np.int64), of)), pa.array(np.add.reduceat(logs[inverse], of)),
-                    pa.array(np.add.reduceat(np.log10(chance), of)),
+                    pa.array(scores),
                     pa.ListArray.from_arrays(pa.array(rare.astype(np.int32)), pa.array(own[~here].view(np.int64)))],
                     schema=schema)
-                row += n
     return run
 
 
@@ -229,11 +251,23 @@ def log_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", te
     top = single.orderBy(F.desc("n"), "key").limit(FREQUENT_WORDS).toPandas()
     frequent = top["key"].to_numpy(np.int64).view(np.uint64)
     order = np.argsort(frequent)
-    shared = spark.sparkContext.broadcast((build_filter(counts), frequent[order], top["n"].to_numpy(np.int64)[order]))
-
-    scored = stored(docs.select(F.col(id_col).cast("long").alias("id"), text).mapInArrow(
+    texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col(id_col).cast("long").alias("id"), text)
+    blocks, levels = filter_blocks(counts), []
+    held = filter_slice(counts, blocks, 0) if blocks <= SLICE_BLOCKS else None
+    if held is None:
+        texts = stored(texts, "numbered_texts")  # every pass must see the same row numbers
+        for first in range(0, blocks, SLICE_BLOCKS):
+            part = spark.sparkContext.broadcast(filter_slice(counts, blocks, first))
+            levels.append(stored(texts.select("row", "text").mapInArrow(_levels(part), "row long, levels binary"), "text_levels"))
+            part.destroy()
+    shared = spark.sparkContext.broadcast((held, frequent[order], top["n"].to_numpy(np.int64)[order]))
+
+    scored = stored(texts.mapInArrow(
         _scores(shared, total, vocabulary), "row long, id long, n_tokens long, n_known long, logs double, score double, "
         "others array<long>"), "text_scores")
+    if levels:
+        joined = reduce(DataFrame.union, levels).groupBy("row").agg(F.collect_list("levels").alias("levels"))
+        scored = scored.drop("score").join(joined.mapInArrow(_joined_scores(total, vocabulary), "row long, score double"), "row")
     others = (scored.select("row", F.explode("others").alias("key")).join(single, "key")
               .groupBy("row").agg(F.count("*").alias("more"), F.sum(F.log10(F.col("n") + 1)).alias("more_logs")))
     zero = F.lit(0)

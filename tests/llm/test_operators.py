@@ -183,3 +183,14 @@ def test_copies_of_long_benchmark_items_are_found(spark):
     rows.append((51, " ".join(items[0].split()[:200]), "n"))
     got = {(r.id, r.item_id) for r in benchmark_matches(spark.createDataFrame(rows, SCHEMA), benchmark).collect()}
     assert got == {(k, str(k)) for k in range(4)} | {(50, "9")}
+
+
+def test_language_model_keeps_every_count_when_the_filter_needs_many_slices(spark, monkeypatch):
+    rows = [(k, prose(k, 400) + "".join(f" w{k}x{n}" for n in range(900)), "n") for k in range(200)]
+    frame = spark.createDataFrame(rows + ODD, SCHEMA)
+
+    def scores():
+        return sorted((r.id or -1, r.n_tokens, r.score) for r in bloom_lm.log_probabilities(frame, frame.doc_id < 150).collect())
+    whole = scores()
+    monkeypatch.setattr(bloom_lm, "SLICE_BLOCKS", 1)
+    assert scores() == [(k, n, pytest.approx(score)) for k, n, score in whole]
