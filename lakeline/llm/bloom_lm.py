@@ -7,8 +7,7 @@ level needs another false positive.  The filter grows with the n-grams.  It goes
 the workers in slices of bounded size, one pass over the texts for each.
 
 Probabilities mix a word pair's frequency after its first word with the word's own
-frequency, so that unseen pairs and words keep a share.  A pair seen once gets none
-of its own: the smoothing covers it, and most pairs need no entry.
+frequency, so that unseen pairs and words keep a share.
 
 Beside the model stands an exact base score with the words' true counts.  Counts of
 the most frequent words are broadcast; all other words are looked up by a join.
@@ -244,7 +243,7 @@ def log_probabilities(docs: DataFrame, learn: Column, id_col: str = "doc_id", te
     spark = docs.sparkSession
     text = F.col(text_col).cast("string").alias("text")
     counts = (docs.where(F.coalesce(learn, F.lit(False))).select(text).mapInArrow(_count, "words byte, key long, n long")
-              .groupBy("words", "key").agg(F.sum("n").alias("n")).where("words = 1 or n > 1"))
+              .groupBy("words", "key").agg(F.sum("n").alias("n")))
     counts = stored(counts, "ngram_counts")
     single = counts.where("words = 1").select("key", "n")
     total, vocabulary = single.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()

@@ -194,3 +194,11 @@ def test_language_model_keeps_every_count_when_the_filter_needs_many_slices(spar
     whole = scores()
     monkeypatch.setattr(bloom_lm, "SLICE_BLOCKS", 1)
     assert scores() == [(k, n, pytest.approx(score)) for k, n, score in whole]
+
+
+def test_language_model_knows_word_pairs_seen_once(spark):
+    words = [f"rare{k}" for k in range(50)]
+    rows = [(1, " ".join(words), "n"), (2, " ".join(words), "n"), (3, " ".join(words[::-1]), "n")]
+    frame = spark.createDataFrame(rows, SCHEMA)
+    got = {r.id: r.score for r in bloom_lm.log_probabilities(frame, frame.doc_id == 1).collect()}
+    assert got[1] == got[2] > got[3] + 10
