@@ -1,9 +1,9 @@
 """How far the sources of a corpus differ in the words they use.
 
 Every task counts the terms of its documents in memory.  When the counts fill their
-share of memory they are put out as a sorted run, cut into shards by a hash of the
-term, and counting starts afresh.  Each shard then merges its runs with a heap into
-corpus frequencies and drops rare terms there.
+share of memory they are put out as a run of sorted terms, cut into shards by a hash
+of the term, and counting starts afresh.  Each shard then merges its runs with a heap
+into corpus frequencies and drops rare terms there.
 
 Most terms are missing in most sources.  So the divergence of two sources starts
 from the value it has without any occurrence and is corrected for the terms that
@@ -15,7 +15,7 @@ from __future__ import annotations
 import heapq
 from collections import Counter, defaultdict
 from collections.abc import Iterator
-from itertools import groupby
+from itertools import count, repeat
 from zlib import crc32
 
 import numpy as np
@@ -40,7 +40,13 @@ SCALE = 1_000_000_000
 _TERM_BYTES = bytes(b + 32 if 65 <= b <= 90 else b if 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
 _SLICE = 1 << 20
 
-ENTRY = pa.struct([("lang", pa.string()), ("term", pa.binary()), ("source", pa.string()), ("docs", pa.int64()), ("uses", pa.int64())])
+# A run's terms in one language and shard.  Each term has as many entries as ``sizes``
+# says: a place in ``sources``, with the documents and uses there.
+RUN = pa.schema([("shard", pa.int64()), ("lang", pa.string()), ("terms", pa.list_(pa.binary())), ("sizes", pa.list_(pa.int64())),
+                 ("sources", pa.list_(pa.string())), ("source", pa.list_(pa.int64())), ("docs", pa.list_(pa.int64())),
+                 ("uses", pa.list_(pa.int64()))])
+RUN_COLUMNS = ("shard long, lang string, terms array<binary>, sizes array<long>, sources array<string>, source array<long>,"
+               " docs array<long>, uses array<long>")
 
 
 def terms(text: bytes) -> Iterator[list[bytes]]:
@@ -57,32 +63,46 @@ class Postings:
     """Documents and uses of each term, by language and source."""
 
     def __init__(self):
-        self.docs: dict[tuple[str, str], Counter] = defaultdict(Counter)
-        self.uses: dict[tuple[str, str], Counter] = defaultdict(Counter)
+        self.docs: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
+        self.uses: dict[str, dict[str, Counter]] = defaultdict(lambda: defaultdict(Counter))
 
     def add(self, lang: str, source: str, text: bytes) -> int:
         """Count a text; how many entries it adds."""
-        own = Counter()
+        docs, uses = self.docs[lang][source], self.uses[lang][source]
+        before, own = len(docs), {b""}  # the empty term stands for the source itself
         for part in terms(text):
+            uses.update(part)
             own.update(part)
-        docs, uses = self.docs[lang, source], self.uses[lang, source]
-        before = len(docs)
-        docs.update(own.keys())
-        for term, n in own.items():
-            uses[term] += n
-        docs[b""] += 1  # the group itself, also without terms
+        docs.update(own)
         return len(docs) - before
 
-    def run(self, shards: int) -> pa.RecordBatch:
-        """All entries, sorted within each shard of terms."""
-        entries = sorted((crc32(term, crc32(lang.encode())) % shards, lang, term, source, n, self.uses[lang, source][term])
-                         for (lang, source), docs in self.docs.items() for term, n in docs.items())
-        shard = np.fromiter((e[0] for e in entries), np.int64, len(entries))
-        columns = [pa.array([e[k + 1] for e in entries], ENTRY[k].type) for k in range(len(ENTRY))]
-        firsts = np.flatnonzero(np.diff(shard, prepend=-1))
-        offsets = pa.array(np.append(firsts, len(entries)), pa.int32())
-        runs = pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(columns, fields=list(ENTRY)))
-        return pa.RecordBatch.from_arrays([pa.array(shard[firsts]), runs], ["shard", "run"])
+    def run(self, shards: int) -> Iterator[pa.RecordBatch]:
+        """All entries, a batch for each language and a row for each shard."""
+        for lang, groups in self.docs.items():
+            seed = crc32(lang.encode())
+            ordered = sorted(set().union(*groups.values()))
+            shard = np.fromiter((crc32(term, seed) % shards for term in ordered), np.int64, len(ordered))
+            by_shard = np.argsort(shard, kind="stable")
+            place = np.empty_like(by_shard)
+            place[by_shard] = np.arange(len(ordered))
+            number = dict(zip(ordered, place.tolist()))
+
+            def column(values) -> np.ndarray:
+                return np.concatenate([np.fromiter(values(source), np.int64, len(groups[source])) for source in groups])
+            term = column(lambda source: map(number.__getitem__, groups[source]))
+            by_term = np.argsort(term, kind="stable")
+            source = np.repeat(np.arange(len(groups)), [len(docs) for docs in groups.values()])[by_term]
+            docs = column(lambda source: groups[source].values())[by_term]
+            uses = column(lambda source: map(self.uses[lang][source].__getitem__, groups[source]))[by_term]
+
+            firsts = np.flatnonzero(np.diff(shard[by_shard], prepend=-1))
+            entries = np.searchsorted(term[by_term], np.append(firsts, len(ordered)))
+            edges, entries = pa.array(np.append(firsts, len(ordered)), pa.int32()), pa.array(entries, pa.int32())
+            lists = [pa.ListArray.from_arrays(at, pa.array(values)) for at, values in (
+                (edges, pa.array(ordered, pa.binary()).take(pa.array(by_shard))), (edges, np.bincount(term)))]
+            lists.append(pa.array([list(groups)] * len(firsts), pa.list_(pa.string())))
+            lists += [pa.ListArray.from_arrays(entries, pa.array(values)) for values in (source, docs, uses)]
+            yield pa.RecordBatch.from_arrays([pa.array(shard[by_shard][firsts]), pa.array([lang] * len(firsts)), *lists], schema=RUN)
 
 
 def _runs(shards: int, most: int):
@@ -92,35 +112,44 @@ def _runs(shards: int, most: int):
             for lang, source, text in zip(*(column.to_pylist() for column in batch.columns)):
                 held += postings.add(lang, source, text)
                 if held >= most:
-                    yield postings.run(shards)
+                    yield from postings.run(shards)
                     postings, held = Postings(), 0
-        if postings.docs:
-            yield postings.run(shards)
+        yield from postings.run(shards)
     return run
 
 
-def _entries(run: pa.ListScalar) -> Iterator[tuple]:
-    for first in range(0, len(run.values), 1000):
-        part = run.values.slice(first, 1000)
-        yield from zip(*(column.to_pylist() for column in part.flatten()))
+def _listed(run: int, terms: pa.Array) -> Iterator[tuple[bytes, int, int]]:
+    for first in range(0, len(terms), 1000):
+        yield from zip(terms.slice(first, 1000).to_pylist(), repeat(run), count(first))
 
 
 def _merged(least: int):
     def merge(table: pa.Table) -> pa.Table:
-        """Frequencies of one shard's terms, from its sorted runs."""
-        out = [], [], [], []
-        merged = heapq.merge(*map(_entries, table.column("run")))
-        for (lang, term), entries in groupby(merged, key=lambda e: e[:2]):
-            docs, uses = 0, Counter()
-            for _, _, source, in_docs, n in entries:
-                docs += in_docs
-                uses[source] += n
-            if docs >= least or not term:
-                for source, n in uses.items():
-                    for column, value in zip(out, (lang, term, source, n)):
-                        column.append(value)
-        return pa.Table.from_arrays([pa.array(column, kind) for column, kind in zip(out, (pa.string(), pa.binary(), pa.string(), pa.int64()))],
-                                    ["lang", "term", "source", "uses"])
+        """Frequencies of one shard's terms in a language, from its sorted runs."""
+        runs = [{name: table.column(name)[k].values for name in RUN.names[2:]} for k in range(len(table))]
+        numbers = [np.empty(len(run["terms"]), np.int64) for run in runs]
+        found: list[bytes] = []
+        for term, run, at in heapq.merge(*(_listed(k, run["terms"]) for k, run in enumerate(runs))):
+            if not found or found[-1] != term:
+                found.append(term)
+            numbers[run][at] = len(found) - 1
+
+        names: dict[str, int] = {}
+        own = [np.array([names.setdefault(name, len(names)) for name in run["sources"].to_pylist()]) for run in runs]
+        term = np.concatenate([np.repeat(number, run["sizes"].to_numpy()) for number, run in zip(numbers, runs)])
+        source = np.concatenate([places[run["source"].to_numpy()] for places, run in zip(own, runs)])
+        docs, uses = (np.concatenate([run[name].to_numpy() for run in runs]) for name in ("docs", "uses"))
+
+        in_docs = np.zeros(len(found), np.int64)
+        np.add.at(in_docs, term, docs)
+        kept = (in_docs >= least)[term] | (term == 0) & (found[0] == b"")
+        entry, back = np.unique(term[kept] * len(names) + source[kept], return_inverse=True)
+        total = np.zeros(len(entry), np.int64)
+        np.add.at(total, back, uses[kept])
+        return pa.Table.from_arrays(
+            [pa.array([table.column("lang")[0].as_py()] * len(entry), pa.string()),
+             pa.array(found, pa.binary()).take(pa.array(entry // len(names))),
+             pa.array(list(names), pa.string()).take(pa.array(entry % len(names))), pa.array(total)], ["lang", "term", "source", "uses"])
     return merge
 
 
@@ -133,9 +162,8 @@ def term_frequencies(docs: DataFrame, least_documents: int = LEAST_DOCUMENTS, ru
     own = docs.select(*(F.coalesce(F.col(c).cast("string"), F.lit("")).alias(c) for c in ("lang", "source")),
                       F.coalesce(F.col("text").cast("string"), F.lit("")).cast("binary").alias("text"))
     shards = 1 + docs.count() // SHARD_DOCUMENTS
-    entry = "struct<lang: string, term: binary, source: string, docs: long, uses: long>"
-    runs = own.mapInArrow(_runs(shards, run_entries), f"shard long, run array<{entry}>")
-    found = runs.groupBy("shard").applyInArrow(_merged(least_documents), "lang string, term binary, source string, uses long")
+    runs = own.mapInArrow(_runs(shards, run_entries), RUN_COLUMNS)
+    found = runs.groupBy("shard", "lang").applyInArrow(_merged(least_documents), "lang string, term binary, source string, uses long")
     return found.select("lang", "source", F.col("term").cast("string").alias("term"), "uses")
 
 
