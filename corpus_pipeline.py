@@ -2,6 +2,11 @@
 
 Each stage takes what the one before it kept, written as Parquet, and the folder of
 input tables.  All but the last return the columns of ``documents``.
+
+Null texts are empty texts.  Rows are told apart by their place in the table, so rows
+without an id and rows that share one are judged each by its own text; of repeated
+rows one stays.  Other columns are kept as they are, whatever their names, and an
+empty table stays empty.
 """
 
 from __future__ import annotations
@@ -20,6 +25,15 @@ from lakeline.llm.storage import stored
 from lakeline.tables import table_path
 
 
+def _numbered(docs: DataFrame) -> DataFrame:
+    """The row as one struct, its text, and a number that is the same at each reading of a stored table."""
+    return docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number"), "text")
+
+
+def _without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
+    return _numbered(docs).join(numbers, "number", "left_anti").select("row.*")
+
+
 def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that the quality rules reject."""
     whole = F.struct(*docs.columns).alias("row")
@@ -30,9 +44,10 @@ def keep_good_text(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Cut line runs that repeat an earlier one; a document of which nothing is
     left goes.  ``n_chars`` follows the text."""
-    cut = without_repeated_runs(docs)
+    cut = without_repeated_runs(_numbered(docs), id_col="number")
     empty = F.regexp_replace("text", WORD_BREAK, "") == ""
-    left = cut.where(~F.coalesce((F.col("n_removed_lines") > 0) & empty, F.lit(False))).select(*docs.columns)
+    left = (cut.where(~F.coalesce((F.col("n_removed_lines") > 0) & empty, F.lit(False)))
+            .select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns)))
     if "n_chars" not in docs.columns:
         return left
     return left.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
@@ -40,14 +55,14 @@ def cut_repeated_lines(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near-duplicates."""
-    copies = near_duplicates(docs).where("not kept").select(F.col("id").alias("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    copies = near_duplicates(_numbered(docs), id_col="number").where("not kept")
+    return _without(docs, copies.select(F.col("id").alias("number")))
 
 
 def leave_out_benchmarks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that hold an item of the benchmark."""
-    found = benchmark_matches(docs, spark.read.parquet(table_path(tables_dir, "benchmark")))
-    return docs.join(found.select(F.col("id").alias("doc_id")).distinct(), "doc_id", "left_anti").select(*docs.columns)
+    found = benchmark_matches(_numbered(docs), spark.read.parquet(table_path(tables_dir, "benchmark")), id_col="number")
+    return _without(docs, found.select(F.col("id").alias("number")).distinct())
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
