@@ -171,7 +171,7 @@ def without_repeated_runs(docs: DataFrame, min_words: int = MIN_WORDS,
     gone = repeated_lines(texts, min_words).toDF("__doc", "__lines")
     joined = docs.join(gone, docs[id_col].cast("long") == gone["__doc"], "left")
     columns = [_without(docs[c], gone["__lines"]).alias(c) if c == text_col else docs[c] for c in docs.columns]
-    return joined.select(*columns, F.coalesce(F.size("__lines"), F.lit(0)).alias("n_removed_lines"))
+    return joined.select(*columns, F.coalesce(F.size(gone["__lines"]), F.lit(0)).alias("n_removed_lines"))
 
 
 def documents_without_repeated_runs(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -81,7 +81,7 @@ def quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str | No
     names = docs.columns
     language = F.col(lang_col) if lang_col in names else F.lit(None).cast("string")
     text = F.coalesce(F.col(text_col).cast("string"), F.lit(""))
-    df = docs.select(*names, text.alias("_text"), language.alias("_lang"))
+    df = docs.select(F.struct(*names).alias("_row"), text.alias("_text"), language.alias("_lang"))
     df = df.withColumn("_words", F.array_remove(F.split("_text", WORD_BREAK), ""))
 
     # Each step takes one kind of characters out, so that the next ones read less.
@@ -96,7 +96,7 @@ def quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str | No
     lines = F.filter(F.split("_text", "\n"), lambda line: line.rlike(r"[^\x20\x09-\x0D]"))
     df = df.withColumn("_lines", lines)
     df = _repeated(df).select(
-        *names, "_lang", "_words", F.size("_words").cast("long").alias("n_words"),
+        "_row", "_lang", "_words", F.size("_words").cast("long").alias("n_words"),
         (lengths[0] - space).cast("long").alias("word_chars"),
         (lengths[5] - F.length(F.regexp_replace("_left5", r"[#*$%&|<>]+", ""))).cast("long").alias("n_symbols"),
         (F.size("_lines") - F.size(F.array_distinct("_lines"))).cast("long").alias("n_dup_lines"), "n_repeat_words",
@@ -120,7 +120,7 @@ def quality_measures(docs: DataFrame, text_col: str = "text", lang_col: str | No
     # A condition on a measure must not be moved below the steps above, where it
     # would compute them again for every word.  It stays above a row number.
     measures = F.when(F.monotonically_increasing_id() >= 0, F.struct(*MEASURES)).alias("_measures")
-    return df.select(*names, measures).select(*names, "_measures.*")
+    return df.select("_row", measures).select("_row.*", "_measures.*")
 
 
 MEASURES = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "character_distance",

@@ -6,8 +6,9 @@ many documents hold makes its own words common.  A randomised decomposition of t
 vectors and the benchmark's gives a latent space: Spark multiplies the passages with a
 random matrix, and the driver finds the product's factors, for which its work depends
 on the number of features alone.  Passages close to an item there are candidates; of a
-long item, each part of about a passage's length is compared.  They are confirmed by the longest common subsequence of words; where it
-leaves room for doubt, as in a paraphrase, the item's answer must be there as well.
+long item, each part of about a passage's length is compared.  They are confirmed by
+the longest common subsequence of words; where it leaves room for doubt, as in a
+paraphrase, the item's answer must be there as well.
 
 Benchmarks come in blocks of bounded size, each searched against all documents.
 """
@@ -38,8 +39,11 @@ MIN_COSINE = 0.35
 # Share of an item's words that a passage has in order: surely a copy, or perhaps.
 SURE, PERHAPS = 0.7, 0.5
 MIN_ANSWER = 0.6
-# An item with fewer words may occur by chance and is not looked for.
-MIN_ITEM_WORDS = 8
+# An item with fewer words may partly occur by chance: it counts only as a whole and
+# with its answer.  One or two words alone are no item.
+SHORT_WORDS, LEAST_WORDS = 8, 3
+# Words from which on an item stands out in a passage as much as any.
+CLEAR_WORDS = 15
 CHUNK = 20_000
 # Features whose sums travel in one row.
 FEATURE_GROUP = 64
@@ -57,6 +61,12 @@ def common_subsequence(a: list[int], b: list[int]) -> int:
     return len(a) - row.bit_count()
 
 
+def holds(text: list[int], places: np.ndarray, words: list[int]) -> bool:
+    """Whether ``words`` stand side by side in a text of known words and their places."""
+    size = len(words)
+    return any(text[k:k + size] == words and places[k + size - 1] - places[k] == size - 1 for k in range(len(text) - size + 1))
+
+
 def part_count(words: int) -> int:
     """Parts of equal length into which an item is cut."""
     return max(1, -(-words // PART_WORDS))
@@ -67,14 +77,14 @@ class Items:
 
     def __init__(self, ids: list, texts: list[str], answers: list[str]):
         self.ids = ids
-        words = self._hashed(texts)
-        self.vocabulary = np.unique(np.concatenate([*words, np.zeros(0, np.uint64)]))
+        words, answered = self._hashed(texts), self._hashed(answers)
+        self.vocabulary = np.unique(np.concatenate([*words, *answered, np.zeros(0, np.uint64)]))
         self.words = [np.searchsorted(self.vocabulary, w).tolist() for w in words]
-        known = [w[np.isin(w, self.vocabulary)] for w in self._hashed(answers)]
-        self.answers = [set(np.searchsorted(self.vocabulary, w).tolist()) for w in known]
+        self.answers = [set(np.searchsorted(self.vocabulary, w).tolist()) for w in answered]
         # Item, start and end of each part.
         self.parts = [(k, len(w) * n // count, len(w) * (n + 1) // count)
                       for k, w in enumerate(self.words) for count in [part_count(len(w))] for n in range(count)]
+        self.least_cosine = np.array([MIN_COSINE * min(1, (end - start) / CLEAR_WORDS) for _, start, end in self.parts])
         self.features = (self.vocabulary % np.uint64(FEATURES)).astype(np.int64)
         self.first_bits = np.zeros(1 << 16, bool)
         self.first_bits[self.vocabulary >> np.uint64(48)] = True
@@ -267,18 +277,21 @@ def _matches(shared):
                 steps = products.read(feature, step)
                 near, sums = _passages(steps, np.hstack([products.times(closeness), products.times(squares)]))
                 cosine = sums[:, :-1] / np.sqrt(sums[:, -1:])
-                for k, part in zip(*np.nonzero(cosine >= MIN_COSINE)):
+                for k, part in zip(*np.nonzero(cosine >= items.least_cosine)):
                     item, start, end = items.parts[part]
                     at = np.searchsorted(step, near[k])
                     doc, begin = int(row[at]), (int(place[at]) // STEP - int(step[at] - near[k])) * STEP
                     words, size = items.words[item], len(items.words[item])
-                    if size < MIN_ITEM_WORDS or found.get((doc, item), (0, 0))[1] >= SURE:
+                    if size + len(items.answers[item] - set(words)) < LEAST_WORDS or found.get((doc, item), (0, 0))[1] >= SURE:
                         continue
                     low, high = np.searchsorted(all_places[places[doc] - places[0]:places[doc + 1] - places[0]],
-                                                [begin - end, begin + 2 * STEP + size - start]) + places[doc] - places[0]
+                                                [begin - end, begin + 2 * STEP + max(size, SHORT_WORDS) - start]) + places[doc] - places[0]
                     text = all_words[low:high].tolist()
-                    overlap = common_subsequence(words, text) / size
                     answer = items.answers[item]
+                    if size < SHORT_WORDS:
+                        overlap = float(holds(text, all_places[low:high], words) and answer <= set(text))
+                    else:
+                        overlap = common_subsequence(words, text) / size
                     if overlap >= SURE or overlap >= PERHAPS and len(answer & set(text)) >= MIN_ANSWER * len(answer):
                         before = found.get((doc, item), (0.0, 0.0))
                         found[doc, item] = max(before[0], float(cosine[k, part])), max(before[1], overlap)
@@ -311,8 +324,9 @@ def benchmark_matches(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_
 
     ``benchmark`` has item_id, text and perhaps answer.  Returns (id, item_id,
     cosine, overlap), a row for each document and item; ``overlap`` is the share
-    of the item's words that a passage has in order.  Null and empty texts, null
-    items, and those of fewer than eight words match nothing.  Repeated documents
+    of the item's words that a passage has in order.  Items of fewer than eight words
+    must be there as a whole, side by side, with their answer close by.  Null and empty
+    texts, null items, and items of one or two words with no further answer match nothing.  Repeated documents
     match alike, and items with equal texts all match.  Other columns are not
     read.  An empty table on either side gives no rows.
     """
