@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeline.functions.times import epoch_seconds
+from lakeline.tables import saved
 
 
 def pane_counts(df: DataFrame, key: str, ts: str, slide_s: int = 1,
@@ -83,7 +84,7 @@ def slide_panes(panes: DataFrame, key: str, panes_per_window: int,
 
 
 def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int = 20,
-                    drop_at_or_below: DataFrame | None = None, only: DataFrame | None = None) -> DataFrame:
+                    only: DataFrame | None = None) -> DataFrame:
     """Rows ``(end_pane, rank, key, cnt)``: the ``k`` keys with the highest
     count at every window end, ties broken by key ascending.
 
@@ -98,8 +99,6 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
     end and ranked.  A bucket holds at most ``bucket_panes`` window ends of
     every key, however much data there is.
 
-    ``drop_at_or_below`` (rows ``bucket, _limit``) additionally drops pieces
-    whose count is at most the bucket's limit; the approximate ranking uses it.
     ``only`` (rows ``bucket``) names the buckets to rank; the default is all.
     """
     b = int(bucket_panes)
@@ -108,9 +107,6 @@ def top_k_from_runs(runs: DataFrame, key: str, k: int = 10, bucket_panes: int =
         key, "cnt", "bucket",
         F.greatest(F.col("lo"), F.col("bucket") * b).alias("lo"),
         F.least(F.col("hi"), (F.col("bucket") + 1) * b).alias("hi"))
-    if drop_at_or_below is not None:
-        pieces = pieces.join(drop_at_or_below, "bucket", "left") \
-            .where(F.col("_limit").isNull() | (F.col("cnt") > F.col("_limit"))).drop("_limit")
     if only is not None:
         pieces = pieces.join(only, "bucket", "left_semi")
     # By bucket and key, so that no task gets every key of a bucket; only the
@@ -144,39 +140,67 @@ def sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int =
                       key, F.col("cnt").cast("bigint").alias("cnt"))
 
 
-def approx_sliding_top_k(panes: DataFrame, key: str, size_s: int = 300, slide_s: int = 1, k: int = 10,
+# Keys that a summary of a block's rows tracks, and the share of the rows it sums up
+# that a key missing from its list can have.
+TRACKED_KEYS = 3072
+SUMMARY_ERROR = 7 / 4096
+BLOCKS_PER_WINDOW = 3
+
+
+def heavy_keys(df: DataFrame, key: str, ts: str, size_s: int, epsilon: float,
+               tracked: int = TRACKED_KEYS, error: float = SUMMARY_ERROR) -> DataFrame:
+    """Keys that may have more than ``epsilon`` of all rows in some window of
+    ``size_s`` seconds: rows ``(block, key)`` for each block of a third of a
+    window that such a window touches.
+
+    Each block gets one mergeable heavy-hitter summary of bounded size, built
+    where the rows are.  The summaries of all blocks that a window around a
+    block can reach are merged; a key counts as heavy there if its merged count
+    passes ``epsilon`` times the fewest rows that such a window can hold.  Where
+    the rows vary too much for the summary's error to allow that decision, the
+    block has one row with a null key: every key may be heavy.
+    """
+    w, length = BLOCKS_PER_WINDOW, size_s // BLOCKS_PER_WINDOW
+    own = df.groupBy(F.floor(epoch_seconds(F.col(ts)) / F.lit(length)).alias("own")).agg(
+        F.expr(f"approx_top_k_accumulate({key}, {tracked})").alias("summary"), F.count(key).alias("n"))
+    near = own.select("own", "summary", "n", F.explode(F.sequence(F.col("own") - w, F.col("own") + w)).alias("block"))
+    # A window holds at least w - 1 whole blocks in a row.
+    place = F.col("own") - F.col("block")
+    whole = [F.sum(F.when(place.between(first, first + w - 2), F.col("n")).otherwise(0)) for first in range(1 - w, 2)]
+    merged = near.groupBy("block").agg(F.expr(f"approx_top_k_combine(summary, {tracked})").alias("summary"),
+                                       F.sum("n").alias("n"), (F.least(*whole) * F.lit(epsilon)).alias("limit"))
+    unclear = F.col("n") * F.lit(error) > F.col("limit")
+    listed = F.expr(f"filter(approx_top_k_estimate(summary, {tracked}), x -> x.item is not null and x.count > limit).item")
+    return merged.select("block", F.explode(F.when(unclear, F.array(F.lit(None).cast("string"))).otherwise(listed)).alias(key))
+
+
+def approx_sliding_top_k(df: DataFrame, key: str, ts: str, size_s: int = 300, slide_s: int = 1, k: int = 10,
                          epsilon: float = 0.01, chunk_s: int = 3600, bucket_s: int = 20) -> DataFrame:
     """Top ``k`` keys per sliding window, leaving out keys too light to
     matter: ``(window_end, rank, key, cnt)``.
 
-    Window totals ``N(e)`` come from the same runs with every key merged
-    into one.  Within a bucket of window ends, a key's piece whose count is
-    at most ``epsilon`` times the bucket's smallest total is dropped before
-    ranking.  Reported counts are exact; a key left out has at most
-    ``epsilon * N(e)`` at that end.  So each reported count lies in
-    ``[c - epsilon * N, c]``, every key above the exact ``k``-th count plus
-    ``epsilon * N`` appears, and none below the ``k``-th count minus
-    ``epsilon * N`` does.  Light keys, the bulk of the pieces, never reach the
-    ranking sort.
+    Summaries of bounded size name the ``heavy_keys`` first; only rows of these
+    are then counted per pane and sent to the window steps.  Reported counts are
+    exact; a key left out has at most ``epsilon * N`` of a window's ``N`` rows.
+    So each reported count lies in ``[c - epsilon * N, c]``, every key above the
+    exact ``k``-th count plus ``epsilon * N`` appears, and none below the
+    ``k``-th count minus ``epsilon * N`` does.
     """
-    if size_s % slide_s:
-        raise ValueError("window size must be a multiple of the slide")
-    kp, cp, b = size_s // slide_s, max(chunk_s // slide_s, 1), max(bucket_s // slide_s, 1)
-    runs = pane_runs(panes, key, kp, cp)
-    counted = panes.groupBy("pane").agg(F.sum(F.when(F.col(key).isNotNull(), F.col("n"))).alias("n")) \
-        .select(F.lit("all").alias("_all"), "pane", "n")
-    totals = pane_runs(counted, "_all", kp, cp)
-    bucket = F.explode(F.sequence(F.floor(F.col("lo") / b), F.floor((F.col("hi") - 1) / b)))
-    pieces = totals.select("cnt", "lo", "hi", bucket.alias("bucket")).select(
-        "cnt", "bucket", (F.least(F.col("hi"), (F.col("bucket") + 1) * b)
-                          - F.greatest(F.col("lo"), F.col("bucket") * b)).alias("_len"))
-    # A bucket's smallest total; ends with no rows at all make it zero.
-    limits = pieces.groupBy("bucket").agg(F.min("cnt").alias("_min"), F.sum("_len").alias("_len")) \
-        .select("bucket", F.when(F.col("_len") == b, F.col("_min") * F.lit(epsilon)).otherwise(F.lit(0.0))
-                .alias("_limit"))
-    top = top_k_from_runs(runs, key, k, b, drop_at_or_below=limits)
-    return top.select(F.timestamp_seconds(F.col("end_pane") * slide_s).alias("window_end"), "rank",
-                      key, F.col("cnt").cast("bigint").alias("cnt"))
+    if size_s % slide_s or size_s % BLOCKS_PER_WINDOW:
+        raise ValueError(f"window size must be a multiple of the slide and of {BLOCKS_PER_WINDOW}")
+    rows = saved(df.select(key, ts), "approx_rows")
+    heavy = saved(heavy_keys(rows, key, ts, size_s, epsilon), "approx_heavy_keys")
+    return sliding_top_k(pane_counts(rows_of_heavy_keys(rows, heavy, key, ts, size_s), key, ts, slide_s),
+                         key, size_s, slide_s, k, chunk_s, bucket_s)
+
+
+def rows_of_heavy_keys(rows: DataFrame, heavy: DataFrame, key: str, ts: str, size_s: int) -> DataFrame:
+    """The rows of heavy keys, and all rows of blocks where every key may be heavy."""
+    rows = rows.withColumn("block", F.floor(epoch_seconds(F.col(ts)) / F.lit(size_s // BLOCKS_PER_WINDOW)))
+    every = heavy.where(F.col(key).isNull()).select("block", F.lit(True).alias("_every"))
+    named = heavy.where(F.col(key).isNotNull()).withColumn("_named", F.lit(True))
+    return (rows.join(every, "block", "left").join(named, ["block", key], "left")
+            .where("_every or _named").select(key, ts))
 
 
 def sliding_counts(df: DataFrame, key: str, ts: str, size_s: int = 300, slide_s: int = 1,

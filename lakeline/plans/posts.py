@@ -56,8 +56,7 @@ def approx_trending_of(posts: DataFrame, k: int = TOP_K, epsilon: float = APPROX
     """Top ``k`` hashtags per window leaving out hashtags below ``epsilon``
     of the window's uses; each count is within ``epsilon`` times the
     window's total uses below the exact one."""
-    panes = pane_counts(hashtag_uses(posts), "hashtag", "created_at", SLIDE_S)
-    return approx_sliding_top_k(panes, "hashtag", WINDOW_S, SLIDE_S, k, epsilon)
+    return approx_sliding_top_k(hashtag_uses(posts), "hashtag", "created_at", WINDOW_S, SLIDE_S, k, epsilon)
 
 
 def hourly_top_hashtags(posts: DataFrame, k: int = TOP_K) -> DataFrame:

@@ -72,8 +72,7 @@ def approx_top_per_window(parsed: DataFrame, key: str, k: int = TOP_K,
     """Top ``k`` per window leaving out keys below ``epsilon`` of the
     window's total: each reported count lies within ``epsilon`` times the
     window's total below the exact count."""
-    rows = parsed.select(key, "ts")
-    return approx_sliding_top_k(pane_counts(rows, key, "ts", SLIDE_S), key, WINDOW_S, SLIDE_S, k, epsilon)
+    return approx_sliding_top_k(parsed, key, "ts", WINDOW_S, SLIDE_S, k, epsilon)
 
 
 # -- jobs ------------------------------------------------------------------

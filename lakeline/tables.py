@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lakeline.session import configure
+from lakeline.session import configure, run_folder
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -22,6 +22,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return configure(spark).read.parquet(table_path(tables_dir, name))
 
 
+def saved(df: DataFrame, job: str) -> DataFrame:
+    """Write ``df`` to a fresh folder of the shared work folder and return the
+    written table: computed once, of known size, and there for retried tasks."""
+    folder = run_folder(df.sparkSession, job)
+    df.write.parquet(folder)
+    return df.sparkSession.read.schema(df.schema).parquet(folder)
+
+
 # Files per micro-batch: a backfill over a large table runs as a series of
 # bounded batches (each still spread over the whole cluster) instead of one.
 DEFAULT_FILES_PER_TRIGGER = 1000

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from lakeline.operators.nested import flatten
 from lakeline.operators.ranking import global_lead, global_row_number, rank_within_large
 from lakeline.operators.relational import filter_in, partition_sum
-from lakeline.operators.windows import pane_counts, sliding_counts, sliding_from_panes, \
-    top_k_per_window
+from lakeline.operators.windows import approx_sliding_top_k, heavy_keys, pane_counts, rows_of_heavy_keys, \
+    sliding_counts, sliding_from_panes, top_k_per_window
 
 EPOCH = dt.datetime(1970, 1, 1)
 
@@ -147,19 +147,18 @@ def test_sliding_top_k_sparse_ties_match_brute_force(spark):
 
 
 def test_approx_sliding_top_k_meets_its_bounds(spark):
-    from lakeline.operators.windows import approx_sliding_top_k
-    keys = [f"k{i:02d}" for i in range(25)]
-    rows = _events(8, n=900, keys=keys, span=120, hot="k03")
+    """Steady rows, then a gap, a burst and a few single rows; most keys are rare."""
+    rnd = random.Random(8)
+    seconds = [t for t in range(400) for _ in range(12)] + [700] * 3000 + [t for t in range(702, 900, 9)]
+    rows = [(f"k{int(2000 * rnd.random() ** 6)}" if rnd.random() < 0.98 else None, EPOCH + dt.timedelta(seconds=t)) for t in seconds]
     df = spark.createDataFrame(rows, "k string, ts timestamp")
-    exact = _brute_sliding(rows, 30, 1)
     per_end = defaultdict(dict)
-    for (e, k), c in exact.items():
-        per_end[e][k] = c
-    eps, k = 0.1, 4
+    for (e, key), c in _brute_sliding([r for r in rows if r[0]], 30, 1).items():
+        per_end[e][key] = c
+    eps, k = 0.05, 10
     got = defaultdict(list)
-    for r in approx_sliding_top_k(pane_counts(df, "k", "ts"), "k", 30, 1, k, eps, 3600, 5).collect():
+    for r in approx_sliding_top_k(df, "k", "ts", 30, 1, k, eps, 3600, 5).collect():
         got[int((r.window_end - EPOCH).total_seconds())].append((r["rank"], r.k, r.cnt))
-    dropped_somewhere = False
     for e, counts in per_end.items():
         n = sum(counts.values())
         kth = sorted(counts.values(), reverse=True)[:k][-1]
@@ -172,8 +171,18 @@ def test_approx_sliding_top_k_meets_its_bounds(spark):
         for u, c in counts.items():
             if c > kth + eps * n:
                 assert u in {s[1] for s in shown}
-        dropped_somewhere |= len(shown) < min(k, len(counts))
-    assert dropped_somewhere
+
+
+def test_only_rows_of_heavy_keys_reach_the_window_steps(spark):
+    rnd = random.Random(9)
+    rows = [(f"k{int(2000 * rnd.random() ** 6)}", EPOCH + dt.timedelta(seconds=t)) for t in range(600) for _ in range(12)]
+    df = spark.createDataFrame(rows, "k string, ts timestamp")
+    heavy = heavy_keys(df, "k", "ts", 30, 0.05)
+    sent = pane_counts(rows_of_heavy_keys(df, heavy, "k", "ts", 30), "k", "ts").count()
+    assert sent < 0.5 * pane_counts(df, "k", "ts").count()
+    # Summaries too small for the data decide nothing, so every row goes on.
+    unclear = heavy_keys(df, "k", "ts", 30, 0.05, tracked=8, error=0.5)
+    assert rows_of_heavy_keys(df, unclear, "k", "ts", 30).count() == len(rows)
 
 
 def test_partition_sum_on_a_hot_key_aggregates_then_joins(spark):
