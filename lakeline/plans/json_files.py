@@ -10,13 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeline.functions.jsonl import is_json_object
+from lakeline.functions.jsonl import is_json_object, strip_json_ws
 from lakeline.functions.text import is_blank
-from lakeline.operators.nested import flatten
+from lakeline.operators.nested import flatten, nested_values
 from lakeline.operators.relational import project_nested
-from lakeline.session import run_folder
+from lakeline.session import configure, run_folder
 from lakeline.sinks.files import write_json, write_parquet
-from lakeline.tables import read_table
+from lakeline.tables import read_table, saved
 
 PLAYER_SCHEMA = "id bigint, name string, team string, IsCaptain boolean"
 RESIDENT_SCHEMA = "name string, address struct<city: string, state: string>"
@@ -58,6 +58,16 @@ def malformed_json_lines(spark: SparkSession, tables: dict[str, DataFrame]) -> D
     return out
 
 
+def field_profile(lines: DataFrame) -> DataFrame:
+    """What the JSON objects in ``line`` hold, by ``source``: for each path and
+    value type how many values there are (``cnt``) and in how many lines."""
+    configure(lines.sparkSession)
+    parsed = saved(lines.where(is_json_object("line")).select(
+        "source", F.monotonically_increasing_id().alias("number"), F.try_parse_json(strip_json_ws(F.col("line"))).alias("object")), "json_objects")
+    by_line = nested_values(parsed, "object").groupBy("source", "path", "type", "number").agg(F.count("*").alias("n"))
+    return by_line.groupBy("source", "path", "type").agg(F.sum("n").alias("cnt"), F.count("*").alias("lines"))
+
+
 # -- runs over the input tables --------------------------------------------------
 def players_not_captain_export(spark: SparkSession, tables_dir: str) -> DataFrame:
     run = run_folder(spark, "players_not_captain_export")
@@ -78,3 +88,9 @@ def json_lines_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     tables = {src: read_table(spark, tables_dir, t) for src, t in JSON_SOURCES.items()}
     write_parquet(malformed_json_lines(spark, tables), f"{run}/quarantine")
     return spark.read.parquet(f"{run}/quarantine")
+
+
+def json_field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Field paths and value types of all landed JSON, to catch schema drift."""
+    parts = [read_table(spark, tables_dir, t).select(F.lit(src).alias("source"), "line") for src, t in JSON_SOURCES.items()]
+    return field_profile(parts[0].union(parts[1]).union(parts[2]))
