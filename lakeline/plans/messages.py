@@ -18,8 +18,9 @@ from lakeline.functions.text import null_if_prefix, space_tokens
 from lakeline.session import run_folder
 from lakeline.sinks.files import read_delimited_output, write_parquet
 from lakeline.sources.messages import decoded_values, subscribe
-from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, read_batches, run_stream, stream_to_csv, \
-    stream_to_parquet
+from lakeline.streaming.positions import joined_ranges, unseen
+from lakeline.streaming.runner import AVAILABLE_NOW, batch_folder, idempotent_writer, latest_batch, run_stream, \
+    stream_to_csv, stream_to_parquet
 from lakeline.tables import read_table, stream_table
 
 LINES_TOPIC, PAYLOADS_TOPIC = "lines", "payloads"
@@ -61,9 +62,8 @@ def bad_payloads(records: DataFrame) -> DataFrame:
 
 
 def word_counts(records: DataFrame) -> DataFrame:
-    """Uses of each word of the line texts and the records that use it, over a
-    table or a stream; a record delivered again counts once.  As a stream, the
-    state holds the position of every record seen."""
+    """Uses of each word of the line texts and the records that use it; a record
+    delivered again counts once."""
     texts = decoded_values(subscribe(records, [LINES_TOPIC]), "partition", "offset")
     words = texts.dropDuplicates(["partition", "offset"]).select(F.array_sort(space_tokens("value")).alias("word"))
     # In a sorted text, a word that differs from the one before is new to its record.
@@ -101,16 +101,52 @@ def read_archive(spark: SparkSession, output: str) -> DataFrame:
     return read_delimited_output(spark, output, schema="word string, batch_id bigint").select("word")
 
 
-def count_words_stream(records_stream: DataFrame, output: str, checkpoint: str,
-                       every: str | None = AVAILABLE_NOW, wait: bool = True):
-    """Running word counts: each batch writes the words whose counts it changed."""
-    writer = word_counts(records_stream).writeStream.outputMode("update").foreachBatch(idempotent_writer(output))
-    return run_stream(writer, checkpoint, every, wait)
+# Batches after which their counts are added up, so that readers open few files.
+BATCHES_PER_TOTAL = 50
 
 
-def latest_word_counts(spark: SparkSession, output: str) -> DataFrame:
-    """Current count of every word; counts only grow, so the largest is the latest."""
-    return read_batches(spark, output).groupBy("word").agg(F.max("cnt").alias("cnt"), F.max("records").alias("records"))
+def count_words_stream(records_stream: DataFrame, output: str, checkpoint: str,
+                       every: str | None = AVAILABLE_NOW, wait: bool = True,
+                       batches_per_total: int = BATCHES_PER_TOTAL):
+    """Running word counts.  Each batch adds its own counts under ``output`` and
+    the ranges of offsets seen so far, which tell a later batch what was delivered
+    again, however late.  A retried batch starts from the ranges of the one before
+    it and replaces its own files."""
+    spark = records_stream.sparkSession
+    save_counts, save_totals, save_seen = (idempotent_writer(f"{output}/{part}") for part in ("counts", "totals", "seen"))
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        lines = subscribe(batch, [LINES_TOPIC]).persist()
+        seen = spark.createDataFrame([], "partition int, first long, last long")
+        if batch_id:
+            seen = spark.read.schema(seen.schema).parquet(batch_folder(f"{output}/seen", batch_id - 1))
+        counts = word_counts(unseen(lines, seen, "partition", "offset"))
+        if (batch_id + 1) % batches_per_total == 0:
+            past = word_count_parts(spark, output, batch_id - 1, batches_per_total)
+            save_totals(added_up(counts if past is None else past.union(counts)), batch_id)
+        save_counts(counts, batch_id)
+        now = lines.selectExpr("partition", "offset as first", "offset as last")
+        save_seen(joined_ranges(seen.union(now), "partition").coalesce(1), batch_id)
+        lines.unpersist()
+    return run_stream(records_stream.writeStream.foreachBatch(add), checkpoint, every, wait)
+
+
+def word_count_parts(spark: SparkSession, output: str, last: int, batches_per_total: int) -> DataFrame | None:
+    """Counts that add up to those after batch ``last``: the newest total and the batches since."""
+    total = (last + 1) // batches_per_total * batches_per_total - 1
+    folders = [batch_folder(f"{output}/totals", total)] if total >= 0 else []
+    folders += [batch_folder(f"{output}/counts", k) for k in range(total + 1, last + 1)]
+    return spark.read.schema("word string, cnt long, records long").parquet(*folders) if folders else None
+
+
+def added_up(counts: DataFrame) -> DataFrame:
+    return counts.groupBy("word").agg(F.sum("cnt").alias("cnt"), F.sum("records").alias("records"))
+
+
+def latest_word_counts(spark: SparkSession, output: str, batches_per_total: int = BATCHES_PER_TOTAL) -> DataFrame:
+    """Current count of every word."""
+    last = latest_batch(spark, f"{output}/counts")
+    return added_up(word_count_parts(spark, output, last, batches_per_total))
 
 
 # -- runs over the input tables --------------------------------------------------

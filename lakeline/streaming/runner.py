@@ -111,3 +111,10 @@ def per_batch_sql(df: DataFrame, view: str, sql: str, sink: Callable[[DataFrame,
 def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", **options) -> DataFrame:
     """Read everything written by an ``idempotent_writer`` (adds ``batch_id``)."""
     return spark.read.format(fmt).options(**options).load(path)
+
+
+def latest_batch(spark: SparkSession, path: str) -> int:
+    """Number of the last batch that an ``idempotent_writer`` finished."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    return max(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)

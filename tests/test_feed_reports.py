@@ -2,6 +2,8 @@
 rows made up for the tests and against reference SQL."""
 
 import os
+import random
+from collections import Counter
 from datetime import date, datetime, timedelta
 
 import pytest
@@ -99,3 +101,27 @@ def test_word_counts_resume_and_ignore_redelivery(spark, tmp_dir):
         return {r.word: (r.cnt, r.records) for r in messages.latest_word_counts(spark, tmp_dir + "/counts").collect()}
     assert deliver((1, "so so  So"), (2, None), (3, "a\tb so")) == {"so": (3, 2), "So": (1, 1), "a\tb": (1, 1)}
     assert deliver((3, "a\tb so"), (4, "so")) == {"so": (4, 3), "So": (1, 1), "a\tb": (1, 1)}
+
+
+def test_word_counts_keep_ranges_of_offsets_and_survive_old_and_unordered_ones(spark, tmp_dir):
+    rng = random.Random(6)
+    schema = "topic string, partition int, offset long, value binary"
+    texts = {(p, n): f"w{n % 7} both w{n % 3}" for p in (0, 1) for n in range(60)}
+    order = list(texts)
+    rng.shuffle(order)
+    seen = set()
+    for k in range(6):  # new records in any order, and some that came before
+        part = order[20 * k:20 * k + 20]
+        part += rng.sample(sorted(seen), min(len(seen), 15))
+        seen |= set(part)
+        spark.createDataFrame([("lines", p, n, bytearray(texts[p, n], "utf-8")) for p, n in part + part[:3]], schema) \
+            .coalesce(1).write.mode("append").parquet(tmp_dir + "/log")
+        stream = spark.readStream.schema(schema).parquet(tmp_dir + "/log")
+        messages.count_words_stream(stream, tmp_dir + "/counts", tmp_dir + "/checkpoint", batches_per_total=2)
+        uses = Counter(w for key in seen for w in texts[key].split())
+        found = messages.latest_word_counts(spark, tmp_dir + "/counts", batches_per_total=2)
+        assert {r.word: r.cnt for r in found.collect()} == uses
+        ranges = spark.read.parquet(f"{tmp_dir}/counts/seen/batch_id={k}")
+        gaps = sum((p, n) in seen and (p, n - 1) not in seen for p, n in texts)
+        assert ranges.count() == gaps
+    assert sorted(tuple(r) for r in ranges.collect()) == [(0, 0, 59), (1, 0, 59)]
