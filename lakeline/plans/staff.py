@@ -14,7 +14,7 @@ from lakeline.functions.delimited import field, number_or_null, split_fields
 from lakeline.functions.times import parse_utc_time
 from lakeline.operators.relational import group_mean_count
 from lakeline.operators.windows import window_aggregate
-from lakeline.session import run_folder
+from lakeline.session import run_folder, temporary_settings
 from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, run_stream, stream_to_parquet
 from lakeline.tables import read_table, stream_table
 
@@ -103,22 +103,27 @@ def city_window_avg_stream(lines_stream: DataFrame, output: str, checkpoint: str
 
 
 def watermarked_avg_stream(lines_stream: DataFrame, output: str, checkpoint: str,
-                           every: str | None = AVAILABLE_NOW):
+                           every: str | None = AVAILABLE_NOW, state_partitions: int = 4):
     """Update mode with a 10-minute watermark on ``loaddate``: state for
     closed windows is dropped, and each batch writes the windows it changed
-    to ``output/batch_id=<n>``."""
+    to ``output/batch_id=<n>``.
+
+    Only open windows are held, so a few ``state_partitions`` do; each costs
+    every batch a task and a file, which is most of the time of a small batch.
+    """
     rows = ingest_rows(parse_staff(lines_stream)).where(F.col("loaddate").isNotNull())
     table = city_window_avg(rows.withWatermark("loaddate", LATENESS))
     writer = table.writeStream.outputMode("update").foreachBatch(idempotent_writer(output))
-    # With a single stateful step a row is late only by the watermark of its own
-    # batch, not by that of the batch before.
-    spark, setting = lines_stream.sparkSession, "spark.sql.streaming.statefulOperator.allowMultiple"
-    before = spark.conf.get(setting)
-    spark.conf.set(setting, "false")
-    try:
+    settings = {
+        "spark.sql.shuffle.partitions": str(state_partitions),
+        # A batch without rows would only drop state, which the next one does too.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
+        # With a single stateful step a row is late only by the watermark of its own
+        # batch, not by that of the batch before.
+        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
+    }
+    with temporary_settings(lines_stream.sparkSession, settings):
         return run_stream(writer, checkpoint, every)
-    finally:
-        spark.conf.set(setting, before)
 
 
 def latest_window_values(updates: DataFrame) -> DataFrame:
