@@ -20,6 +20,7 @@ from lakeline.session import run_folder
 from lakeline.sinks import catalog
 from lakeline.sinks.files import read_delimited_output, write_csv, write_delimited, write_parquet
 from lakeline.sources.files import query_path
+from lakeline.streaming.runner import batch_folder, idempotent_writer, latest_batch, read_batches
 from lakeline.tables import read_table
 
 # The declared types of a friends row.
@@ -118,21 +119,46 @@ def avg_by_age(friends: DataFrame) -> DataFrame:
 
 
 # -- jobs ------------------------------------------------------------------
-def apply_to_history(lines: DataFrame, folder: str) -> DataFrame:
+# Parts of the history, by id; only those that new files touch are written again.
+HISTORY_BUCKETS = 64
+_LOG = "file_time timestamp, file_name string, line_no int, id long, name string, age int, num_friends int, batch_id int, bucket int"
+_HISTORY = "id long, name string, age int, num_friends int, valid_from timestamp, valid_to timestamp, batch_id int, bucket int"
+
+
+def apply_to_history(lines: DataFrame, folder: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
     """Apply landed files to the history kept under ``folder`` and return it.
 
-    Typed rows of files not applied before join the log in ``folder/rows``, and the
-    history follows from the whole log.  So a file may arrive in any order, and
-    applying one again changes nothing.
+    Typed rows of files not applied before join the log in ``rows``; the ids' buckets
+    that they touch are then derived from the log anew and written to ``history``.  So
+    a file may arrive in any order, and applying one again changes nothing.  Listing
+    the files in ``applied`` comes last and puts the run into effect: readers see the
+    history before or after it, and one that was broken off is done over.
     """
     spark, log = lines.sparkSession, f"{folder}/rows"
-    rows = parse_friends(lines, "file_time", "file_name", "line_no")
-    # An empty append makes the log on the first run.
-    rows.limit(0).write.mode("append").parquet(log)
-    applied = spark.read.schema(rows.schema).parquet(log)
-    rows.join(applied.select("file_name").distinct(), "file_name", "left_anti").select(*rows.columns) \
-        .write.mode("append").parquet(log)
-    return versions(spark.read.schema(rows.schema).parquet(log))
+    last = latest_batch(spark, f"{folder}/applied")
+    if last >= 0:
+        applied = read_batches(spark, f"{folder}/applied").where(F.col("batch_id") <= last)
+        lines = lines.join(applied, "file_name", "left_anti")
+    files, number = lines.select("file_name").distinct(), last + 1
+    if not files.isEmpty():
+        bucket = F.pmod(F.xxhash64("id"), F.lit(buckets)).cast("int")
+        rows = parse_friends(lines, "file_time", "file_name", "line_no").where(F.col("id").isNotNull())
+        rows.withColumn("bucket", bucket).repartition("bucket").write.mode("overwrite").partitionBy("bucket") \
+            .parquet(batch_folder(log, number))
+        known = spark.read.schema(_LOG).parquet(log).where(F.col("batch_id") <= number)
+        touched = [r.bucket for r in known.where(F.col("batch_id") == number).select("bucket").distinct().collect()]
+        versions(known.where(F.col("bucket").isin(touched))).withColumn("bucket", bucket).repartition("bucket") \
+            .write.mode("overwrite").partitionBy("bucket").parquet(batch_folder(f"{folder}/history", number))
+        idempotent_writer(f"{folder}/applied")(files, number)
+    return current_history(spark, folder)
+
+
+def current_history(spark: SparkSession, folder: str) -> DataFrame:
+    """The history as of the last finished run: the newest version of each bucket."""
+    written = spark.read.schema(_HISTORY).parquet(f"{folder}/history") \
+        .where(F.col("batch_id") <= latest_batch(spark, f"{folder}/applied"))
+    newest = written.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
 
 
 def export_by_name(lines: DataFrame, name: str, csv_path: str, tsv_path: str) -> DataFrame:

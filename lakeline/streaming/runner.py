@@ -114,7 +114,7 @@ def read_batches(spark: SparkSession, path: str, fmt: str = "parquet", **options
 
 
 def latest_batch(spark: SparkSession, path: str) -> int:
-    """Number of the last batch that an ``idempotent_writer`` finished."""
+    """Number of the last batch that an ``idempotent_writer`` finished, -1 if none."""
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
-    return max(int(f.getPath().getParent().getName().partition("=")[2]) for f in found)
+    return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()), default=-1)

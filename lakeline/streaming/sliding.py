@@ -30,10 +30,6 @@ from lakeline.operators.windows import pane_counts, pane_runs, top_k_from_runs
 from lakeline.streaming.runner import run_stream
 
 
-# Files that one batch writes for an hour of event time, at most.
-HOUR_FILES = 16
-
-
 class SlidingTopK:
     """Incremental top-``k`` keys per window ``[end - size_s, end)``, for
     every ``end`` that is a multiple of ``slide_s`` seconds.  With ``k=None``
@@ -109,8 +105,8 @@ class SlidingTopK:
         panes = (pane_counts(rows, self.key, self.ts, self.slide_s)
                  .withColumn("hour", F.floor(F.col("pane") / self.hour_p))
                  .withColumn("emit", F.lit(emit))
-                 # A few files per hour, however many keys the hour has.
-                 .repartition("hour", F.pmod(F.hash(self.key), F.lit(HOUR_FILES)))
+                 # One file for an hour with few rows, more for a busy one.
+                 .hint("rebalance", "hour")
                  .persist())
         try:
             # Dynamic overwrite replaces only this batch's folders on a retry.

@@ -91,6 +91,24 @@ def test_history_takes_files_in_any_order_and_only_once(spark, tmp_dir):
         (1, _at(0), 40, _at(20)), (1, _at(20), 41, _at(30)), (1, _at(30), 40, None), (2, _at(20), None, None)]
 
 
+def test_new_file_rewrites_only_its_buckets_and_a_broken_run_is_done_over(spark, tmp_dir):
+    folder = tmp_dir + "/history"
+
+    def written(n):
+        return {r.bucket for r in spark.read.parquet(f"{folder}/history").where(f"batch_id = {n}").select("bucket").distinct().collect()}
+    friends.apply_to_history(_lines(spark, [("a", 0, [f"{n},Ann,40,2" for n in range(200)])]), folder, 16)
+    assert written(0) == set(range(16))
+    later = _lines(spark, [("a", 0, ["1,No,1,1"]), ("b", 10, ["7,Ann,41,2", "x,,,"])])
+    friends.apply_to_history(later, folder, 16)
+    assert len(written(1)) == 1
+    os.remove(f"{folder}/applied/batch_id=1/_SUCCESS")  # as if the run had stopped before its end
+    assert friends.current_history(spark, folder).where("valid_to is not null").count() == 0
+    for _ in range(2):
+        found = friends.apply_to_history(later, folder, 16)
+        assert found.count() == 201 and [r.id for r in found.where("valid_to is not null").collect()] == [7]
+    assert not os.path.exists(f"{folder}/applied/batch_id=2")
+
+
 def test_word_counts_resume_and_ignore_redelivery(spark, tmp_dir):
     def deliver(*records):
         rows = [("lines", 0, n, text if text is None else bytearray(text, "utf-8")) for n, text in records]
