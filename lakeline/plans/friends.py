@@ -20,7 +20,7 @@ from lakeline.session import run_folder
 from lakeline.sinks import catalog
 from lakeline.sinks.files import read_delimited_output, write_csv, write_delimited, write_parquet
 from lakeline.sources.files import query_path
-from lakeline.streaming.runner import batch_folder, idempotent_writer, latest_batch, read_batches
+from lakeline.streaming.runner import batch_folder, idempotent_writer, latest_batch, newest_parts, read_batches
 from lakeline.tables import read_table
 
 # The declared types of a friends row.
@@ -122,7 +122,7 @@ def avg_by_age(friends: DataFrame) -> DataFrame:
 # Parts of the history, by id; only those that new files touch are written again.
 HISTORY_BUCKETS = 64
 _LOG = "file_time timestamp, file_name string, line_no int, id long, name string, age int, num_friends int, batch_id int, bucket int"
-_HISTORY = "id long, name string, age int, num_friends int, valid_from timestamp, valid_to timestamp, batch_id int, bucket int"
+_HISTORY = "id long, name string, age int, num_friends int, valid_from timestamp, valid_to timestamp, bucket int"
 
 
 def apply_to_history(lines: DataFrame, folder: str, buckets: int = HISTORY_BUCKETS) -> DataFrame:
@@ -155,10 +155,8 @@ def apply_to_history(lines: DataFrame, folder: str, buckets: int = HISTORY_BUCKE
 
 def current_history(spark: SparkSession, folder: str) -> DataFrame:
     """The history as of the last finished run: the newest version of each bucket."""
-    written = spark.read.schema(_HISTORY).parquet(f"{folder}/history") \
-        .where(F.col("batch_id") <= latest_batch(spark, f"{folder}/applied"))
-    newest = written.groupBy("bucket").agg(F.max("batch_id").alias("batch_id"))
-    return written.join(newest, ["bucket", "batch_id"], "left_semi").drop("bucket", "batch_id")
+    last = latest_batch(spark, f"{folder}/applied")
+    return newest_parts(spark, f"{folder}/history", _HISTORY, ["bucket"], last).drop("bucket")
 
 
 def export_by_name(lines: DataFrame, name: str, csv_path: str, tsv_path: str) -> DataFrame:

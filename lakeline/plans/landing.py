@@ -14,6 +14,8 @@ from lakeline.plans.json_files import JSON_SOURCES
 from lakeline.plans.people import HEADER_LINE_NO, is_malformed_person
 from lakeline.plans.staff import is_rejected_staff, parse_staff
 from lakeline.plans.weblog import parse_access_lines
+from lakeline.session import run_folder
+from lakeline.streaming.runner import batch_folder, idempotent_writer, latest_batch, newest_parts, read_batches
 from lakeline.tables import read_table
 
 LINE_SOURCES = {"staff": "staff_lines", "friends": "friend_lines", "people": "people_lines"} | JSON_SOURCES
@@ -61,6 +63,41 @@ def audited_files(feeds: dict[str, DataFrame]) -> DataFrame:
         F.nullif("original", "file_name").alias("copy_of"))
 
 
+MERGED_LINES = "file_name string, file_time timestamp, line_no int, line string, source string, day date"
+
+
+def merge_landed(feeds: dict[str, DataFrame], folder: str) -> DataFrame:
+    """Merge landed files into few large ones per source and UTC day, under ``folder``.
+
+    Files not merged before are added to the lines of their days, and only those days
+    are written again, each to as many files as its size asks for.  Listing the new
+    files in ``merged`` comes last and puts the run into effect, so readers see every
+    line exactly once before, during and after it, and a broken run is done over.
+    """
+    lines = reduce(DataFrame.union, [df.select("file_name", "file_time", "line_no", "line", F.lit(source).alias("source"))
+                                     for source, df in feeds.items()])
+    spark, keys = lines.sparkSession, ["source", "file_name"]
+    last = latest_batch(spark, f"{folder}/merged")
+    if last >= 0:
+        merged = read_batches(spark, f"{folder}/merged").where(F.col("batch_id") <= last)
+        lines = lines.join(merged, keys, "left_anti")
+    # Only the files' names meet here; their number does not depend on their lines.
+    days = lines.select("source", F.to_date("file_time").alias("day")).distinct()
+    new = lines.withColumn("day", F.to_date("file_time")).select("file_name", "file_time", "line_no", "line", "source", "day")
+    if not days.isEmpty():
+        whole = new if last < 0 else new.union(merged_lines(spark, folder).join(days, ["source", "day"], "left_semi").select(*new.columns))
+        whole.hint("rebalance", "source", "day").write.mode("overwrite").partitionBy("source", "day") \
+            .parquet(batch_folder(f"{folder}/lines", last + 1))
+        idempotent_writer(f"{folder}/merged")(lines.select(*keys).distinct(), last + 1)
+    return merged_lines(spark, folder)
+
+
+def merged_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """All merged lines, as of the last finished run."""
+    last = latest_batch(spark, f"{folder}/merged")
+    return newest_parts(spark, f"{folder}/lines", MERGED_LINES, ["source", "day"], last)
+
+
 def lateness(events: DataFrame) -> DataFrame:
     """Delay in seconds between event and arrival, per source and UTC hour of arrival.
 
@@ -84,6 +121,12 @@ def landing_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return found.select("source", "file_name", "landed_at", "lines", "blank", "bad", "good", "copy_of")
 
 
+def landing_compaction(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The landed files of all line feeds, merged by day."""
+    feeds = {source: read_table(spark, tables_dir, table) for source, table in LINE_SOURCES.items()}
+    return merge_landed(feeds, run_folder(spark, "landing_compaction")).select("source", "day", "file_name", "file_time", "line_no", "line")
+
+
 def feed_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     access = parse_access_lines(read_table(spark, tables_dir, "access_lines"))
     posts = read_table(spark, tables_dir, "posts")

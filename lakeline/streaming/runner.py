@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 AVAILABLE_NOW = "available-now"
@@ -118,3 +119,11 @@ def latest_batch(spark: SparkSession, path: str) -> int:
     done = spark._jvm.org.apache.hadoop.fs.Path(f"{path.rstrip('/')}/batch_id=*/_SUCCESS")
     found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
     return max((int(f.getPath().getParent().getName().partition("=")[2]) for f in found or ()), default=-1)
+
+
+def newest_parts(spark: SparkSession, path: str, schema: str, parts: list[str], last: int) -> DataFrame:
+    """A table of which each batch wrote some ``parts`` (partition columns) anew, as
+    it was after batch ``last``: of every part the newest version."""
+    written = spark.read.schema(f"{schema}, batch_id int").parquet(path).where(F.col("batch_id") <= last)
+    newest = written.groupBy(*parts).agg(F.max("batch_id").alias("batch_id"))
+    return written.join(newest, [*parts, "batch_id"], "left_semi").drop("batch_id")
