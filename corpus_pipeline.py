@@ -26,8 +26,15 @@ from lakeline.tables import table_path
 
 
 def _numbered(docs: DataFrame) -> DataFrame:
-    """The row as one struct, its text, and a number that is the same at each reading of a stored table."""
-    return docs.select(F.struct(*docs.columns).alias("row"), F.monotonically_increasing_id().alias("number"), "text")
+    """The row as one struct, its text, and a number that is the same at each reading
+    of a stored table: ``doc_id`` where one row alone has it, else one below zero
+    from the row's place."""
+    place = F.monotonically_increasing_id() - 2**62
+    rows = docs.select(F.struct(*docs.columns).alias("row"), F.col("doc_id").cast("long").alias("id"), place.alias("place"), "text")
+    unclear = (docs.groupBy(F.col("doc_id").cast("long").alias("other")).count()
+               .where("count > 1 or other is null or other < 0").select("other"))
+    number = F.when(F.col("other").isNull() & F.col("id").isNotNull(), F.col("id")).otherwise(F.col("place"))
+    return rows.join(unclear, F.col("id").eqNullSafe(F.col("other")), "left").select("row", number.alias("number"), "text")
 
 
 def _without(docs: DataFrame, numbers: DataFrame) -> DataFrame:
