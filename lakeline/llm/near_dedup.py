@@ -8,11 +8,14 @@ links connect.
   shuffled as keys; with 40 bands a pair of similarity 0.8 meets in at least one
   of them in all but about one of ten million cases.
 * Documents with equal sets are first folded into one representative.
-* Within a band key, documents are compared with one pivot only.  Documents that
-  this leaves outside the pivot's component are then compared with the members of
-  other components there, unless the counts of their rare and common shingles
-  already exclude a link.  So a key shared by a third of all documents costs one
-  comparison a document, and still no link is lost.
+* Within a band key, documents are compared with one pivot only: the one that meets
+  most others over all its keys, so that copies of one original nearly always have
+  the same pivot.  Documents that this leaves outside the pivot's component are then
+  compared with members of other components, unless the counts of their rare and
+  common shingles already exclude a link.  For this step they get finer bands of ten
+  minima each, in which pages that merely share some blocks seldom meet.  So a key
+  shared by a third of all documents costs one comparison a document, and no link is
+  lost but those that all bands miss.
 * A comparison first looks at the two signatures, then at the full sets.
 """
 
@@ -34,32 +37,45 @@ from .words import hashed_texts, mix, shingles
 BANDS = 40
 ROWS_PER_BAND = 5
 
-_FACTORS = np.random.default_rng(11).integers(0, 2**32, (2, BANDS * ROWS_PER_BAND, 1), dtype=np.uint32)
-_FACTORS[0] |= 1
+# Finer bands: a pair of similarity 0.8 misses all of them about four times in 10^8,
+# one of 0.3 meets about once in 1,100 cases.
+FINE_BANDS = 150
+ROWS_PER_FINE_BAND = 10
+
+
+def _hash_factors(number: int, seed: int) -> np.ndarray:
+    factors = np.random.default_rng(seed).integers(0, 2**32, (2, number, 1), dtype=np.uint32)
+    factors[0] |= 1
+    return factors
+
+
+_FACTORS = _hash_factors(BANDS * ROWS_PER_BAND, 11)
+_FINE_FACTORS = _hash_factors(FINE_BANDS * ROWS_PER_FINE_BAND, 12)
 
 # Signatures are compared on eight bits a minimum.  A pair at the threshold
 # agrees on fewer than this share below it with a chance under one in 10^9.
 SIGNATURE_MARGIN = 0.2
 
 # Documents that have a shingle which still counts as rare.
-RARE = 50
+RARE = 10
 
 
-def minima(shingle_set: np.ndarray) -> np.ndarray:
+def minima(shingle_set: np.ndarray, factors: np.ndarray = _FACTORS) -> np.ndarray:
     """Smallest value of each universal hash over a non-empty set."""
     folded = (shingle_set >> np.uint64(32)).astype(np.uint32)
-    least = np.full(BANDS * ROWS_PER_BAND, 2**32 - 1, np.uint32)
-    for first in range(0, len(folded), 1024):
-        block = folded[first:first + 1024]
-        np.minimum(least, (_FACTORS[0] * block + _FACTORS[1]).min(axis=1), out=least)
+    least = np.full(factors.shape[1], 2**32 - 1, np.uint32)
+    step = 2**18 // len(least)
+    for first in range(0, len(folded), step):
+        block = folded[first:first + step]
+        np.minimum(least, (factors[0] * block + factors[1]).min(axis=1), out=least)
     return least
 
 
-def band_keys(least: np.ndarray) -> np.ndarray:
+def band_keys(least: np.ndarray, bands: int = BANDS) -> np.ndarray:
     """One 64-bit key for each band of minima."""
-    rows = least.reshape(BANDS, ROWS_PER_BAND).astype(np.uint64)
-    key = np.arange(1, BANDS + 1, dtype=np.uint64)
-    for k in range(ROWS_PER_BAND):
+    rows = least.reshape(bands, -1).astype(np.uint64)
+    key = np.arange(1, bands + 1, dtype=np.uint64)
+    for k in range(rows.shape[1]):
         key = mix(key ^ rows[:, k])
     return key.view(np.int64)
 
@@ -103,6 +119,15 @@ def _shingle_sets(size: int):
     return run
 
 
+def _fine_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        for first in range(0, len(batch), 1024):
+            part = batch.slice(first, 1024)
+            keys = [band_keys(minima(np.frombuffer(own.as_buffer(), np.uint64), _FINE_FACTORS), FINE_BANDS)
+                    for own in part.column(1)]
+            yield pa.RecordBatch.from_arrays([part.column(0), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
+
+
 def _alike(threshold: float):
     """Keep pairs whose signatures leave a similarity of the threshold possible."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -162,8 +187,11 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
                     .dropDuplicates(["id"]), "near_single")
 
     keys = single.select("id", F.explode("bands").alias("key"))
-    pivots = keys.groupBy("key").agg(F.min("id").alias("pivot"), F.max("id").alias("last")).where("pivot <> last")
-    members = stored(keys.join(pivots.select("key", "pivot"), "key"), "near_members")
+    shared = keys.groupBy("key").agg(F.count("*").alias("having")).where("having > 1")
+    met = stored(keys.join(shared, "key"), "near_met")
+    meetings = met.groupBy("id").agg(F.sum("having").alias("meetings"))
+    pivots = met.join(meetings, "id").groupBy("key").agg(F.max_by("id", F.struct("meetings", -F.col("id"))).alias("pivot"))
+    members = stored(met.select("key", "id").join(pivots, "key"), "near_members")
 
     wanted = members.select("id").distinct()
     sets = stored(texts.join(wanted, "id", "left_semi").mapInArrow(_shingle_sets(shingle_words), "id long, shingles binary")
@@ -194,8 +222,9 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
     Call a shingle rare if RARE documents here have it at most, and let a document
     have n shingles, c of them common.  Two documents share at most min(c1, c2)
     common ones and the r rare ones that they are found to share, so that m of
-    these together allow a similarity of m / (n1 + n2 - m) at most.  Pairs that
-    share a rare shingle are listed by it; pairs without one need r = 0.
+    these together allow a similarity of m / (n1 + n2 - m) at most.  Pairs whose
+    common shingles could suffice alone are listed by the finer band keys, all
+    others by the rare shingles that they share.
     """
     component = found.toDF("id", "component")
     placed = (members.join(component, "id", "left")
@@ -222,13 +251,17 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
 
     told = rare.where("having > 1").join(sizes, "id")
     by_rare = (told.where("outside").alias("x")
-               .join(told.alias("y"), F.expr(f"x.shingle = y.shingle and x.component <> y.component and {once}"))
+               .join(told.alias("y"), F.expr(f"x.shingle = y.shingle and x.component <> y.component and {once} and not ({possible('0')})"))
                .groupBy(*pair).agg(F.count("*").alias("r"), F.first(F.expr("x.n + y.n")).alias("n"),
                                    F.first(F.expr("least(x.common, y.common)")).alias("common"))
                .where(f"(100 + {percent}) * (common + r) >= {percent} * n").select("a", "b"))
 
-    sized = placed.select("key", "id").join(sizes, "id")
-    smallest = sized.groupBy("key").agg(F.min("n").alias("least"))
+    # Common shingles suffice only where they are most of a document.
+    mostly_common = sizes.where(f"100 * common >= {percent} * n")
+    fine = (sets.join(mostly_common.select("id"), "id", "left_semi").select("id", "shingles")
+            .mapInArrow(_fine_keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key")))
+    sized = stored(fine.join(mostly_common, "id"), "near_fine")
+    smallest = sized.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("having")).where("having > 1").drop("having")
     able = F.expr(f"100 * common >= {percent} * (greatest(least, common) + n - common)")
     sized = stored(sized.join(smallest, "key").where(able).drop("least"), "near_able")
     by_key = (sized.where("outside").alias("x")

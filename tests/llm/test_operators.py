@@ -59,6 +59,30 @@ def test_near_duplicates_match_brute_force(docs):
         assert r.kept == (r.component_id == r.id)
 
 
+def test_pages_of_shared_blocks_are_linked_only_where_alike(spark, monkeypatch):
+    rng, listed = random.Random(4), []
+    blocks = [prose(1000 + k, 25) for k in range(40)]
+    chosen = [sorted(rng.sample(range(40), 12)) for _ in range(600)]
+    chosen += [own[:11] for own in chosen[:60]]
+    ids = rng.sample(range(10_000), len(chosen))
+    rest = near_dedup._rest
+    monkeypatch.setattr(near_dedup, "_rest", lambda *args: listed.append(rest(*args)) or listed[0])
+    pages = spark.createDataFrame([(n, " ".join(blocks[k] for k in own)) for n, own in zip(ids, chosen)], "doc_id long, text string")
+    got = {r.id: r.component_id for r in near_dedup.near_duplicates(pages).collect()}
+
+    sets = []
+    for own in chosen:
+        words = " ".join(blocks[k] for k in own).split()
+        sets.append({tuple(words[k:k + 5]) for k in range(len(words) - 4)})
+    links = [(a, b) for a in range(len(sets)) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    group = list(range(len(sets)))
+    for a, b in links:
+        group = [group[b] if g == group[a] else g for g in group]
+    least = {g: min(n for n, h in zip(ids, group) if h == g) for g in set(group)}
+    assert len(links) >= 60 and got == {n: least[g] for n, g in zip(ids, group)}
+    assert listed[0].count() < 10 * len(chosen)
+
+
 def test_later_line_runs_go_and_short_ones_stay(spark):
     a, b, c = prose(1, 60), prose(2, 30), prose(3, 30)
     rows = [(1, f"{a}\n{b}\n{c}\nend", "n"), (2, f"start\n{b}\n\n{c}\nmore", "n"), (3, f"{b}\nother", "n"), (4, a, "n"), *ODD]
