@@ -126,7 +126,7 @@ def count_words_stream(records_stream: DataFrame, output: str, checkpoint: str,
             save_totals(added_up(counts if past is None else past.union(counts)), batch_id)
         save_counts(counts, batch_id)
         now = lines.selectExpr("partition", "offset as first", "offset as last")
-        save_seen(joined_ranges(seen.union(now), "partition").coalesce(1), batch_id)
+        save_seen(joined_ranges(seen.union(now), "partition"), batch_id)
         lines.unpersist()
     return run_stream(records_stream.writeStream.foreachBatch(add), checkpoint, every, wait)
 

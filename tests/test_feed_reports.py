@@ -10,6 +10,8 @@ import pytest
 
 from lakeline.plans import friends, landing, messages, posts, traffic
 from lakeline.plans.weblog import parse_access_lines
+from lakeline.session import temporary_settings
+from lakeline.streaming.positions import BLOCK, joined_ranges, unseen
 from tests.oracle import assert_same_rows, duck_frame
 
 START = datetime(2026, 3, 2, 10)
@@ -143,3 +145,15 @@ def test_word_counts_keep_ranges_of_offsets_and_survive_old_and_unordered_ones(s
         gaps = sum((p, n) in seen and (p, n - 1) not in seen for p, n in texts)
         assert ranges.count() == gaps
     assert sorted(tuple(r) for r in ranges.collect()) == [(0, 0, 59), (1, 0, 59)]
+
+
+def test_positions_of_one_long_log_are_worked_on_by_many_tasks(spark):
+    records = spark.range(0, 6 * BLOCK, 2).selectExpr("0 as log", "id as position")
+    seen = spark.createDataFrame([(0, 10, 4 * BLOCK + 10)], "log int, first long, last long")  # over several blocks
+    with temporary_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        new = unseen(records.union(records), seen, "log", "position")
+        assert sorted(r.position for r in new.collect()) == [*range(0, 10, 2), *range(4 * BLOCK + 12, 6 * BLOCK, 2)]
+        joined = joined_ranges(records.selectExpr("log", "position as first", "position + 1 as last"), "log")
+        for found in (unseen(records, seen.limit(0), "log", "position"), joined):
+            assert found.selectExpr("spark_partition_id() as task").distinct().count() > 1
+        assert sorted((r.first, r.last) for r in joined.collect()) == [(n * BLOCK, (n + 1) * BLOCK - 1) for n in range(6)]
