@@ -14,8 +14,8 @@ from lakeline.functions.delimited import field, number_or_null, split_fields
 from lakeline.functions.times import parse_utc_time
 from lakeline.operators.relational import group_mean_count
 from lakeline.operators.windows import window_aggregate
-from lakeline.session import run_folder, temporary_settings
-from lakeline.streaming.runner import AVAILABLE_NOW, idempotent_writer, run_stream, stream_to_parquet
+from lakeline.session import run_folder
+from lakeline.streaming.runner import AVAILABLE_NOW, batch_folder, idempotent_writer, run_stream, stream_to_parquet
 from lakeline.tables import read_table, stream_table
 
 # The six fields of a staff line as landed text, before typing.
@@ -24,6 +24,11 @@ SEP = ";"
 MIN_NAME_LENGTH = 7
 WINDOW, SLIDE, LATENESS = "5 minutes", "2 minutes", "10 minutes"
 DEFAULT_MIN_AGE = 30
+# What names a landed file, in order of landing.
+LANDED = ["file_time", "file_name"]
+# Sums of the windows that are still open, with the latest load time in each.
+OPEN_WINDOWS_SCHEMA = ("city string, window_start timestamp, window_end timestamp, "
+                       "ages double, aged long, cnt long, latest timestamp")
 
 
 # -- transforms ------------------------------------------------------------
@@ -103,32 +108,70 @@ def city_window_avg_stream(lines_stream: DataFrame, output: str, checkpoint: str
 
 
 def watermarked_avg_stream(lines_stream: DataFrame, output: str, checkpoint: str,
-                           every: str | None = AVAILABLE_NOW, state_partitions: int = 4):
-    """Update mode with a 10-minute watermark on ``loaddate``: state for
-    closed windows is dropped, and each batch writes the windows it changed
-    to ``output/batch_id=<n>``.
-
-    Only open windows are held, so a few ``state_partitions`` do; each costs
-    every batch a task and a file, which is most of the time of a small batch.
+                           every: str | None = AVAILABLE_NOW):
+    """Update mode with a 10-minute watermark on ``loaddate``: rows for closed
+    windows are dropped, and each landed file writes the windows it changed to
+    ``output/batch_id=<n>``.
+
+    Files of a few lines land by the hundred, so a batch may take many.  The
+    watermark moves on after each landed file all the same, in order of
+    ``file_time`` and ``file_name``, as if every file had come alone; a file must
+    not be spread over batches.  Only open windows are kept, with the checkpoint.
     """
-    rows = ingest_rows(parse_staff(lines_stream)).where(F.col("loaddate").isNotNull())
-    table = city_window_avg(rows.withWatermark("loaddate", LATENESS))
-    writer = table.writeStream.outputMode("update").foreachBatch(idempotent_writer(output))
-    settings = {
-        "spark.sql.shuffle.partitions": str(state_partitions),
-        # A batch without rows would only drop state, which the next one does too.
-        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
-        # With a single stateful step a row is late only by the watermark of its own
-        # batch, not by that of the batch before.
-        "spark.sql.streaming.statefulOperator.allowMultiple": "false",
-    }
-    with temporary_settings(lines_stream.sparkSession, settings):
-        return run_stream(writer, checkpoint, every)
+    spark = lines_stream.sparkSession
+    kept = f"{checkpoint}/open_windows"
+    save_changes, save_open = idempotent_writer(output), idempotent_writer(kept)
+
+    def add(batch: DataFrame, batch_id: int) -> None:
+        past = spark.createDataFrame([], OPEN_WINDOWS_SCHEMA)
+        if batch_id:
+            past = spark.read.schema(OPEN_WINDOWS_SCHEMA).parquet(batch_folder(kept, batch_id - 1))
+        added = added_in_time(ingest_rows(parse_staff(batch, *LANDED), *LANDED), past).persist()
+        save_changes(changed_windows(added, past), batch_id)
+        save_open(still_open(added, past), batch_id)
+        added.unpersist()
+    return run_stream(lines_stream.writeStream.outputMode("update").foreachBatch(add), checkpoint, every)
+
+
+def added_in_time(rows: DataFrame, past: DataFrame) -> DataFrame:
+    """What each landed file adds to the windows that are open when it comes."""
+    sums = window_aggregate(rows, [*LANDED, "city"], "loaddate", WINDOW, SLIDE, [
+        F.sum("age").alias("ages"), F.count("age").alias("aged"), F.count(F.lit(1)).alias("cnt"),
+        F.max("loaddate").alias("latest")])
+    # One row per file, after one for all earlier batches.
+    files = (sums.groupBy(*LANDED).agg(F.max("latest").alias("latest"))
+             .unionByName(past.agg(F.max("latest").alias("latest")), allowMissingColumns=True))
+    before = Window.orderBy(*LANDED).rowsBetween(Window.unboundedPreceding, -1)
+    marks = files.select(*LANDED, watermark(F.max("latest").over(before)).alias("mark"))
+    return (sums.join(marks, LANDED)
+            .where(F.col("mark").isNull() | (F.col("window_end") > F.col("mark"))).drop("mark"))
+
+
+def watermark(latest: Column) -> Column:
+    return latest - F.expr(f"interval {LATENESS}")
+
+
+def changed_windows(added: DataFrame, past: DataFrame) -> DataFrame:
+    """Mean age and rows of each window after every landed file that added to it."""
+    so_far = Window.partitionBy("city", "window_start").orderBy(*LANDED)
+    sums = added.unionByName(past, allowMissingColumns=True).select(
+        *LANDED, "city", "window_start", "window_end", *(F.sum(c).over(so_far).alias(c) for c in ("ages", "aged", "cnt")))
+    return sums.where(F.col("file_name").isNotNull()).select(
+        "city", "window_start", "window_end", F.try_divide("ages", "aged").alias("avg_age"), "cnt", *LANDED)
+
+
+def still_open(added: DataFrame, past: DataFrame) -> DataFrame:
+    """Sums of the windows that later files can add to.  The latest row's windows
+    are among them, so the watermark can be told from these."""
+    sums = added.drop(*LANDED).unionByName(past).groupBy("city", "window_start", "window_end").agg(
+        *(F.sum(c).alias(c) for c in ("ages", "aged", "cnt")), F.max("latest").alias("latest"))
+    mark = sums.agg(watermark(F.max("latest")).alias("mark"))
+    return sums.crossJoin(mark).where(F.col("window_end") > F.col("mark")).drop("mark")
 
 
 def latest_window_values(updates: DataFrame) -> DataFrame:
-    """Final state from per-batch window updates: each window's last value."""
-    w = Window.partitionBy("city", "window_start").orderBy(F.col("batch_id").desc())
+    """Final state from window updates: each window's last value."""
+    w = Window.partitionBy("city", "window_start").orderBy(*(F.col(c).desc() for c in ("batch_id", *LANDED)))
     return (updates.withColumn("_n", F.row_number().over(w)).where("_n = 1")
             .select("city", "window_start", "window_end", "avg_age", "cnt"))
 

@@ -100,6 +100,29 @@ def test_watermarked_stream_drops_rows_of_closed_windows(spark, tmp_dir):
                    ("00:26", 31.0, 1), ("00:28", 32.0, 3), ("00:30", 32.0, 3), ("00:32", 33.0, 1)}
 
 
+def test_watermark_moves_with_every_landed_file_of_a_batch(spark, tmp_dir):
+    # Made-up lines, some of them late for the files before theirs.
+    rnd = random.Random(4)
+    src = os.path.join(tmp_dir, "src")
+    schema = "file_name string, file_time timestamp, line_no int, line string"
+    for i in range(6):
+        start = dt.datetime(2026, 3, 2) + dt.timedelta(minutes=10 * i)
+        lines = _staff_file(rnd, start, 12)
+        _land(spark, [(f"f{i}", start, n, line) for n, line in enumerate(lines)], schema, src, f"f{i}")
+        for name in os.listdir(os.path.join(src, f"f{i}")):
+            os.utime(os.path.join(src, f"f{i}", name), (1_000_000_000 + i, 1_000_000_000 + i))
+    found = {}
+    for files in (1, 4, 6):
+        out = os.path.join(tmp_dir, f"out{files}")
+        stream = (spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+                  .option("maxFilesPerTrigger", str(files)).parquet(src))
+        staff.watermarked_avg_stream(stream, out, os.path.join(tmp_dir, f"ckpt{files}"))
+        found[files] = sorted(tuple(r) for r in staff.latest_window_values(read_batches(spark, out)).collect())
+    rows = staff.ingest_rows(staff.parse_staff(spark.read.schema(schema).option("recursiveFileLookup", "true").parquet(src)))
+    assert sum(r[-1] for r in found[1]) < sum(r.cnt for r in staff.city_window_avg(rows).collect())
+    assert found[4] == found[1] and found[6] == found[1]
+
+
 def test_sliding_counts_stream_equals_batch(spark, tmp_dir):
     rnd = random.Random(11)
     src, state, ckpt = (os.path.join(tmp_dir, x) for x in ("src", "state", "ckpt"))
