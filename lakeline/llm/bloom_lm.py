@@ -28,7 +28,7 @@ from lakeline.tables import table_path
 from .storage import stored
 from .words import hashed_texts, mix
 
-BLOCK_BITS = 1 << 20
+BLOCK_BITS = 1 << 20  # a power of two
 HASHES = 6
 BITS_PER_ENTRY = 9
 SLICE_BLOCKS = 1024  # 128 MB
@@ -99,12 +99,16 @@ class LogFrequencyFilter:
         return (keys >> np.uint64(32)) % np.uint64(self.blocks)
 
     @staticmethod
-    def places(keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
-        """Bits of one level of each key, within the key's block."""
+    def walk(keys: np.ndarray, level: int) -> tuple[np.ndarray, np.ndarray]:
+        """Where the bits of one level of each key begin, and the step between them."""
         own = mix(keys + np.uint64(level * int(_STEP) % 2**64))
-        step = own >> np.uint64(40) | np.uint64(1)
+        return own, own >> np.uint64(40) | np.uint64(1)
+
+    def places(self, keys: np.ndarray, level: int) -> Iterator[np.ndarray]:
+        """Bits of one level of each key, within the key's block."""
+        own, step = self.walk(keys, level)
         for _ in range(HASHES):
-            yield own % np.uint64(BLOCK_BITS)
+            yield own & np.uint64(BLOCK_BITS - 1)
             own = own + step
 
     def found(self, keys: np.ndarray) -> np.ndarray:
@@ -112,18 +116,25 @@ class LogFrequencyFilter:
         found = np.zeros(len(keys), np.uint8)
         start = (self.block(keys).astype(np.int64) - self.first) * BLOCK_BITS
         left = np.flatnonzero((start >= 0) & (start < 8 * len(self.bits)))
-        start = start.astype(np.uint64)
+        keys, start = keys[left], start[left].astype(np.uint64)
         level = 0
         while len(left):
             level += 1
-            own, base, sure = keys[left], start[left], np.ones(len(left), bool)
-            for place in self.places(own, level):
-                at = base + place
-                sure &= (self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1).astype(bool)
-            left = left[sure]
+            own, step = self.walk(keys, level)
+            for _ in range(HASHES):
+                at = start + (own & np.uint64(BLOCK_BITS - 1))
+                held = np.flatnonzero(self.bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8) & 1)
+                if len(held) < len(left):  # a missing bit settles a key
+                    left, keys, start, own, step = (x[held] for x in (left, keys, start, own, step))
+                own = own + step
             found[left] = level
         return found
 
+    def found_once(self, keys: np.ndarray) -> np.ndarray:
+        """``found`` for keys that often repeat: each is looked up once."""
+        distinct, inverse = np.unique(keys, return_inverse=True)
+        return self.found(distinct)[inverse]
+
 
 def _filled(empty: LogFrequencyFilter):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -183,7 +194,7 @@ def _levels(shared):
         for batch in batches:
             for first, words, bounds in hashed_texts(batch.column(1)):
                 own, bounds = tokens(words, bounds)
-                both = np.stack([held.found(own), held.found(pairs(own, bounds))], 1)
+                both = np.stack([held.found_once(own), held.found_once(pairs(own, bounds))], 1)
                 offsets = pa.py_buffer((2 * bounds).astype(np.int32))
                 levels = pa.Array.from_buffers(pa.binary(), len(bounds) - 1, [None, offsets, pa.py_buffer(both.tobytes())])
                 yield pa.RecordBatch.from_arrays([batch.column(0).slice(first, len(bounds) - 1), levels], ["row", "levels"])
@@ -217,7 +228,7 @@ def _scores(shared, total: int, vocabulary: int):
                 known = frequent[at] == distinct if len(frequent) else np.zeros(len(distinct), bool)
                 logs = np.where(known, np.log10(true_counts[at] + 1.0), 0.0) if len(frequent) else np.zeros(len(distinct))
                 scores = np.full(n, np.nan) if held is None else _log_chances(
-                    held.found(distinct)[inverse], held.found(pairs(own, bounds)), bounds, total, vocabulary)
+                    held.found(distinct)[inverse], held.found_once(pairs(own, bounds)), bounds, total, vocabulary)
                 of, here = bounds[:-1], known[inverse]
                 rare = np.concatenate([[0], np.cumsum(~here)])[bounds]
                 yield pa.RecordBatch.from_arrays([

@@ -226,3 +226,23 @@ def test_language_model_knows_word_pairs_seen_once(spark):
     frame = spark.createDataFrame(rows, SCHEMA)
     got = {r.id: r.score for r in bloom_lm.log_probabilities(frame, frame.doc_id == 1).collect()}
     assert got[1] == got[2] > got[3] + 10
+
+
+def test_repeated_word_pairs_are_looked_up_once():
+    class Counting(bloom_lm.LogFrequencyFilter):
+        asked = 0
+
+        def found(self, keys):
+            self.asked += len(keys)
+            return super().found(keys)
+    keys = np.arange(1, 1001, dtype=np.uint64) << np.uint64(32)
+    levels = np.arange(1, 1001) // 3 % 4  # 0: not held
+    held = Counting(3)
+    bits = np.zeros((3, bloom_lm.BLOCK_BITS), bool)
+    for level in (1, 2, 3):
+        own = keys[levels >= level]
+        for place in held.places(own, level):
+            bits[held.block(own), place] = True
+    held.bits = np.packbits(bits, bitorder="little")
+    assert (held.found_once(np.tile(keys, 5)) == np.tile(levels, 5)).all()
+    assert held.asked == len(keys)
