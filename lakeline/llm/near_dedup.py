@@ -13,9 +13,10 @@ links connect.
   the same pivot.  Documents that this leaves outside the pivot's component are then
   compared with members of other components, unless the counts of their rare and
   common shingles already exclude a link.  For this step they get finer bands of ten
-  minima each, in which pages that merely share some blocks seldom meet.  So a key
-  shared by a third of all documents costs one comparison a document, and no link is
-  lost but those that all bands miss.
+  minima each, in which pages that merely share some blocks seldom meet.  Where many
+  still meet, they are copies of one original, and are told apart by the shingles in
+  which they differ from it.  So a key shared by a third of all documents costs one
+  comparison a document, and no link is lost but those that all bands miss.
 * A comparison first looks at the two signatures, then at the full sets.
 """
 
@@ -56,7 +57,7 @@ _FINE_FACTORS = _hash_factors(FINE_BANDS * ROWS_PER_FINE_BAND, 12)
 # agrees on fewer than this share below it with a chance under one in 10^9.
 SIGNATURE_MARGIN = 0.2
 
-# Documents that have a shingle which still counts as rare.
+# Documents that have a shingle, or a finer band key, which still counts as rare.
 RARE = 10
 
 
@@ -190,7 +191,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = 5, percent: int = 80,
     shared = keys.groupBy("key").agg(F.count("*").alias("having")).where("having > 1")
     met = stored(keys.join(shared, "key"), "near_met")
     meetings = met.groupBy("id").agg(F.sum("having").alias("meetings"))
-    pivots = met.join(meetings, "id").groupBy("key").agg(F.max_by("id", F.struct("meetings", -F.col("id"))).alias("pivot"))
+    pivots = (met.join(meetings, "id").groupBy("key")
+              .agg(F.max_by("id", F.struct("meetings", -F.col("id"))).alias("pivot"), F.max("meetings").alias("meetings")))
     members = stored(met.select("key", "id").join(pivots, "key"), "near_members")
 
     wanted = members.select("id").distinct()
@@ -224,16 +226,19 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
     common ones and the r rare ones that they are found to share, so that m of
     these together allow a similarity of m / (n1 + n2 - m) at most.  Pairs whose
     common shingles could suffice alone are listed by the finer band keys, all
-    others by the rare shingles that they share.
+    others by the rare shingles that they share.  A finer key of more than RARE
+    documents lists none itself: ``_unlike_centre`` does.
     """
     component = found.toDF("id", "component")
     placed = (members.join(component, "id", "left")
               .join(component.toDF("pivot", "centre"), "pivot", "left")
               .select("key", "id", F.coalesce("component", "id").alias("component"),
-                      (F.coalesce("component", "id") != F.coalesce("centre", "pivot")).alias("outside")))
+                      F.struct("meetings", "pivot", F.coalesce("centre", "pivot").alias("component")).alias("centre"))
+              .withColumn("outside", F.expr("component <> centre.component")))
     open_keys = placed.where("outside").select("key").distinct()
     placed = stored(placed.join(open_keys, "key", "left_semi"), "near_open")
-    docs = placed.groupBy("id").agg(F.first("component").alias("component"), F.max("outside").alias("outside"))
+    docs = placed.groupBy("id").agg(F.first("component").alias("component"), F.max("outside").alias("outside"),
+                                    F.max("centre").alias("centre"))
 
     shown = sets.join(docs, "id")
     own = stored(shown.select("id", "shingles").mapInArrow(_exploded, "id long, shingle long"), "near_shingles")
@@ -261,13 +266,81 @@ def _rest(members: DataFrame, found: DataFrame, sets: DataFrame, percent: int) -
     fine = (sets.join(mostly_common.select("id"), "id", "left_semi").select("id", "shingles")
             .mapInArrow(_fine_keys, "id long, keys array<long>").select("id", F.explode("keys").alias("key")))
     sized = stored(fine.join(mostly_common, "id"), "near_fine")
-    smallest = sized.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("having")).where("having > 1").drop("having")
+    smallest = sized.groupBy("key").agg(F.min("n").alias("least"), F.count("*").alias("having")).where("having > 1")
     able = F.expr(f"100 * common >= {percent} * (greatest(least, common) + n - common)")
     sized = stored(sized.join(smallest, "key").where(able).drop("least"), "near_able")
-    by_key = (sized.where("outside").alias("x")
-              .join(sized.alias("y"), F.expr(f"x.key = y.key and x.component <> y.component and {once} and {possible('0')}"))
+    small = sized.where(f"having <= {RARE}")
+    by_key = (small.where("outside").alias("x")
+              .join(small.alias("y"), F.expr(f"x.key = y.key and x.component <> y.component and {once} and {possible('0')}"))
               .select(*pair))
-    return by_rare.union(by_key).distinct()
+
+    large = sized.where(f"having > {RARE}").select("key", "id", "component", "outside").join(docs.select("id", "centre"), "id")
+    centres = (large.groupBy("key").agg(F.max("centre").alias("centre"), F.max("outside").alias("open")).where("open")
+               .select("key", "centre.pivot", F.col("centre.component").alias("centre")))
+    met = large.drop("centre").join(centres, "key").select("pivot", "id", "component", "centre").distinct()
+    return by_rare.union(by_key).union(_unlike_centre(met, sets, percent)).distinct()
+
+
+def _differences(percent: int):
+    """The shingles that only one of a document and its centre has, whether the two
+    are linked, and how many of the rarest differences to look up (see ``_unlike_centre``)."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first in range(0, len(batch), 256):
+                part = batch.slice(first, 256)
+                linked, near, far, differing = [], [], [], []
+                for centre, own in zip(part.column(4), part.column(5)):
+                    centre, own = (np.frombuffer(x.as_buffer(), np.uint64) for x in (centre, own))
+                    differ = np.setxor1d(centre, own, assume_unique=True)
+                    n, weight = len(differ), (100 + percent) * len(differ)
+                    beyond = weight - (100 - percent) * (len(own) + len(centre))
+                    linked.append(beyond <= 0)
+                    near.append(n - (weight - (100 - percent) * (len(own) - len(centre))) // (2 * (100 + percent)))
+                    far.append(n - (beyond - 1) // 200 if beyond > 0 else 0)
+                    differing.append(differ.view(np.int64))
+                yield pa.RecordBatch.from_arrays(
+                    [*part.columns[:4], pa.array(linked, pa.bool_()), pa.array(near, pa.int32()), pa.array(far, pa.int32()),
+                     pa.array(differing, pa.list_(pa.int64()))],
+                    ["pivot", "id", "component", "centre", "linked", "near", "far", "differing"])
+    return run
+
+
+def _unlike_centre(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Pairs in different components that may be linked, among documents (id,
+    component) that have the same centre (pivot, with its component in ``centre``).
+
+    Documents linked to the centre are in its component.  So one of a pair, x, is
+    not: it has d(x) > s * (n(x) + n(centre)) differences from the centre, with
+    s = (100 - percent) / (100 + percent).  A linked pair has at most
+    s * (n(x) + n(y)) differences, hence shares at least half of
+    d(x) + d(y) - s * (n(x) + n(y)) differences from the centre.  That is more than
+    (d(y) - s * (n(y) - n(centre))) / 2, about half of y's, and one at least.  Two
+    sets that share m elements share one of the d - m + 1 rarest of each.  These are
+    ``near`` for a partner that is not linked to the centre and ``far`` for one that
+    may be.  Copies with edits of their own thus seldom meet.
+    """
+    compared = stored(met.join(sets.toDF("pivot", "xa"), "pivot").join(sets.toDF("id", "xb"), "id")
+                      .select("pivot", "id", "component", "centre", "xa", "xb")
+                      .mapInArrow(_differences(percent), "pivot long, id long, component long, centre long, linked boolean, "
+                                                         "near int, far int, differing array<long>"), "near_compared")
+    each = compared.select("pivot", "id", "component", "linked", "near", "far", F.size("differing").alias("n"),
+                           F.explode("differing").alias("shingle"))
+    shared = each.groupBy("pivot", "shingle").agg(F.count("*").alias("having")).where("having > 1")
+    ordered = stored(each.join(shared, ["pivot", "shingle"]).groupBy("pivot", "id", "component", "linked", "near", "far", "n")
+                     .agg(F.sort_array(F.collect_list(F.struct("having", "shingle"))).alias("shared")), "near_ordered")
+
+    def rarest(number: str) -> DataFrame:
+        # Differences that no other document has come first, but find nothing.
+        left = f"greatest({number} - (n - size(shared)), 0)"
+        return ordered.select("pivot", "id", "component", "linked", F.explode(F.expr(f"slice(shared, 1, {left})")).alias("rare"))
+
+    near, far = rarest("near"), rarest("far")
+    meet = "x.pivot = y.pivot and x.rare.shingle = y.rare.shingle and x.component <> y.component"
+    pair = F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")
+    unlinked = near.where("not linked")
+    return (compared.where("linked and component <> centre").select(F.least("pivot", "id").alias("a"), F.greatest("pivot", "id").alias("b"))
+            .union(far.alias("x").join(near.where("linked").alias("y"), F.expr(meet)).select(*pair))
+            .union(unlinked.alias("x").join(unlinked.alias("y"), F.expr(f"{meet} and x.id < y.id")).select(*pair)))
 
 
 def document_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

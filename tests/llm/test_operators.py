@@ -83,6 +83,35 @@ def test_pages_of_shared_blocks_are_linked_only_where_alike(spark, monkeypatch):
     assert listed[0].count() < 10 * len(chosen)
 
 
+def test_copies_with_own_edits_list_few_pairs(spark, monkeypatch):
+    # Made-up words; copies have some of them replaced, half of them also one as other copies have it, or lack the end.
+    rng, listed, original = random.Random(5), [], prose(2000, 150).split()
+    texts = [original] + [original[:k] for k in range(60, 150, 4)]
+    for k in range(600):
+        copy = list(original)
+        for place in rng.sample(range(150), 3):
+            copy[place] = f"{rng.choice(VOCABULARY)}{rng.choice(VOCABULARY)}"
+        if k % 2:
+            copy[k % 25 * 6] = "replaced"
+        texts.append(copy)
+    ids = rng.sample(range(10_000), len(texts))
+    rest = near_dedup._rest
+    monkeypatch.setattr(near_dedup, "_rest", lambda *args: listed.append(rest(*args)) or listed[0])
+    copies = spark.createDataFrame([(n, " ".join(words)) for n, words in zip(ids, texts)], "doc_id long, text string")
+    got = {r.id: r.component_id for r in near_dedup.near_duplicates(copies).collect()}
+
+    sets = [{tuple(words[k:k + 5]) for k in range(len(words) - 4)} for words in texts]
+    group = list(range(len(sets)))
+    for a in range(len(sets)):
+        for b in range(a):
+            if group[a] != group[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]):
+                group = [group[b] if g == group[a] else g for g in group]
+    least = {g: min(n for n, h in zip(ids, group) if h == g) for g in set(group)}
+    assert got == {n: least[g] for n, g in zip(ids, group)} and len(least) > 100
+    assert group[texts.index(original[:60])] == group[0]
+    assert listed[0].count() < 20 * len(texts)
+
+
 def test_later_line_runs_go_and_short_ones_stay(spark):
     a, b, c = prose(1, 60), prose(2, 30), prose(3, 30)
     rows = [(1, f"{a}\n{b}\n{c}\nend", "n"), (2, f"start\n{b}\n\n{c}\nmore", "n"), (3, f"{b}\nother", "n"), (4, a, "n"), *ODD]
